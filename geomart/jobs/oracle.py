@@ -1,0 +1,5 @@
+"""Reference SQL of the jobs, for cross-checking with another SQL engine."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
