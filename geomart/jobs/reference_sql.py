@@ -92,8 +92,8 @@ typed_fire AS (
               THEN CAST({_strict_date('acq_date')} AS TIMESTAMP)
                    + to_minutes(CAST(({_FIRE_TIME} // 100) * 60 + {_FIRE_TIME} % 100 AS BIGINT)) END AS acq_datetime,
          acq_date,
-         CASE WHEN isnan(bright_ti4) THEN NULL ELSE bright_ti4 END AS bright_ti4,
-         CASE WHEN isnan(frp) THEN NULL ELSE frp END AS frp,
+         CASE WHEN CAST(bright_ti4 AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE bright_ti4 END AS bright_ti4,
+         CASE WHEN CAST(frp AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE frp END AS frp,
          confidence, daynight, satellite, sensor_source
   FROM latest_fire),
 fire_points AS (SELECT DISTINCT longitude AS px, latitude AS py FROM typed_fire),
@@ -182,7 +182,7 @@ BRONZE_AS_OF = "SELECT * FROM incident_landed WHERE _ingested_at <= TIMESTAMPTZ
 
 INGEST_LAG_PROFILE = _with(f"""
 firsts AS (
-  SELECT event_id_cnty, arg_min(ingest_date, _ingested_at) AS landed, arg_min(event_date, _ingested_at) AS ev
+  SELECT event_id_cnty, arg_min_null(ingest_date, _ingested_at) AS landed, arg_min_null(event_date, _ingested_at) AS ev
   FROM incident_landed GROUP BY event_id_cnty),
 lags AS (SELECT landed - {_strict_date('ev')} AS lag FROM firsts)""", """
 SELECT CASE WHEN lag IS NULL THEN 'unknown' WHEN lag < 0 THEN 'negative' WHEN lag <= 7 THEN '0-7'
@@ -196,7 +196,7 @@ WITH per AS (
          count(DISTINCT (event_date, year, time_precision, disorder_type, event_type, sub_event_type, actor1, actor2,
                          country, admin1, admin2, location, latitude, longitude, geo_precision, source, notes,
                          fatalities, tags, "timestamp")) AS n_versions,
-         arg_min(fatalities, _ingested_at) AS first_fatalities, arg_max(fatalities, _ingested_at) AS last_fatalities
+         arg_min_null(fatalities, _ingested_at) AS first_fatalities, arg_max_null(fatalities, _ingested_at) AS last_fatalities
   FROM incident_landed GROUP BY event_id_cnty)
 SELECT event_id_cnty, CAST(n_deliveries AS BIGINT) AS n_deliveries, CAST(n_loads AS BIGINT) AS n_loads,
        CAST(n_versions AS BIGINT) AS n_versions, first_fatalities, last_fatalities

@@ -137,8 +137,9 @@ def _csv_text(col: str, dtype: T.DataType):
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         # Plain decimal notation, as a spreadsheet or pandas reader expects.
         trimmed = F.regexp_replace(F.format_string("%.6f", c), r"(\.[0-9]*?)0+$", "$1")
-        plain = F.when(F.abs(c) < 1e7, c.cast("string")).otherwise(
-            F.regexp_replace(trimmed, r"\.$", ".0"))
+        plain = (F.when(c.isNull(), F.lit(None).cast("string"))
+                 .when(F.abs(c) < 1e7, c.cast("string"))
+                 .otherwise(F.regexp_replace(trimmed, r"\.$", ".0")))
         return plain.alias(col)
     return c.cast("string").alias(col)
 
