@@ -44,9 +44,14 @@ def pearson(df: DataFrame, x: str, y: str, group: Sequence[str] = (), min_n: int
 
 
 def rank_pairs(df: DataFrame, x: str, y: str, group: Sequence[str] = (), buckets: int = 64) -> DataFrame:
-    """Rows (group, x, y) with both present, with the average ranks of x and y."""
+    """Rows (group, x, y) with both present, with the average ranks of x and y.
+
+    The pairs feed three branches (two rankings and the join back), so they
+    are checkpointed once instead of being recomputed by each.
+    """
+    checkpoint_dir(df.sparkSession)
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        *group, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y"))
+        *group, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).checkpoint()
     rx = average_ranks(rows, "__x", group, out="__rx", buckets=buckets).drop("__rx_weight")
     ry = average_ranks(rows, "__y", group, out="__ry", buckets=buckets).drop("__ry_weight")
     return rows.join(rx, [*group, "__x"]).join(ry, [*group, "__y"])
@@ -99,7 +104,8 @@ def lagged_spearman(series: DataFrame, order_col: str, a: str, b: str, lags: Seq
     Positive k means ``b`` follows ``a``.  Pairs of every lag are formed by
     one equi-join on position and ranked anew per lag.
     """
-    pos = series_positions(series, order_col)
+    checkpoint_dir(series.sparkSession)
+    pos = series_positions(series, order_col).checkpoint()
     left = pos.select(F.col("pos").alias("i"), F.col(a).alias("__a"))
     right = pos.select(F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag"),
                        F.col("pos").alias("j"), F.col(b).alias("__b"))

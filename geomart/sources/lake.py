@@ -35,6 +35,13 @@ def schema_differences(incoming: T.StructType, stored: T.StructType) -> list[str
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 class Lake:
     """Tables stored under one root folder."""
 
@@ -47,11 +54,7 @@ class Lake:
         return f"{self.root}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.format(self.fmt).load(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.path(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The current state of a stored table."""
