@@ -37,7 +37,8 @@ def filter_incident_feed(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def check_page_schema(spark: SparkSession, inputs: str) -> DataFrame:
-    return pg.pull_schema_check(workspace(spark, inputs).table(INCIDENT_PAGES))
+    ws = workspace(spark, inputs)
+    return pg.pull_schema_check(ws.table(INCIDENT_PAGES), known=ws.table(INCIDENT_LANDED).columns)
 
 
 def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = None) -> DataFrame:

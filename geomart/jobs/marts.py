@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.functions.calendar import day_of_week_iso, iso_week, iso_week_start, iso_year
-from geomart.functions.parsing import strict_date
+from geomart.functions.parsing import decimal_or_null, strict_date
 from geomart.operators import marts
 from geomart.operators.dedup import dedup_latest
 from geomart.operators.spatial import locate_positions
 from geomart.plans.gold import CORROBORATION_DAYS, CORROBORATION_START
 from geomart.plans.workspace import workspace
 from geomart.sources.boundaries import read_regions, summarize_regions
-from geomart.functions.parsing import decimal_or_null
 from geomart.tables import BOUNDARY_FEATURES, FIRE_KEY, FIRE_LANDED, INCIDENT_KEY, INCIDENT_LANDED
 
+log = logging.getLogger(__name__)
+
+
+def _report_coverage(name: str, stored: DataFrame) -> None:
+    r = stored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("oblast_name").isNull()).alias("u")).first()
+    log.info("silver %s: %d rows, %d outside every region", name, r["n"], r["u"])
+
 
 def silver_incidents(spark: SparkSession, inputs: str) -> DataFrame:
     """Rebuild and store the conformed incident table; return it as stored."""
-    ws = workspace(spark, inputs)
-    return ws.silver_events(rebuild=True)
+    stored = workspace(spark, inputs).silver_events(rebuild=True)
+    _report_coverage("events", stored)
+    return stored
 
 
 def silver_fires(spark: SparkSession, inputs: str) -> DataFrame:
     """Rebuild and store the conformed detection table; return it as stored."""
-    ws = workspace(spark, inputs)
-    return ws.silver_detections(rebuild=True)
+    stored = workspace(spark, inputs).silver_detections(rebuild=True)
+    _report_coverage("detections", stored)
+    return stored
 
 
 def dedup_latest_incidents(spark: SparkSession, inputs: str) -> DataFrame:
@@ -70,9 +80,15 @@ def daily_fire_counts(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def corroboration_mart(spark: SparkSession, inputs: str) -> DataFrame:
-    """Rebuild and store the region-day corroboration panel; return it as stored."""
-    ws = workspace(spark, inputs)
-    return ws.corroboration_mart(rebuild=True)
+    """Rebuild and store the region-day corroboration panel; return it as stored.
+
+    Logs the headline: event-days, corroborated days and their rate.
+    """
+    stored = workspace(spark, inputs).corroboration_mart(rebuild=True)
+    r = marts.corroboration_rate(stored).first()
+    log.info("corroboration: %d event-days, %d corroborated, rate %s", r["event_days"], r["corroborated_days"],
+             r["rate"])
+    return stored
 
 
 def corroboration_rate(spark: SparkSession, inputs: str) -> DataFrame:

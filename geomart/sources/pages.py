@@ -46,12 +46,15 @@ def filter_feed(records: DataFrame, countries: Sequence[str], start: str | dt.da
 
 
 def pull_schema_check(pages: DataFrame, expected: Sequence[str] = INCIDENT_FIELDS,
-                      pull_col: str = "pull_id") -> DataFrame:
+                      known: Sequence[str] | None = None, pull_col: str = "pull_id") -> DataFrame:
     """Per pull: record count and the field-name and type differences to ``expected``.
 
     Records are read as ``map<string, variant>`` so each value's JSON type is
     visible; a non-null value that is not a JSON string makes its field
-    non-text.  A pull is accepted when no field is extra, missing or non-text.
+    non-text.  A field is extra when it is not among ``known`` (the stored
+    table's columns, by default ``expected``) and missing when an expected
+    field appears in no record.  A pull is accepted when no field is extra,
+    missing or non-text.
     """
     recs = (pages.select(pull_col, F.from_json("body", "struct<data: array<map<string, variant>>>").alias("__j"))
             .select(pull_col, F.explode("__j.data").alias("rec")))
@@ -65,9 +68,10 @@ def pull_schema_check(pages: DataFrame, expected: Sequence[str] = INCIDENT_FIELD
     nontext = bad.groupBy(pull_col).agg(F.collect_set("k").alias("nontext"))
     pulls = pages.select(pull_col).distinct()
     exp = F.array(*[F.lit(f) for f in expected])
+    kno = F.array(*[F.lit(f) for f in (known or expected)])
     j = pulls.join(n, pull_col, "left").join(fields, pull_col, "left").join(nontext, pull_col, "left")
     have = F.coalesce("fields", F.array().cast("array<string>"))
-    extra = F.array_sort(F.array_except(have, exp))
+    extra = F.array_sort(F.array_except(have, kno))
     missing = F.array_sort(F.array_except(exp, have))
     ntext = F.array_sort(F.coalesce("nontext", F.array().cast("array<string>")))
     out = j.select(
@@ -107,7 +111,7 @@ def land_pages(pages: DataFrame, existing: DataFrame, countries: Sequence[str],
     Only accepted pulls land; every kept record becomes one row (repeats
     kept) with the batch's lineage columns.
     """
-    check = pull_schema_check(pages, fields)
+    check = pull_schema_check(pages, fields, known=existing.columns)
     latest = existing.agg(F.max("_ingested_at").alias("latest"))
     instants = pull_instants(pages, latest)
     recs = flatten_pages(pages, fields, keep=("pull_id",))
