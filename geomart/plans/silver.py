@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geomart.operators.conform import conform_fires, conform_incidents
+from geomart.operators.conform import INCIDENT_SILVER, conform_fires, conform_incidents
 from geomart.operators.dedup import dedup_latest
 from geomart.operators.spatial import RegionIndex, attach_regions
 from geomart.tables import FIRE_KEY, INCIDENT_KEY
@@ -14,10 +14,12 @@ def silver_events(bronze_incidents: DataFrame, index: RegionIndex) -> DataFrame:
     """Latest version per incident, typed, with the region holding its point.
 
     The feed's own region label is kept as ``admin1`` but never decides the
-    region.  Dedup runs before the spatial join, so only surviving rows are
-    located.
+    region.  Only the columns silver keeps are read: rows of one record in one
+    load are copies, so the winner needs no other column to break ties.  Dedup
+    runs before the spatial join, so only surviving rows are located.
     """
-    latest = dedup_latest(bronze_incidents, INCIDENT_KEY)
+    wanted = [c for c in INCIDENT_SILVER + ["_ingested_at"] if c in bronze_incidents.columns]
+    latest = dedup_latest(bronze_incidents.select(*wanted), INCIDENT_KEY)
     return attach_regions(conform_incidents(latest), index, "longitude", "latitude")
 
 
