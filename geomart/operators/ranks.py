@@ -85,19 +85,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: Se
     def covers(k):
         return (F.col("before") <= k) & (k < F.col("before") + F.col("__w"))
 
-    picks = []
-    for i, q in enumerate(probs):
-        h = (F.col("total") - 1) * q
-        lo_i, hi_i = F.floor(h), F.ceil(h)
-        picks.append(cum.select(
-            *group, F.lit(i).alias("__qi"), (h - lo_i).alias("__frac"),
-            F.when(covers(lo_i), F.col(value)).alias("__lo"), F.when(covers(hi_i), F.col(value)).alias("__hi"),
-        ).where(F.col("__lo").isNotNull() | F.col("__hi").isNotNull()))
-    allp = picks[0]
-    for p in picks[1:]:
-        allp = allp.unionByName(p)
-    per = allp.groupBy(*group, "__qi").agg(F.max("__lo").alias("lo"), F.max("__hi").alias("hi"),
-                                           F.max("__frac").alias("frac"))
+    # Every quantile is tested against every distinct value in one pass.
+    qs = F.array(*[F.struct(F.lit(i).alias("__qi"), F.lit(float(q)).alias("__q")) for i, q in enumerate(probs)])
+    h = (F.col("total") - 1) * F.col("__q")
+    lo_i, hi_i = F.floor(h), F.ceil(h)
+    picks = cum.select(*group, value, "before", "__w", "total", F.inline(qs)).select(
+        *group, "__qi", (h - lo_i).alias("__frac"),
+        F.when(covers(lo_i), F.col(value)).alias("__lo"), F.when(covers(hi_i), F.col(value)).alias("__hi"),
+    ).where(F.col("__lo").isNotNull() | F.col("__hi").isNotNull())
+    per = picks.groupBy(*group, "__qi").agg(F.max("__lo").alias("lo"), F.max("__hi").alias("hi"),
+                                            F.max("__frac").alias("frac"))
     per = per.withColumn("q", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac"))
-    out = per.groupBy(*group).pivot("__qi", list(range(len(probs)))).agg(F.first("q"))
-    return out.select(*group, *[F.col(str(i)).cast("double").alias(f"q_{i}") for i in range(len(probs))])
+    return per.groupBy(*group).agg(*[F.max(F.when(F.col("__qi") == i, F.col("q"))).cast("double").alias(f"q_{i}")
+                                     for i in range(len(probs))])

@@ -176,7 +176,8 @@ def bootstrap_spearman(df: DataFrame, x: str, y: str, key_cols: Sequence[str], r
              .select("b", F.pmod(F.xxhash64(F.lit(seed), "b", "i"), F.lit(n)).alias("idx"))
              .groupBy("b", "idx").agg(F.count(F.lit(1)).cast("double").alias("w")))
     side = F.broadcast(indexed) if n <= broadcast_rows else indexed
-    weighted = draws.join(side, "idx").groupBy("b", "__x", "__y").agg(F.sum("w").alias("w"))
+    # Weights feed both rankings and the join back: computed once.
+    weighted = draws.join(side, "idx").groupBy("b", "__x", "__y").agg(F.sum("w").alias("w")).checkpoint()
 
     def ranks(col: str, out: str) -> DataFrame:
         c = weighted.groupBy("b", col).agg(F.sum("w").alias("__w"))
