@@ -97,18 +97,27 @@ def series_positions(series: DataFrame, order_col: str, out: str = "pos") -> Dat
 
 
 def lagged_spearman(series: DataFrame, order_col: str, a: str, b: str, lags: Sequence[int],
-                    min_n: int = 2, with_p: bool = False) -> DataFrame:
-    """Spearman rho of ``a`` at position i against ``b`` at position i + k, per lag k.
-
-    The shift is by position, not calendar: missing days are not filled.
-    Positive k means ``b`` follows ``a``.  Pairs of every lag are formed by
-    one equi-join on position and ranked anew per lag.
+                    min_n: int = 2, with_p: bool = False, by: str = "position") -> DataFrame:
+    """Spearman rho of ``a`` at step i against ``b`` at step i + k, per lag k.
+
+    ``by="position"`` shifts by row position in ``order_col`` order, so
+    missing days are not filled; ``by="calendar"`` shifts ``order_col`` (a
+    date) by k days and pairs only days present on both sides.  Positive k
+    means ``b`` follows ``a``.  Pairs of every lag are formed by one
+    equi-join and ranked anew per lag.
     """
     checkpoint_dir(series.sparkSession)
-    pos = series_positions(series, order_col).checkpoint()
-    left = pos.select(F.col("pos").alias("i"), F.col(a).alias("__a"))
+    if by == "position":
+        pos = series_positions(series, order_col).checkpoint()
+        step = F.col("pos")
+    elif by == "calendar":
+        pos = series
+        step = F.unix_date(F.col(order_col)).cast("bigint")
+    else:
+        raise ValueError("by must be 'position' or 'calendar'")
+    left = pos.select(step.alias("i"), F.col(a).alias("__a"))
     right = pos.select(F.explode(F.array(*[F.lit(k) for k in lags])).alias("lag"),
-                       F.col("pos").alias("j"), F.col(b).alias("__b"))
+                       step.alias("j"), F.col(b).alias("__b"))
     right = right.withColumn("i", F.col("j") - F.col("lag"))
     pairs = left.join(right, "i")
     rho = spearman(pairs, "__a", "__b", ["lag"], min_n=min_n, with_p=with_p)

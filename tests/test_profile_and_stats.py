@@ -111,3 +111,15 @@ def test_loglog_fit(spark):
     r = stats.loglog_fit(df, "e", "d").collect()[0]
     assert r["n"] == 3 and abs(r["slope"] - 1) < 1e-12 and abs(r["intercept"] - math.log(2)) < 1e-12
     assert abs(r["r2"] - 1) < 1e-12
+
+
+def test_calendar_lag_skips_missing_days(spark):
+    start = dt.date(2025, 6, 1)
+    days = [start + dt.timedelta(days=i) for i in [0, 1, 2, 4, 5, 6, 7, 9]]
+    ev = {d: v for d, v in zip(days, [3, 1, 4, 1, 5, 9, 2, 6])}
+    det = {d + dt.timedelta(days=1): v for d, v in ev.items()}
+    rows = [(d, ev.get(d), det.get(d)) for d in sorted(set(ev) | set(det))]
+    df = spark.createDataFrame(rows, "day date, events bigint, detections bigint")
+    cal = {r["lag"]: (r["n_pairs"], r["rho"]) for r in stats.lagged_spearman(df, "day", "events", "detections", [1],
+                                                                               by="calendar").collect()}
+    assert cal[1][0] == len(ev) and abs(cal[1][1] - 1.0) < 1e-12

@@ -126,3 +126,20 @@ def test_csv_export_round_trip(spark, tmp_dir):
     assert '"a""b"' in text and "True" in text and "False" in text and "1.2E7" not in text
     rows = list(csv.reader(open(files[0], encoding="utf-8")))
     assert rows == [["k", "s", "f", "v", "big"], ["a", "x,y", "False", "", "1.0"], ["b", 'a"b', "True", "0.125", "12000000.5"]]
+
+
+def test_two_batch_smoke_scenario(spark, tmp_dir):
+    """Two made-up batches of three incident rows: six rows, two loads, grouped totals."""
+    lake = lk.Lake(spark, tmp_dir)
+    schema = "event_id_cnty string, event_type string, fatalities bigint, _source string, _ingested_at timestamp, ingest_date date"
+    base = [("Battles", 3), ("Explosions/Remote violence", 0), ("Battles", 5)]
+    for n, when in enumerate([dt.datetime(2024, 6, 4, 9), dt.datetime(2024, 6, 5, 9)]):
+        rows = [(f"E{3 * n + i + 1}", t, f, "smoketest", when, when.date()) for i, (t, f) in enumerate(base)]
+        lake.append_bronze(spark.createDataFrame(rows, schema), "events_smoketest")
+    table = lake.read("bronze", "events_smoketest")
+    assert table.count() == 6
+    got = lk.adhoc_sql(spark, table, "SELECT event_type, COUNT(*) AS n, SUM(fatalities) AS f FROM t "
+                                     "GROUP BY event_type ORDER BY n DESC").collect()
+    assert [tuple(r) for r in got] == [("Battles", 4, 16), ("Explosions/Remote violence", 2, 0)]
+    hist = lk.load_history({"events_smoketest": table}).collect()
+    assert [(r["version"], r["n_rows"]) for r in hist] == [(0, 3), (1, 3)]
