@@ -13,7 +13,9 @@ from geomart.session import scratch_path
 from geomart.sources import pages as pg
 from geomart.sources import payloads as pl
 from geomart.sources.lake import Lake
-from geomart.tables import BACKFILL_REQUESTS, FIRE_LANDED, FIRE_PAYLOADS, INCIDENT_LANDED, INCIDENT_PAGES
+from geomart.tables import (
+    BACKFILL_REQUESTS, FIRE_LANDED, FIRE_PAYLOADS, INCIDENT_FIELDS, INCIDENT_LANDED, INCIDENT_PAGES,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,8 @@ def filter_incident_feed(spark: SparkSession, inputs: str) -> DataFrame:
 
 def check_page_schema(spark: SparkSession, inputs: str) -> DataFrame:
     ws = workspace(spark, inputs)
-    return pg.pull_schema_check(ws.table(INCIDENT_PAGES), known=ws.table(INCIDENT_LANDED).columns)
+    known = [*INCIDENT_FIELDS, *[c for c in ws.table(INCIDENT_LANDED).columns if c not in INCIDENT_FIELDS]]
+    return pg.pull_schema_check(ws.table(INCIDENT_PAGES), known=known)
 
 
 def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = None) -> DataFrame:

@@ -111,7 +111,7 @@ def land_pages(pages: DataFrame, existing: DataFrame, countries: Sequence[str],
     Only accepted pulls land; every kept record becomes one row (repeats
     kept) with the batch's lineage columns.
     """
-    check = pull_schema_check(pages, fields, known=existing.columns)
+    check = pull_schema_check(pages, fields, known=[*fields, *[c for c in existing.columns if c not in fields]])
     latest = existing.agg(F.max("_ingested_at").alias("latest"))
     instants = pull_instants(pages, latest)
     recs = flatten_pages(pages, fields, keep=("pull_id",))
