@@ -28,9 +28,15 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
 
 
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store a full table, partitioned by key bucket, stamped with one ``_built_at``."""
+    """Store a full table, partitioned by key bucket, stamped with one ``_built_at``.
+
+    Rows are shuffled by bucket first so each bucket is written by one task
+    as one file, not one small file per task and bucket.  A silver table has
+    one row per key, so no bucket is skewed by a hot key.
+    """
     (df.withColumn("_built_at", F.lit(utc_now()).cast("timestamp"))
      .withColumn(BUCKET, key_bucket(keys, buckets))
+     .repartition(buckets, BUCKET)
      .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 
@@ -54,6 +60,6 @@ def merge_latest(path: str, new_rows: DataFrame, keys: Sequence[str],
     rewrite = kept_old.unionByName(winners.select(*stored.columns)).checkpoint(eager=True)
     n = rewrite.select(BUCKET).distinct().count()
     if n:
-        (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rewrite.repartition(n, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(path))
     return n
