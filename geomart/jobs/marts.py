@@ -95,6 +95,21 @@ def corroboration_rate(spark: SparkSession, inputs: str) -> DataFrame:
     return marts.corroboration_rate(workspace(spark, inputs).corroboration_mart())
 
 
+# Window lengths compared by the sensitivity report, in days from the corroboration start.
+WINDOW_LENGTHS = [7, 14, 30, 45]
+
+
+def corroboration_window_sensitivity(spark: SparkSession, inputs: str) -> DataFrame:
+    """Headline rate for windows of 7, 14, 30 and 45 days from the corroboration start.
+
+    Shows how much the rate depends on the chosen span: event-days past the
+    end of the detection coverage have nothing to be corroborated by.
+    """
+    ws = workspace(spark, inputs)
+    return marts.rate_by_window_length(ws.silver_events(), ws.silver_detections(), CORROBORATION_START,
+                                       WINDOW_LENGTHS)
+
+
 def weekly_region_mart(spark: SparkSession, inputs: str) -> DataFrame:
     """Rebuild and store the weekly regional mart from the stored silver table."""
     ws = workspace(spark, inputs)

@@ -548,3 +548,18 @@ r AS (SELECT lag, count(*) AS n, CASE WHEN count(*) >= 2 AND min(x) < max(x) AND
       FROM ranked GROUP BY lag)""", """
 SELECT CAST(l.lag AS INTEGER) AS lag, CAST(COALESCE(r.n, 0) AS BIGINT) AS n_pairs, r.rho
 FROM lags l LEFT JOIN r USING (lag)""")
+
+CORROBORATION_WINDOW_SENSITIVITY = _with(SILVER_CTES + """,
+lens AS (SELECT unnest([7, 14, 30, 45]) AS window_days),
+ev AS (SELECT DISTINCT oblast_name, event_date AS day FROM silver_events
+       WHERE oblast_name IS NOT NULL AND event_date BETWEEN DATE '2025-06-01' AND DATE '2025-07-15'),
+seen AS (SELECT DISTINCT oblast_name, CAST(acq_datetime AS DATE) AS day FROM silver_fires
+         WHERE oblast_name IS NOT NULL AND acq_datetime IS NOT NULL),
+per AS (SELECT l.window_days, count(*) AS e, count(s.day) AS c
+        FROM lens l JOIN ev ON ev.day < DATE '2025-06-01' + l.window_days
+        LEFT JOIN seen s ON s.oblast_name = ev.oblast_name AND s.day = ev.day
+        GROUP BY l.window_days)""", """
+SELECT CAST(l.window_days AS INTEGER) AS window_days, CAST(DATE '2025-06-01' + CAST(l.window_days - 1 AS INTEGER) AS DATE)
+       AS window_end, CAST(COALESCE(p.e, 0) AS BIGINT) AS event_days, CAST(COALESCE(p.c, 0) AS BIGINT) AS corroborated_days,
+       CAST(p.c AS DOUBLE) / NULLIF(p.e, 0) AS rate
+FROM lens l LEFT JOIN per p USING (window_days)""")

@@ -90,6 +90,38 @@ def corroboration_rate(panel: DataFrame) -> DataFrame:
     ).withColumn("rate", F.try_divide(F.col("corroborated_days").cast("double"), F.col("event_days")))
 
 
+def rate_by_window_length(silver_events: DataFrame, silver_fires: DataFrame, start: str | dt.date,
+                          lengths: list[int]) -> DataFrame:
+    """Headline rate for windows of several lengths from one start day.
+
+    Event-days and detection-days are reduced to distinct (region, day)
+    first; each event-day is then counted once for every window that holds
+    it, so all lengths come from one pass.
+    """
+    lo, hi = window_bounds(start, max(lengths))
+    ev = (silver_events.where(F.col("oblast_name").isNotNull() & F.col("event_date").between(F.lit(lo), F.lit(hi)))
+          .select("oblast_name", F.col("event_date").alias("day")).distinct())
+    det_day = F.to_date("acq_datetime")
+    seen = (silver_fires.where(F.col("oblast_name").isNotNull() & det_day.between(F.lit(lo), F.lit(hi)))
+            .select("oblast_name", det_day.alias("day")).distinct().withColumn("seen", F.lit(True)))
+    flagged = ev.join(seen, ["oblast_name", "day"], "left")
+    lens = F.explode(F.array(*[F.lit(int(n)) for n in sorted(set(lengths))]))
+    per = (flagged.select("day", "seen", lens.alias("window_days"))
+           .where(F.datediff("day", F.lit(lo)) < F.col("window_days"))
+           .groupBy("window_days")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("event_days"),
+                F.count_if(F.coalesce("seen", F.lit(False))).cast("bigint").alias("corroborated_days")))
+    spark = silver_events.sparkSession
+    all_lens = spark.createDataFrame([(int(n),) for n in sorted(set(lengths))], "window_days int")
+    out = all_lens.join(per, "window_days", "left")
+    return out.select(
+        F.col("window_days").cast("int").alias("window_days"),
+        F.date_add(F.lit(lo), F.col("window_days") - 1).alias("window_end"),
+        F.coalesce("event_days", F.lit(0)).cast("bigint").alias("event_days"),
+        F.coalesce("corroborated_days", F.lit(0)).cast("bigint").alias("corroborated_days"),
+    ).withColumn("rate", F.try_divide(F.col("corroborated_days").cast("double"), F.col("event_days")))
+
+
 def weekly_rollup(silver_events: DataFrame) -> DataFrame:
     """Incidents and fatalities per region, region code and ISO week.
 

@@ -59,6 +59,8 @@ CASES = {
     "loglog_fit": (analysis.loglog_fit, sql.LOGLOG_FIT),
     "spearman_matrix": (analysis.spearman_matrix, sql.SPEARMAN_MATRIX),
     "lagged_correlation": (analysis.lagged_correlation, sql.LAGGED_CORRELATION),
+    "corroboration_window_sensitivity": (marts.corroboration_window_sensitivity,
+                                         sql.CORROBORATION_WINDOW_SENSITIVITY),
 }
 
 TABLES = ["incident_landed", "incident_pages", "fire_landed", "backfill_requests", "fire_payloads",
