@@ -12,7 +12,7 @@ from geomart.plans.workspace import workspace
 from geomart.session import scratch_path
 from geomart.sources import pages as pg
 from geomart.sources import payloads as pl
-from geomart.sources.lake import Lake
+from geomart.sources.lake import Lake, new_run_id
 from geomart.tables import (
     BACKFILL_REQUESTS, FIRE_LANDED, FIRE_PAYLOADS, INCIDENT_FIELDS, INCIDENT_LANDED, INCIDENT_PAGES,
 )
@@ -53,9 +53,9 @@ def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = No
     lake = lake or Lake(spark, scratch_path(spark, "landing"))
     existing = ws.table(INCIDENT_LANDED)
     landed, check = pg.land_pages(ws.table(INCIDENT_PAGES), existing, COUNTRIES, FEED_START, INCIDENT_TAG)
-    check.write.mode("overwrite").parquet(f"{lake.root}/audit/incident_pull_check")
-    rejected = [r["pull_id"] for r in lake.spark.read.parquet(f"{lake.root}/audit/incident_pull_check")
-                .where("NOT accepted").select("pull_id").collect()]
+    audit = f"{lake.root}/audit/incident_pull_check/{new_run_id()}"
+    check.write.mode("errorifexists").parquet(audit)
+    rejected = [r["pull_id"] for r in lake.spark.read.parquet(audit).where("NOT accepted").select("pull_id").collect()]
     if rejected:
         log.warning("rejected incident pulls with a mismatched schema: %s", rejected)
     lake.append_bronze(landed, INCIDENT_LANDED, stored_schema=existing.schema)

@@ -15,7 +15,7 @@ from geomart.operators import dedup, reports
 from geomart.operators.conform import conform_fires, conform_incidents
 from geomart.operators.spatial import attach_regions
 from geomart.plans import silver
-from geomart.plans.upsert import BUCKET, merge_latest, write_bucketed
+from geomart.plans.upsert import BUCKET, merge_latest, read_bucketed, write_bucketed
 from geomart.plans.workspace import GOLD_CORROBORATION, GOLD_WEEKLY, SILVER_DETECTIONS, SILVER_EVENTS, workspace
 from geomart.session import scratch_path
 from geomart.sources import lake as lk
@@ -146,7 +146,7 @@ def upsert_silver_incidents(spark: SparkSession, inputs: str) -> DataFrame:
         new_rows = lake.read("bronze", INCIDENT_LANDED)
         merge_latest(path, new_rows, INCIDENT_KEY,
                      lambda d: attach_regions(conform_incidents(d), index, "longitude", "latitude"))
-    return spark.read.parquet(path).drop("_built_at", BUCKET)
+    return read_bucketed(spark, path).drop("_built_at", BUCKET)
 
 
 def upsert_silver_fires(spark: SparkSession, inputs: str) -> DataFrame:
@@ -164,4 +164,4 @@ def upsert_silver_fires(spark: SparkSession, inputs: str) -> DataFrame:
     if lake.exists("bronze", FIRE_LANDED):
         merge_latest(path, lake.read("bronze", FIRE_LANDED), FIRE_KEY,
                      lambda d: attach_regions(conform_fires(d, keep_key=True), index, "longitude", "latitude"))
-    return spark.read.parquet(path).drop("_built_at", BUCKET, "acq_time")
+    return read_bucketed(spark, path).drop("_built_at", BUCKET, "acq_time")

@@ -1,25 +1,28 @@
 """Incremental merge of newly landed rows into a stored silver table.
 
 Parquet has no MERGE, so a silver table kept for merging is partitioned by a
-hash bucket of its key.  A merge conforms and locates only the newest
-version of each newly landed key, then rewrites just the buckets those keys
-fall in (dynamic partition overwrite); untouched buckets keep their files.
-New rows always come from a later load than anything stored, so a new
-version of a key replaces the stored one.
+hash bucket of its key, and each bucket by build:
+``<table>/key_bucket=<b>/build=<id>/``.  A bucket's current content is its
+latest build.  A merge conforms and locates only the newest version of each
+newly landed key and writes new builds of just the buckets those keys fall
+in; untouched buckets keep their files and nothing is deleted.  New rows
+always come from a later load than anything stored, so a new version of a
+key replaces the stored one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.operators.dedup import dedup_latest
 from geomart.session import checkpoint_dir
-from geomart.sources.lake import utc_now
+from geomart.sources.lake import child_folders, new_run_id, utc_now
 
 BUCKET = "key_bucket"
+BUILD = "build"
 DEFAULT_BUCKETS = 64
 
 
@@ -36,8 +39,25 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int =
     """
     (df.withColumn("_built_at", F.lit(utc_now()).cast("timestamp"))
      .withColumn(BUCKET, key_bucket(keys, buckets))
+     .withColumn(BUILD, F.lit(new_run_id()))
      .repartition(buckets, BUCKET)
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+     .write.mode("append").partitionBy(BUCKET, BUILD).parquet(path))
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """The current table: the latest build of every bucket.
+
+    Choosing builds lists one folder per bucket on the driver (metadata
+    only, bounded by the bucket count).
+    """
+    current = []
+    for b in child_folders(spark, path):
+        if not b.startswith(f"{BUCKET}="):
+            continue
+        builds = [x for x in child_folders(spark, f"{path}/{b}") if x.startswith(f"{BUILD}=")]
+        if builds:
+            current.append(f"{path}/{b}/{builds[-1]}")
+    return spark.read.option("basePath", path).parquet(*current).drop(BUILD)
 
 
 def merge_latest(path: str, new_rows: DataFrame, keys: Sequence[str],
@@ -50,16 +70,15 @@ def merge_latest(path: str, new_rows: DataFrame, keys: Sequence[str],
     """
     spark = new_rows.sparkSession
     checkpoint_dir(spark)
-    stored = spark.read.parquet(path)
+    stored = read_bucketed(spark, path)
     winners = conform(dedup_latest(new_rows, keys)).withColumn("_built_at", F.lit(utc_now()).cast("timestamp"))
-    winners = winners.withColumn(BUCKET, key_bucket(keys, buckets))
+    winners = winners.withColumn(BUCKET, key_bucket(keys, buckets)).checkpoint()
     touched = winners.select(BUCKET).distinct()
     cond = [stored[k].eqNullSafe(winners[k]) for k in keys]
     kept_old = (stored.join(touched, BUCKET, "left_semi")
                 .join(winners.select(*keys), cond, "left_anti"))
-    rewrite = kept_old.unionByName(winners.select(*stored.columns)).checkpoint(eager=True)
-    n = rewrite.select(BUCKET).distinct().count()
+    rewrite = kept_old.unionByName(winners.select(*stored.columns)).withColumn(BUILD, F.lit(new_run_id()))
+    n = touched.count()
     if n:
-        (rewrite.repartition(n, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+        rewrite.repartition(n, BUCKET).write.mode("append").partitionBy(BUCKET, BUILD).parquet(path)
     return n

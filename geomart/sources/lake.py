@@ -1,15 +1,18 @@
-"""Stored tables of the lakehouse: bronze appends, derived overwrites and reads.
+"""Stored tables of the lakehouse: bronze appends, derived rebuilds and reads.
 
 A lake is a folder ``<root>/<layer>/<table>`` per table.  Bronze tables are
 append-only and partitioned by the UTC landing date, so an as-of read prunes
-whole partitions; silver and gold tables are replaced whole on every build.
-The storage format is a parameter (Parquet by default); a format with its
-own transaction log gives atomic overwrites and time travel on top of this.
+whole partitions.  Silver and gold tables are replaced whole on every build:
+each build is written to its own folder ``<table>/_builds/<build id>`` and
+becomes current once Spark has committed it, so readers never see a
+half-written table, earlier builds stay readable, and nothing is deleted.
+The storage format is a parameter (Parquet by default).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -35,11 +38,29 @@ def schema_differences(incoming: T.StructType, stored: T.StructType) -> list[str
     return out
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the path's own file system."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's own file system."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it is missing)."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def new_run_id(instant: dt.datetime | None = None) -> str:
+    """A sortable, unique name for one write: UTC time, then a random suffix."""
+    return (instant or utc_now()).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
 class Lake:
@@ -56,8 +77,17 @@ class Lake:
     def exists(self, layer: str, table: str) -> bool:
         return path_exists(self.spark, self.path(layer, table))
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """The current state of a stored table."""
+    def builds(self, layer: str, table: str) -> list[str]:
+        """Committed builds of a derived table, oldest first."""
+        base = f"{self.path(layer, table)}/_builds"
+        return [b for b in child_folders(self.spark, base) if path_exists(self.spark, f"{base}/{b}/_SUCCESS")]
+
+    def read(self, layer: str, table: str, build: str | None = None) -> DataFrame:
+        """The current state of a stored table, or a given earlier build of a derived one."""
+        builds = self.builds(layer, table) if layer != "bronze" else []
+        if build is not None or builds:
+            chosen = build or builds[-1]
+            return self.spark.read.format(self.fmt).load(f"{self.path(layer, table)}/_builds/{chosen}")
         return self.spark.read.format(self.fmt).load(self.path(layer, table))
 
     def append_bronze(self, df: DataFrame, table: str, stored_schema: T.StructType | None = None) -> int:
@@ -84,18 +114,20 @@ class Lake:
 
     def overwrite(self, df: DataFrame, layer: str, table: str,
                   built_at: dt.datetime | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a derived table's data and schema, stamped with one ``_built_at``.
+        """Replace a derived table's data and schema with a new build, stamped with one ``_built_at``.
 
-        Returns the stored table read back, which cuts the lineage of
-        everything built on it.
+        The build is written to a folder of its own and becomes the table's
+        current state once committed.  Returns the build read back, which
+        cuts the lineage of everything built on it.
         """
         instant = built_at or utc_now()
         stamped = df.withColumn("_built_at", F.lit(instant).cast("timestamp"))
-        writer = stamped.write.format(self.fmt).mode("overwrite").option("overwriteSchema", "true")
+        build = new_run_id(instant)
+        writer = stamped.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, table))
-        return self.read(layer, table).select(*stamped.columns)
+        writer.save(f"{self.path(layer, table)}/_builds/{build}")
+        return self.read(layer, table, build=build).select(*stamped.columns)
 
 
 def adhoc_sql(spark: SparkSession, table: DataFrame, sql: str, name: str = "t") -> DataFrame:
@@ -147,15 +179,17 @@ def _csv_text(col: str, dtype: T.DataType):
     return c.cast("string").alias(col)
 
 
-def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
-    """Write one sorted CSV file with a header and no index column.
+def export_csv(df: DataFrame, folder: str, order_by: Sequence[str]) -> str:
+    """Write one sorted CSV file with a header and no index column; return its folder.
 
-    Booleans are written ``True``/``False`` and embedded quotes are doubled.
-    The exported marts are small (region by period), so the final sort runs
-    in one task to give one file.
+    Each export goes to a new folder under ``folder``, named by run, so no
+    earlier export is replaced.  Booleans are written ``True``/``False`` and
+    embedded quotes are doubled.  The exported marts are small (region by
+    period), so the final sort runs in one task to give one file.
     """
+    path = f"{folder.rstrip('/')}/{new_run_id()}"
     text = df.orderBy(*order_by).select(*[_csv_text(f.name, f.dataType) for f in df.schema.fields])
-    (text.coalesce(1).write.mode("overwrite")
+    (text.coalesce(1).write.mode("errorifexists")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("escapeQuotes", "true").option("emptyValue", "").option("nullValue", "")
      .csv(path))

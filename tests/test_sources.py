@@ -143,3 +143,13 @@ def test_two_batch_smoke_scenario(spark, tmp_dir):
     assert [tuple(r) for r in got] == [("Battles", 4, 16), ("Explosions/Remote violence", 2, 0)]
     hist = lk.load_history({"events_smoketest": table}).collect()
     assert [(r["version"], r["n_rows"]) for r in hist] == [(0, 3), (1, 3)]
+
+
+def test_rebuilds_keep_earlier_builds(spark, tmp_dir):
+    lake = lk.Lake(spark, tmp_dir)
+    lake.overwrite(spark.createDataFrame([(1,)], "v int"), "gold", "m", built_at=dt.datetime(2025, 1, 1))
+    lake.overwrite(spark.createDataFrame([(2,), (3,)], "v int"), "gold", "m", built_at=dt.datetime(2025, 1, 2))
+    builds = lake.builds("gold", "m")
+    assert len(builds) == 2 and builds == sorted(builds)
+    assert sorted(r["v"] for r in lake.read("gold", "m").collect()) == [2, 3]
+    assert [r["v"] for r in lake.read("gold", "m", build=builds[0]).collect()] == [1]
