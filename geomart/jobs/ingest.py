@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geomart.functions.parsing import strict_date
 from geomart.plans.workspace import workspace
@@ -96,8 +95,3 @@ def land_fire_payloads(spark: SparkSession, inputs: str, lake: Lake | None = Non
     if lake.exists("bronze", FIRE_LANDED):
         return lake.read("bronze", FIRE_LANDED).select(*existing.columns)
     return spark.createDataFrame([], existing.schema)
-
-
-def notice_count(payloads: DataFrame) -> DataFrame:
-    """Number of no-data notices among payloads."""
-    return payloads.agg(F.count_if(pl.is_notice()).cast("bigint").alias("n_notices"))

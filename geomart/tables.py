@@ -24,9 +24,6 @@ INCIDENT_FIELDS = [
     "notes", "fatalities", "tags", "timestamp",
 ]
 
-# Lineage columns added at landing.
-LINEAGE = ["_source", "_ingested_at", "ingest_date"]
-
 # Columns of a detection line, in bronze table order, with their types.
 FIRE_FIELDS = [
     ("latitude", "double"), ("longitude", "double"), ("bright_ti4", "double"),
