@@ -143,6 +143,17 @@ def lagged_correlation(spark: SparkSession, inputs: str) -> DataFrame:
     return stats.lagged_spearman(series, "day", "events", "detections", LAGS, min_n=2)
 
 
+def calendar_lag_correlation(spark: SparkSession, inputs: str) -> DataFrame:
+    """Lagged Spearman of national incidents and detections by calendar day, lags -3 to +3.
+
+    Pairs the incidents of day d with the detections of day d + k, using only
+    days present in the series, so gaps in the series do not shift the lag
+    as they do in the positional version.
+    """
+    series = reports.daily_totals(_panel(spark, inputs))
+    return stats.lagged_spearman(series, "day", "events", "detections", LAGS, min_n=2, by="calendar")
+
+
 def lag_significance(spark: SparkSession, inputs: str) -> DataFrame:
     series = reports.daily_totals(_panel(spark, inputs))
     return stats.lagged_spearman(series, "day", "events", "detections", SIGNIFICANCE_LAGS, min_n=3, with_p=True)

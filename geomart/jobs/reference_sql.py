@@ -563,3 +563,17 @@ SELECT CAST(l.window_days AS INTEGER) AS window_days, CAST(DATE '2025-06-01' + C
        AS window_end, CAST(COALESCE(p.e, 0) AS BIGINT) AS event_days, CAST(COALESCE(p.c, 0) AS BIGINT) AS corroborated_days,
        CAST(p.c AS DOUBLE) / NULLIF(p.e, 0) AS rate
 FROM lens l LEFT JOIN per p USING (window_days)""")
+
+CALENDAR_LAG_CORRELATION = _with(MART_CTES + """,
+lags AS (SELECT unnest([-3, -2, -1, 0, 1, 2, 3]) AS lag),
+pairs AS (SELECT l.lag, a.events AS x, b.detections AS y FROM lags l JOIN daily_tot a ON true
+          JOIN daily_tot b ON b.day = a.day + l.lag),
+ranked AS (SELECT lag, x, y,
+                  rank() OVER (PARTITION BY lag ORDER BY x) + (count(*) OVER (PARTITION BY lag, x) - 1) / 2.0 AS rx,
+                  rank() OVER (PARTITION BY lag ORDER BY y) + (count(*) OVER (PARTITION BY lag, y) - 1) / 2.0 AS ry
+           FROM pairs),
+r AS (SELECT lag, count(*) AS n, CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y)
+                                     THEN greatest(-1.0, least(1.0, corr(rx, ry))) END AS rho
+      FROM ranked GROUP BY lag)""", """
+SELECT CAST(l.lag AS INTEGER) AS lag, CAST(COALESCE(r.n, 0) AS BIGINT) AS n_pairs, r.rho
+FROM lags l LEFT JOIN r USING (lag)""")

@@ -61,6 +61,7 @@ CASES = {
     "lagged_correlation": (analysis.lagged_correlation, sql.LAGGED_CORRELATION),
     "corroboration_window_sensitivity": (marts.corroboration_window_sensitivity,
                                          sql.CORROBORATION_WINDOW_SENSITIVITY),
+    "calendar_lag_correlation": (analysis.calendar_lag_correlation, sql.CALENDAR_LAG_CORRELATION),
 }
 
 TABLES = ["incident_landed", "incident_pages", "fire_landed", "backfill_requests", "fire_payloads",
