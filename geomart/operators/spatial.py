@@ -7,10 +7,11 @@ that an ordinary equi-join can use:
   closed area touches no edge of a feature lies wholly inside or wholly
   outside it; that is decided once per cell by an even-odd ray test from the
   cell's centre.  ``inner_f`` is the lowest feature wholly containing a cell.
-* For a cell that edges of a feature touch, the cell keeps that feature's
-  edges of the cell's latitude row that reach the cell or lie east of it:
-  exactly the edges an eastward ray from a point of the cell can cross or lie
-  on.
+* For a cell that edges of a feature touch, the cell keeps the edges that
+  touch it, for an exact test, and reduces the feature's edges wholly east of
+  it in its latitude row to a parity step function of latitude (a base parity
+  and a few breakpoints), so a point's work does not grow with the edges
+  between it and the feature's far side.
 * The index has one row per cell, so points join it without fanning out.  Its
   size depends only on the geometry and the cell size, never on the data; it
   is measured and broadcast only below a limit, and shuffle-joined beyond it.
@@ -40,7 +41,7 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 class RegionIndex:
     """A grid index over a region set, ready to join points against."""
 
-    cells: DataFrame  # cx, cy, inner_f, cands: array<struct<f, edges>>
+    cells: DataFrame  # cx, cy, inner_f, cands: array<struct<f, edges, base, steps>>
     features: DataFrame  # feature_index, shape_name, shape_iso
     cell_size: float
     broadcastable: bool
@@ -95,12 +96,28 @@ def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     edge_rows = e.select("f", F.explode(F.sequence("ecy0", "ecy1")).alias("cy"), "ecx0", "ecx1", "edge")
     # Cells touched by a feature's edges.
     border_cells = edge_rows.select("f", "cy", F.explode(F.sequence("ecx0", "ecx1")).alias("cx")).distinct()
-    border_edges = (
-        border_cells.join(edge_rows.select("f", "cy", "ecx1", "edge"), ["f", "cy"])
-        .where(F.col("ecx1") >= F.col("cx"))
-        .groupBy("f", "cx", "cy")
-        .agg(F.collect_list("edge").alias("edges"))
-    )
+    row_edges = (border_cells.join(edge_rows.select("f", "cy", "ecx0", "ecx1", "edge"), ["f", "cy"])
+                 .where(F.col("ecx1") >= F.col("cx")))
+    # Edges touching the cell are tested exactly for each point.
+    local_edges = (row_edges.where(F.col("ecx0") <= F.col("cx"))
+                   .groupBy("f", "cx", "cy").agg(F.collect_list("edge").alias("edges")))
+    # An edge wholly east of the cell is crossed by a point's eastward ray
+    # exactly when the point's latitude lies in [low end, high end) of the
+    # edge.  The parity of those crossings is a step function of latitude:
+    # an end below the cell's row always counts, one above never does, and
+    # ends inside the row flip the parity; ends shared by two such edges
+    # cancel.  So each cell keeps a base parity and a few breakpoints.
+    ends = (row_edges.where(F.col("ecx0") > F.col("cx"))
+            .select("f", "cx", "cy", F.explode(F.array(F.least("edge.y1", "edge.y2"),
+                                                        F.greatest("edge.y1", "edge.y2"))).alias("v"))
+            .groupBy("f", "cx", "cy", "v").count()
+            .withColumn("vrow", _cell(F.col("v"), s)))
+    east = ends.groupBy("f", "cx", "cy").agg(
+        (F.coalesce(F.sum(F.when(F.col("vrow") < F.col("cy"), F.col("count"))), F.lit(0)) % 2).cast("int").alias("base"),
+        F.collect_list(F.when((F.col("vrow") == F.col("cy")) & (F.col("count") % 2 == 1), F.col("v"))).alias("steps"))
+    border_edges = (local_edges.join(east, ["f", "cx", "cy"], "left")
+                    .select("f", "cx", "cy", "edges", F.coalesce("base", F.lit(0)).alias("base"),
+                            F.coalesce("steps", F.array().cast("array<double>")).alias("steps")))
     # Cells of each feature's bounding box that no edge of it touches.
     bbox = e.groupBy("f").agg(F.min("ecx0").alias("cx0"), F.max("ecx1").alias("cx1"),
                               F.min("ecy0").alias("cy0"), F.max("ecy1").alias("cy1"))
@@ -117,7 +134,7 @@ def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     )
     interior = inside_cells.groupBy("cx", "cy").agg(F.min("f").alias("inner_f"))
     border = border_edges.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("f", "edges")).alias("cands"))
+        F.collect_list(F.struct("f", "edges", "base", "steps")).alias("cands"))
     cells = (
         interior.join(border, ["cx", "cy"], "full")
         .select(
@@ -129,7 +146,8 @@ def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     stats = cells.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.aggregate("cands", F.lit(0).cast("bigint"),
-                                     lambda acc, c: acc + F.size(c["edges"]))), F.lit(0)).alias("m"),
+                                     lambda acc, c: acc + F.size(c["edges"]) + F.size(c["steps"]))),
+                   F.lit(0)).alias("m"),
     ).first()
     n_cells, n_refs = int(stats["n"]), int(stats["m"])
     # Rough in-memory size: a few longs per cell, four doubles per edge.
@@ -158,7 +176,8 @@ def point_in_polygon(df: DataFrame, index: RegionIndex, lon_col: str, lat_col: s
     hits = F.filter(
         "__gm_cands",
         lambda c: F.exists(c["edges"], lambda e: on_border(px, py, e))
-        | (F.size(F.filter(c["edges"], lambda e: crosses_east_ray(px, py, e))) % 2 == 1),
+        | ((F.size(F.filter(c["edges"], lambda e: crosses_east_ray(px, py, e)))
+            + c["base"] + F.size(F.filter(c["steps"], lambda v: v <= py))) % 2 == 1),
     )
     border_f = F.when(F.size("__gm_cands") > 0, F.array_min(F.transform(hits, lambda c: c["f"])))
     return joined.withColumn(out_col, F.least(F.col("__gm_inner"), border_f).cast("int")).drop(
