@@ -40,8 +40,11 @@ def silver_fires(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def dedup_latest_incidents(spark: SparkSession, inputs: str) -> DataFrame:
-    """Latest landed version of every incident record, kept whole."""
-    return dedup_latest(workspace(spark, inputs).table(INCIDENT_LANDED), INCIDENT_KEY)
+    """Latest landed version of every incident record, kept whole.
+
+    Rows of one record in one load are copies, so the load alone orders them.
+    """
+    return dedup_latest(workspace(spark, inputs).table(INCIDENT_LANDED), INCIDENT_KEY, tie_break=False)
 
 
 def dedup_latest_fires(spark: SparkSession, inputs: str) -> DataFrame:

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 from geomart.functions.parsing import strict_date
 
 
-def dedup_latest(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_at") -> DataFrame:
+def dedup_latest(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested_at",
+                 tie_break: bool = True) -> DataFrame:
     """Keep one row per key: the one with the greatest ``order_col``.
 
     Ties within one load are broken on the remaining columns in table order,
     each descending with NULLs last (NaN sorts above every number), so the
-    result never depends on partitioning.  NULL key values compare equal.
-    The winning row is kept whole.
+    result never depends on partitioning.  A feed whose rows with equal key
+    and load are copies can pass ``tie_break=False`` and sort on the load
+    alone.  NULL key values compare equal.  The winning row is kept whole.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so a key repeated in many rows of a task reaches the shuffle
     once per task.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order_col]
+    rest = [c for c in df.columns if c not in keys and c != order_col] if tie_break else []
     order = [F.col(order_col).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__gm_rn", F.row_number().over(w)).where(F.col("__gm_rn") == 1).drop("__gm_rn")

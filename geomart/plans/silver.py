@@ -19,7 +19,7 @@ def silver_events(bronze_incidents: DataFrame, index: RegionIndex) -> DataFrame:
     runs before the spatial join, so only surviving rows are located.
     """
     wanted = [c for c in INCIDENT_SILVER + ["_ingested_at"] if c in bronze_incidents.columns]
-    latest = dedup_latest(bronze_incidents.select(*wanted), INCIDENT_KEY)
+    latest = dedup_latest(bronze_incidents.select(*wanted), INCIDENT_KEY, tie_break=False)
     return attach_regions(conform_incidents(latest), index, "longitude", "latitude")
 
 
