@@ -190,9 +190,12 @@ def attach_regions(df: DataFrame, index: RegionIndex, lon_col: str, lat_col: str
     """Add region name and code columns for each point (NULLs when unmatched)."""
     fcol = keep_index or "__gm_f"
     located = point_in_polygon(df, index, lon_col, lat_col, fcol)
-    names = F.broadcast(index.features.select(
+    names = index.features.select(
         F.col("feature_index").alias(fcol), F.col("shape_name").alias(name_col),
-        F.col("shape_iso").alias(code_col)))
+        F.col("shape_iso").alias(code_col))
+    if index.broadcastable:
+        # One row per region: never larger than the measured cell index.
+        names = F.broadcast(names)
     out = located.join(names, fcol, "left")
     cols = [c for c in df.columns] + ([fcol] if keep_index else []) + [name_col, code_col]
     return out.select(*cols)
