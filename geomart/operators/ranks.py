@@ -39,8 +39,11 @@ def cumulative_counts(counts: DataFrame, value: str, weight: str, group: Sequenc
         out = out.withColumn("total", F.sum(weight).over(Window.partitionBy(*g)))
     else:
         probs = [i / buckets for i in range(1, buckets)]
-        cuts = df.groupBy(*g).agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("__cuts"))
-        with_b = df.join(F.broadcast(cuts), g).withColumn(
+        # Cut points only balance the buckets, so a coarse sketch suffices.
+        cuts = df.groupBy(*g).agg(F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("__cuts"))
+        if not group:
+            cuts = F.broadcast(cuts)  # exactly one row
+        with_b = df.join(cuts, g).withColumn(
             "__b", F.size(F.filter("__cuts", lambda c: c < F.col(value).cast("double")))).drop("__cuts")
         per_b = with_b.groupBy(*g, "__b").agg(F.sum(weight).alias("__bw"))
         wb = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,6 +51,8 @@ def cumulative_counts(counts: DataFrame, value: str, weight: str, group: Sequenc
                                F.sum("__bw").over(Window.partitionBy(*g)).alias("total"))
         wi = Window.partitionBy(*g, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
         inside = with_b.withColumn("__in", F.coalesce(F.sum(weight).over(wi), F.lit(0)))
+        if not group:
+            offsets = F.broadcast(offsets)  # one row per bucket
         out = (inside.join(offsets, [*g, "__b"])
                .withColumn("before", F.col("__off") + F.col("__in"))
                .drop("__b", "__off", "__in"))
