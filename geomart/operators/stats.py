@@ -52,8 +52,12 @@ def rank_pairs(df: DataFrame, x: str, y: str, group: Sequence[str] = (), buckets
     checkpoint_dir(df.sparkSession)
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *group, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).checkpoint()
-    rx = average_ranks(rows, "__x", group, out="__rx", buckets=buckets).drop("__rx_weight")
-    ry = average_ranks(rows, "__y", group, out="__ry", buckets=buckets).drop("__ry_weight")
+    # Both columns are ranked in one grouped pass over an unpivoted copy.
+    long = rows.select(*group, F.inline(F.array(F.struct(F.lit("x").alias("__side"), F.col("__x").alias("__v")),
+                                                F.struct(F.lit("y").alias("__side"), F.col("__y").alias("__v")))))
+    ranks = average_ranks(long, "__v", [*group, "__side"], out="__r", buckets=buckets).checkpoint()
+    rx = ranks.where(F.col("__side") == "x").select(*group, F.col("__v").alias("__x"), F.col("__r").alias("__rx"))
+    ry = ranks.where(F.col("__side") == "y").select(*group, F.col("__v").alias("__y"), F.col("__r").alias("__ry"))
     return rows.join(rx, [*group, "__x"]).join(ry, [*group, "__y"])
 
 
