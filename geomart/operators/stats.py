@@ -186,11 +186,13 @@ def bootstrap_spearman(df: DataFrame, x: str, y: str, key_cols: Sequence[str], r
                                      "n bigint, replicates bigint, n_used bigint, lo double, hi double")
     draws = (spark.range(replicates).select(F.col("id").alias("b"))
              .select("b", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"))
-             .select("b", F.pmod(F.xxhash64(F.lit(seed), "b", "i"), F.lit(n)).alias("idx"))
-             .groupBy("b", "idx").agg(F.count(F.lit(1)).cast("double").alias("w")))
+             .select("b", F.pmod(F.xxhash64(F.lit(seed), "b", "i"), F.lit(n)).alias("idx")))
     side = F.broadcast(indexed) if n <= broadcast_rows else indexed
-    # Weights feed both rankings and the join back: computed once.
-    weighted = draws.join(side, "idx").groupBy("b", "__x", "__y").agg(F.sum("w").alias("w")).checkpoint()
+    # Each draw is mapped to its pair where it is made, then draws are
+    # counted per (replicate, pair) with a map-side partial aggregation.
+    # The weights feed both rankings and the join back: computed once.
+    weighted = (draws.join(side, "idx").groupBy("b", "__x", "__y")
+                .agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint())
 
     def ranks(col: str, out: str) -> DataFrame:
         c = weighted.groupBy("b", col).agg(F.sum("w").alias("__w"))
