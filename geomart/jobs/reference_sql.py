@@ -577,3 +577,24 @@ r AS (SELECT lag, count(*) AS n, CASE WHEN count(*) >= 2 AND min(x) < max(x) AND
       FROM ranked GROUP BY lag)""", """
 SELECT CAST(l.lag AS INTEGER) AS lag, CAST(COALESCE(r.n, 0) AS BIGINT) AS n_pairs, r.rho
 FROM lags l LEFT JOIN r USING (lag)""")
+
+_MART_TYPES = [("oblast_name", "string"), ("day", "date"), ("n_events", "bigint"), ("fatalities", "bigint"),
+               ("n_detections", "bigint"), ("total_frp", "double"), ("has_events", "boolean"),
+               ("has_detections", "boolean"), ("corroborated", "boolean"), ("_built_at", "timestamp")]
+_WEEK_TYPES = [("oblast_name", "string"), ("oblast_pcode", "string"), ("iso_year", "bigint"),
+               ("iso_week", "bigint"), ("week_start", "date"), ("n_events", "bigint"), ("fatalities", "bigint"),
+               ("_built_at", "timestamp")]
+
+
+def _profile_rows(table: str, cte: str, cols: list[tuple[str, str]]) -> str:
+    parts = []
+    for i, (c, t) in enumerate(cols):
+        non_null = "count(*)" if c == "_built_at" else f"count({c})"
+        parts.append(f"SELECT '{table}' AS table_name, CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
+                     f"'{t}' AS data_type, CAST(count(*) AS BIGINT) AS n_rows, CAST({non_null} AS BIGINT) AS non_null "
+                     f"FROM {cte}")
+    return "\nUNION ALL\n".join(parts)
+
+
+MART_PROFILE = _with(MART_CTES, _profile_rows("thermal_event_corroboration", "mart", _MART_TYPES) + "\nUNION ALL\n"
+                     + _profile_rows("events_by_oblast_week", "weekly", _WEEK_TYPES))

@@ -34,6 +34,7 @@ def presence_state(panel: DataFrame) -> DataFrame:
 def state_composition(states: DataFrame, digits: int = 3) -> DataFrame:
     """Count and share of region-days per state (states that occur only)."""
     counts = states.groupBy("state").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    # At most four rows after the aggregation, so one window over all of them.
     total = F.sum("n").over(Window.partitionBy())
     return counts.select("state", "n", round_half_even(F.col("n") / total, digits).alias("share"))
 

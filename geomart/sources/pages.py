@@ -96,6 +96,7 @@ def pull_instants(pages: DataFrame, latest_existing: DataFrame, pull_col: str =
     ``latest``.
     """
     per_pull = pages.groupBy(pull_col).agg(F.max("fetched_at").alias("fetched"))
+    # One row per pull of the batch: ordering them needs no partitioning.
     order = Window.orderBy("fetched", pull_col)
     ranked = per_pull.withColumn("__ord", F.row_number().over(order))
     j = ranked.withColumn("__k", F.lit(1)).join(F.broadcast(latest_existing.withColumn("__k", F.lit(1))), "__k")

@@ -57,3 +57,36 @@ def test_p_value_of_known_correlation(spark):
     got = [r[0] for r in df.select(student_t_two_sided_p(F.col("r"), F.col("n"))).collect()]
     assert abs(got[0] - 0.2) < 1e-9
     assert got[1:] == [0.0, None, None]
+
+
+def t_two_sided_p(r, n):
+    """Student's t two-sided p-value by the finite series for integer degrees of freedom."""
+    import math
+    df = n - 2
+    t = r * math.sqrt(df / (1 - r * r))
+    theta = math.atan(abs(t) / math.sqrt(df))
+    c = math.cos(theta) ** 2
+    if df % 2 == 0:
+        term, total = 1.0, 1.0
+        for k in range(1, df // 2):
+            term *= c * (2 * k - 1) / (2 * k)
+            total += term
+        a = math.sin(theta) * total
+    else:
+        term, total = 1.0, 1.0 if df > 1 else 0.0
+        for k in range(1, (df - 1) // 2):
+            term *= c * (2 * k) / (2 * k + 1)
+            total += term
+        a = 2 / math.pi * (theta + (math.sin(theta) * math.cos(theta) * total if df > 1 else 0.0))
+    return 1 - a
+
+
+def test_p_values_match_the_t_series(spark):
+    import random
+    from geomart.functions import student_t_two_sided_p
+    rnd = random.Random(9)
+    cases = [(rnd.uniform(-0.95, 0.95), rnd.randint(3, 60)) for _ in range(40)]
+    df = spark.createDataFrame(cases, "r double, n bigint")
+    got = [row[0] for row in df.select(student_t_two_sided_p(F.col("r"), F.col("n"))).collect()]
+    for (r, n), p in zip(cases, got):
+        assert abs(p - t_two_sided_p(r, n)) < 1e-9

@@ -62,6 +62,7 @@ CASES = {
     "corroboration_window_sensitivity": (marts.corroboration_window_sensitivity,
                                          sql.CORROBORATION_WINDOW_SENSITIVITY),
     "calendar_lag_correlation": (analysis.calendar_lag_correlation, sql.CALENDAR_LAG_CORRELATION),
+    "mart_profile": (analysis.mart_profile, sql.MART_PROFILE),
 }
 
 TABLES = ["incident_landed", "incident_pages", "fire_landed", "backfill_requests", "fire_payloads",
