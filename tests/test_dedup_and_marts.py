@@ -113,3 +113,22 @@ def test_rates_of_listed_regions(spark):
     ], "oblast_name string, day date, n_events bigint, n_detections bigint"))
     got = {r["oblast_name"]: tuple(r)[1:] for r in reports.rate_by_region(panel, ["A", "B", "Z"]).collect()}
     assert got == {"A": (2, 1, 0.5), "B": (0, 0, None), "Z": (0, 0, None), "ALL": (2, 1, 0.5)}
+
+
+def test_detection_key_counts_each_sensor(spark):
+    from geomart.sources.payloads import parse_payloads
+    from geomart.tables import FIRE_KEY
+    body = "latitude,longitude,acq_date,acq_time,frp\n45.0,20.0,2025-06-02,0005,1.0\n"
+    later = "latitude,longitude,acq_date,acq_time,frp\n45.0,20.0,2025-06-02,5,2.0\n"
+    payloads = spark.createDataFrame(
+        [(1, "A", body), (2, "A", later), (3, "B", body)], "payload_id bigint, sensor_source string, body string")
+    lines = parse_payloads(payloads).withColumn(
+        "_ingested_at", F.when(F.col("payload_id") == 2, F.lit(T2)).otherwise(F.lit(T1)))
+    got = sorted((r["sensor_source"], r["frp"]) for r in dedup_latest(lines, FIRE_KEY).collect())
+    assert got == [("A", 2.0), ("B", 1.0)]
+
+
+def test_display_rounding_is_half_even_on_the_value(spark):
+    df = spark.createDataFrame([(0.125,), (0.135,), (2.5,)], "v double")
+    got = [r[0] for r in df.select(reports.round_half_even(F.col("v"), 2)).collect()]
+    assert got == [0.12, 0.14, 2.5]
