@@ -5,8 +5,9 @@ that an ordinary equi-join can use:
 
 * The plane is cut into square cells of ``cell_size`` degrees.  A cell whose
   closed area touches no edge of a feature lies wholly inside or wholly
-  outside it; that is decided once per cell by an even-odd ray test from the
-  cell's centre.  ``inner_f`` is the lowest feature wholly containing a cell.
+  outside it; along each latitude row that status flips only where the
+  feature's boundary crosses the row's centre line, so inside cells come out
+  as column runs.  ``inner_f`` is the lowest feature wholly containing a cell.
 * For a cell that edges of a feature touch, the cell keeps the edges that
   touch it, for an exact test, and reduces the feature's edges wholly east of
   it in its latitude row to a parity step function of latitude (a base parity
@@ -26,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomart.sources.boundaries import region_edges
@@ -118,20 +119,20 @@ def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     border_edges = (local_edges.join(east, ["f", "cx", "cy"], "left")
                     .select("f", "cx", "cy", "edges", F.coalesce("base", F.lit(0)).alias("base"),
                             F.coalesce("steps", F.array().cast("array<double>")).alias("steps")))
-    # Cells of each feature's bounding box that no edge of it touches.
-    bbox = e.groupBy("f").agg(F.min("ecx0").alias("cx0"), F.max("ecx1").alias("cx1"),
-                              F.min("ecy0").alias("cy0"), F.max("ecy1").alias("cy1"))
-    box_cells = (bbox.select("f", "cy0", "cy1", F.explode(F.sequence("cx0", "cx1")).alias("cx"))
-                 .select("f", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy")))
-    clear_cells = box_cells.join(border_cells, ["f", "cx", "cy"], "left_anti")
-    centre_x = (F.col("cx") + 0.5) * s
-    centre_y = (F.col("cy") + 0.5) * s
-    inside_cells = (
-        clear_cells.join(edge_rows.select("f", "cy", "edge"), ["f", "cy"])
-        .where(crosses_east_ray(centre_x, centre_y, F.col("edge")))
-        .groupBy("f", "cx", "cy").count()
-        .where(F.col("count") % 2 == 1)
-    )
+    # A cell that no edge of a feature touches is wholly inside or outside
+    # it, and every edge of its row lies wholly west or wholly east of it.
+    # Its status is the parity of the row's edges east of it that cross the
+    # row's centre line, so along a row it flips at each such edge's first
+    # column: inside runs are column ranges read off the sorted crossings.
+    yc = (F.col("cy") + 0.5) * s
+    centre = (edge_rows.where((F.col("edge.y1") > yc) != (F.col("edge.y2") > yc))
+              .select("f", "cy", F.col("ecx0").alias("e")))
+    by_row = Window.partitionBy("f", "cy").orderBy(F.col("e").desc())
+    runs = (centre.withColumn("k", F.row_number().over(by_row))
+            .withColumn("lo", F.lead("e").over(by_row))
+            .where((F.col("k") % 2 == 1) & F.col("lo").isNotNull() & (F.col("lo") <= F.col("e") - 1)))
+    inside_cells = (runs.select("f", "cy", F.explode(F.sequence("lo", F.col("e") - 1)).alias("cx"))
+                    .join(border_cells, ["f", "cx", "cy"], "left_anti"))
     interior = inside_cells.groupBy("cx", "cy").agg(F.min("f").alias("inner_f"))
     border = border_edges.groupBy("cx", "cy").agg(
         F.collect_list(F.struct("f", "edges", "base", "steps")).alias("cands"))
