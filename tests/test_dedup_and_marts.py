@@ -132,3 +132,10 @@ def test_display_rounding_is_half_even_on_the_value(spark):
     df = spark.createDataFrame([(0.125,), (0.135,), (2.5,)], "v double")
     got = [r[0] for r in df.select(reports.round_half_even(F.col("v"), 2)).collect()]
     assert got == [0.12, 0.14, 2.5]
+
+
+def test_long_alias_maps_join_as_a_table(spark):
+    df = spark.createDataFrame([("a1",), ("b",), (None,)], "oblast_name string")
+    aliases = {f"a{i}": f"A{i}" for i in range(200)}
+    got = [r[0] for r in reports.remap_names(df, aliases).collect()]
+    assert sorted(got, key=str) == sorted(["A1", "b", None], key=str)
