@@ -74,3 +74,37 @@ def test_build_plans_have_no_python_and_no_single_partition(spark, data_root):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "SinglePartition", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", "k3", None]), st.integers(0, 3),
+              st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=32)),
+              st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=rows_strategy, parts=st.integers(1, 6))
+def test_latest_version_matches_brute_force(spark, rows, parts):
+    from geomart.operators.dedup import dedup_latest
+
+    base = dt.datetime(2025, 1, 1)
+    data = [(k, base + dt.timedelta(days=d), v, s) for k, d, v, s in rows]
+    df = spark.createDataFrame(data, "k string, _ingested_at timestamp, v double, s string").repartition(parts)
+    got = {r["k"]: (r["_ingested_at"], r["v"], r["s"]) for r in dedup_latest(df, ["k"]).collect()}
+
+    def order(row):
+        # Latest load first, then each remaining column descending, NULLs last, NaN above numbers.
+        _, t, v, s = row
+        vkey = (0, 0.0) if v is None else ((2, 0.0) if v != v else (1, v))
+        skey = (0, "") if s is None else (1, s)
+        return (t, vkey, skey)
+
+    want = {}
+    for row in data:
+        if row[0] not in want or order(row) > order(want[row[0]]):
+            want[row[0]] = row
+    assert set(got) == set(want)
+    for k, (t, v, s) in got.items():
+        wt, wv, ws = want[k][1:]
+        assert t == wt and s == ws and (v == wv or (v != v and wv != wv) or (v is None and wv is None))
