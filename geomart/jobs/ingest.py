@@ -28,16 +28,19 @@ AREA = (14.0, 41.0, 32.5, 49.5)
 
 
 def flatten_incident_pages(spark: SparkSession, inputs: str) -> DataFrame:
+    """Every record of every page's data array as one row of text fields, repeats kept."""
     return pg.flatten_pages(workspace(spark, inputs).table(INCIDENT_PAGES))
 
 
 def filter_incident_feed(spark: SparkSession, inputs: str) -> DataFrame:
+    """Page records of the configured countries dated on or after the feed's start."""
     recs = pg.flatten_pages(workspace(spark, inputs).table(INCIDENT_PAGES), keep=("page_id",))
     kept = pg.filter_feed(recs, COUNTRIES, FEED_START)
     return kept.select("page_id", "event_id_cnty", "country", strict_date("event_date").alias("event_date"))
 
 
 def check_page_schema(spark: SparkSession, inputs: str) -> DataFrame:
+    """Per pull: record count, extra, missing and non-text fields, and whether it may be landed."""
     ws = workspace(spark, inputs)
     known = [*INCIDENT_FIELDS, *[c for c in ws.table(INCIDENT_LANDED).columns if c not in INCIDENT_FIELDS]]
     return pg.pull_schema_check(ws.table(INCIDENT_PAGES), known=known)
@@ -64,6 +67,9 @@ def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = No
 
 
 def tile_backfill_requests(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each backfill request's chunks of at most chunk_days days; requests with a non-positive chunk size
+    are logged as rejected.
+    """
     tiles, rejected = pl.tile_requests(workspace(spark, inputs).table(BACKFILL_REQUESTS))
     bad = [r["request_id"] for r in rejected.select("request_id").collect()]
     if bad:
@@ -72,10 +78,12 @@ def tile_backfill_requests(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def parse_fire_payloads(spark: SparkSession, inputs: str) -> DataFrame:
+    """Every data line of every non-notice payload, typed, matched to its own header."""
     return pl.parse_payloads(workspace(spark, inputs).table(FIRE_PAYLOADS))
 
 
 def fires_in_bbox(spark: SparkSession, inputs: str) -> DataFrame:
+    """Per payload: data lines, and lines inside the area and the chunk's days."""
     ws = workspace(spark, inputs)
     tiles, _ = pl.tile_requests(ws.table(BACKFILL_REQUESTS))
     return pl.payload_counts(ws.table(FIRE_PAYLOADS), tiles, AREA)

@@ -31,25 +31,30 @@ STEPS = ("land_incidents", "land_detections", "silver", "gold")
 
 
 def bronze_load_history(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each bronze table's loads as versions 0, 1, 2, ... with their row counts."""
     ws = workspace(spark, inputs)
     return lk.load_history({INCIDENT_LANDED: ws.table(INCIDENT_LANDED), FIRE_LANDED: ws.table(FIRE_LANDED)})
 
 
 def bronze_as_of(spark: SparkSession, inputs: str, instant: dt.datetime = AS_OF) -> DataFrame:
+    """The bronze incident table as it stood after the loads up to an instant (2024-01-01 UTC by default)."""
     return lk.bronze_as_of(workspace(spark, inputs).table(INCIDENT_LANDED), instant)
 
 
 def adhoc_sql(spark: SparkSession, inputs: str, sql: str = DEFAULT_SQL, table: str = INCIDENT_LANDED) -> DataFrame:
+    """Run SQL text against one input table bound as t (Spark SQL)."""
     return lk.adhoc_sql(spark, workspace(spark, inputs).table(table), sql)
 
 
 def dedup_funnel(spark: SparkSession, inputs: str) -> DataFrame:
+    """Bronze rows before and after keeping one row per key, for each feed."""
     ws = workspace(spark, inputs)
     return dedup.dedup_funnel({INCIDENT_LANDED: (ws.table(INCIDENT_LANDED), INCIDENT_KEY),
                                FIRE_LANDED: (ws.table(FIRE_LANDED), FIRE_KEY)})
 
 
 def revision_audit(spark: SparkSession, inputs: str) -> DataFrame:
+    """Incident records delivered with more than one content, with first and last fatality counts."""
     audit = dedup.revision_audit(workspace(spark, inputs).table(INCIDENT_LANDED), "event_id_cnty",
                                  INCIDENT_FIELDS, "fatalities")
     return audit.select("event_id_cnty", "n_deliveries", "n_loads", "n_versions",
@@ -57,6 +62,7 @@ def revision_audit(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def ingest_lag_profile(spark: SparkSession, inputs: str) -> DataFrame:
+    """How late incident records arrive: keys per bucket of days between the event and its first landing."""
     lags = dedup.first_landing_lag(workspace(spark, inputs).table(INCIDENT_LANDED), "event_id_cnty", "event_date")
     return dedup.lag_buckets(lags)
 

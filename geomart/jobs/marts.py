@@ -73,11 +73,13 @@ def locate_fires(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def daily_incident_counts(spark: SparkSession, inputs: str) -> DataFrame:
+    """Located incidents and fatalities per region and day inside the corroboration window."""
     ws = workspace(spark, inputs)
     return marts.daily_incidents(ws.silver_events(), CORROBORATION_START, CORROBORATION_DAYS)
 
 
 def daily_fire_counts(spark: SparkSession, inputs: str) -> DataFrame:
+    """Located detections and summed radiative power per region and UTC day, with no window."""
     ws = workspace(spark, inputs)
     return marts.daily_detections(ws.silver_detections())
 
@@ -95,6 +97,7 @@ def corroboration_mart(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def corroboration_rate(spark: SparkSession, inputs: str) -> DataFrame:
+    """Headline: event-days, event-days with a detection, and their ratio."""
     return marts.corroboration_rate(workspace(spark, inputs).corroboration_mart())
 
 
@@ -120,6 +123,7 @@ def weekly_region_mart(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def weekly_corroboration(spark: SparkSession, inputs: str) -> DataFrame:
+    """Incidents beside detections per region and ISO week over all dates, with a corroborated flag."""
     ws = workspace(spark, inputs)
     return marts.weekly_corroboration(ws.silver_events(), ws.silver_detections())
 
