@@ -95,27 +95,40 @@ def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     )
     # Each edge once per latitude row its bounding box touches.
     edge_rows = e.select("f", F.explode(F.sequence("ecy0", "ecy1")).alias("cy"), "ecx0", "ecx1", "edge")
-    # Cells touched by a feature's edges.
-    border_cells = edge_rows.select("f", "cy", F.explode(F.sequence("ecx0", "ecx1")).alias("cx")).distinct()
-    row_edges = (border_cells.join(edge_rows.select("f", "cy", "ecx0", "ecx1", "edge"), ["f", "cy"])
-                 .where(F.col("ecx1") >= F.col("cx")))
-    # Edges touching the cell are tested exactly for each point.
-    local_edges = (row_edges.where(F.col("ecx0") <= F.col("cx"))
+    # Edges touching each cell are tested exactly for each point of it.
+    local_edges = (edge_rows.select("f", "cy", F.explode(F.sequence("ecx0", "ecx1")).alias("cx"), "edge")
                    .groupBy("f", "cx", "cy").agg(F.collect_list("edge").alias("edges")))
-    # An edge wholly east of the cell is crossed by a point's eastward ray
-    # exactly when the point's latitude lies in [low end, high end) of the
-    # edge.  The parity of those crossings is a step function of latitude:
-    # an end below the cell's row always counts, one above never does, and
-    # ends inside the row flip the parity; ends shared by two such edges
-    # cancel.  So each cell keeps a base parity and a few breakpoints.
-    ends = (row_edges.where(F.col("ecx0") > F.col("cx"))
-            .select("f", "cx", "cy", F.explode(F.array(F.least("edge.y1", "edge.y2"),
-                                                        F.greatest("edge.y1", "edge.y2"))).alias("v"))
-            .groupBy("f", "cx", "cy", "v").count()
-            .withColumn("vrow", _cell(F.col("v"), s)))
-    east = ends.groupBy("f", "cx", "cy").agg(
-        (F.coalesce(F.sum(F.when(F.col("vrow") < F.col("cy"), F.col("count"))), F.lit(0)) % 2).cast("int").alias("base"),
-        F.collect_list(F.when((F.col("vrow") == F.col("cy")) & (F.col("count") % 2 == 1), F.col("v"))).alias("steps"))
+    border_cells = local_edges.select("f", "cx", "cy")
+    # An edge wholly east of a cell (its first column beyond the cell's) is
+    # crossed by a point's eastward ray exactly when the point's latitude lies
+    # in [low end, high end) of the edge.  The parity of those crossings is a
+    # step function of latitude: an end below the cell's row always counts,
+    # one above never does, and ends inside the row flip the parity; ends
+    # shared by two such edges cancel.  So a cell keeps a base parity and a
+    # few breakpoints.  Whether an end counts for column cx depends only on
+    # how many of its occurrences start east of cx, which is odd on runs of
+    # columns read off the occurrences' first columns sorted from east to
+    # west, as for the inside cells below.
+    ends = (edge_rows.select("f", "cy", F.col("ecx0").alias("e"),
+                             F.explode(F.array(F.least("edge.y1", "edge.y2"), F.greatest("edge.y1", "edge.y2")))
+                             .alias("v"))
+            .withColumn("vrow", _cell(F.col("v"), s))
+            .where(F.col("vrow") <= F.col("cy"))
+            .select("f", "cy", "e", (F.col("vrow") < F.col("cy")).alias("below"),
+                    F.when(F.col("vrow") == F.col("cy"), F.col("v")).alias("v")))
+    west = edge_rows.groupBy("f", "cy").agg(F.min("ecx0").alias("west"))
+    by_end = Window.partitionBy("f", "cy", "below", "v").orderBy(F.col("e").desc())
+    end_runs = (ends.withColumn("k", F.row_number().over(by_end))
+                .withColumn("lo", F.lead("e").over(by_end))
+                .where(F.col("k") % 2 == 1)
+                .join(west, ["f", "cy"])
+                .withColumn("lo", F.coalesce("lo", "west"))
+                .where(F.col("lo") <= F.col("e") - 1))
+    east = (end_runs.select("f", "cy", "below", "v", F.explode(F.sequence("lo", F.col("e") - 1)).alias("cx"))
+            .join(border_cells, ["f", "cx", "cy"])
+            .groupBy("f", "cx", "cy")
+            .agg(F.max(F.col("below").cast("int")).alias("base"),
+                 F.collect_list(F.when(~F.col("below"), F.col("v"))).alias("steps")))
     border_edges = (local_edges.join(east, ["f", "cx", "cy"], "left")
                     .select("f", "cx", "cy", "edges", F.coalesce("base", F.lit(0)).alias("base"),
                             F.coalesce("steps", F.array().cast("array<double>")).alias("steps")))
