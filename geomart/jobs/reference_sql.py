@@ -151,9 +151,11 @@ def _with(ctes: str, select: str) -> str:
 
 DEDUP_LATEST_INCIDENTS = _with("""
 x AS (SELECT *, row_number() OVER (PARTITION BY event_id_cnty ORDER BY _ingested_at DESC) AS rn FROM incident_landed)""",
-                               "SELECT * EXCLUDE (rn) FROM x WHERE rn = 1")
+                               "SELECT * EXCLUDE (rn) REPLACE (timezone('UTC', _ingested_at) AS _ingested_at) "
+                               "FROM x WHERE rn = 1")
 
-DEDUP_LATEST_FIRES = _with(_FIRES_PART.split("typed_fire AS")[0].rstrip().rstrip(","), "SELECT * FROM latest_fire")
+DEDUP_LATEST_FIRES = _with(_FIRES_PART.split("typed_fire AS")[0].rstrip().rstrip(","),
+                           "SELECT * REPLACE (timezone('UTC', _ingested_at) AS _ingested_at) FROM latest_fire")
 
 DEDUP_FUNNEL = """
 SELECT 'incident_landed' AS table_name, CAST(count(*) AS BIGINT) AS n_before,
@@ -174,11 +176,12 @@ WITH loads AS (
   UNION ALL
   SELECT 'fire_landed', _ingested_at, _source, count(*) FROM fire_landed GROUP BY 2, 3)
 SELECT table_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY _ingested_at, _source) - 1 AS BIGINT)
-       AS version, _ingested_at, _source, CAST(n_rows AS BIGINT) AS n_rows
+       AS version, timezone('UTC', _ingested_at) AS _ingested_at, _source, CAST(n_rows AS BIGINT) AS n_rows
 FROM loads
 """
 
-BRONZE_AS_OF = "SELECT * FROM incident_landed WHERE _ingested_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'"
+BRONZE_AS_OF = ("SELECT * REPLACE (timezone('UTC', _ingested_at) AS _ingested_at) FROM incident_landed "
+                "WHERE _ingested_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'")
 
 INGEST_LAG_PROFILE = _with(f"""
 firsts AS (
