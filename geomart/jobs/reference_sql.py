@@ -601,3 +601,27 @@ def _profile_rows(table: str, cte: str, cols: list[tuple[str, str]]) -> str:
 
 MART_PROFILE = _with(MART_CTES, _profile_rows("thermal_event_corroboration", "mart", _MART_TYPES) + "\nUNION ALL\n"
                      + _profile_rows("events_by_oblast_week", "weekly", _WEEK_TYPES))
+
+
+def _text_field(f: str) -> str:
+    return (f"CASE WHEN json_type(rec, '$.\"{f}\"') IN ('NULL') THEN NULL "
+            f"ELSE json_extract_string(rec, '$.\"{f}\"') END AS \"{f}\"")
+
+
+_ACCEPTED_PULLS = CHECK_PAGE_SCHEMA.replace("WITH ", "", 1).rsplit("SELECT p.pull_id", 1)
+LAND_INCIDENT_PAGES = (
+    "WITH " + _ACCEPTED_PULLS[0].rstrip() + """,
+check_rows AS (SELECT p.pull_id""" + _ACCEPTED_PULLS[1].rstrip() + """),
+latest AS (SELECT max(_ingested_at) AS latest FROM incident_landed),
+pull_times AS (SELECT pull_id, max(fetched_at) AS fetched,
+                      row_number() OVER (ORDER BY max(fetched_at), pull_id) AS ord
+               FROM incident_pages GROUP BY pull_id),
+instants AS (SELECT pull_id, CASE WHEN latest IS NULL OR fetched > latest THEN fetched
+                                  ELSE latest + to_microseconds(ord) END AS t
+             FROM pull_times, latest),
+flat AS (SELECT pull_id, """ + ", ".join(_text_field(f) for f in _PAGE_FIELDS) + """ FROM recs)
+SELECT """ + ", ".join(f'f."{x}"' for x in _PAGE_FIELDS) + """, 'incidents' AS _source,
+       timezone('UTC', i.t) AS _ingested_at, CAST(timezone('UTC', i.t) AS DATE) AS ingest_date
+FROM flat f JOIN check_rows c ON c.pull_id = f.pull_id AND c.accepted JOIN instants i ON i.pull_id = f.pull_id
+WHERE f.country IN ('Valdoria') AND """ + _strict_date('f.event_date') + """ >= DATE '2022-02-24'
+""")

@@ -9,6 +9,7 @@ import pytest
 
 from geomart.jobs import analysis, ingest, lakehouse, marts
 from geomart.jobs import reference_sql as sql
+from geomart.streaming import landing
 
 CASES = {
     "dedup_latest_incidents": (marts.dedup_latest_incidents, sql.DEDUP_LATEST_INCIDENTS),
@@ -63,6 +64,8 @@ CASES = {
                                          sql.CORROBORATION_WINDOW_SENSITIVITY),
     "calendar_lag_correlation": (analysis.calendar_lag_correlation, sql.CALENDAR_LAG_CORRELATION),
     "mart_profile": (analysis.mart_profile, sql.MART_PROFILE),
+    "land_incident_pages": (ingest.land_incident_pages, sql.LAND_INCIDENT_PAGES),
+    "stream_land_incident_pages": (landing.stream_land_incident_pages, sql.LAND_INCIDENT_PAGES),
 }
 
 TABLES = ["incident_landed", "incident_pages", "fire_landed", "backfill_requests", "fire_payloads",
