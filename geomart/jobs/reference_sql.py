@@ -625,3 +625,18 @@ SELECT """ + ", ".join(f'f."{x}"' for x in _PAGE_FIELDS) + """, 'incidents' AS _
 FROM flat f JOIN check_rows c ON c.pull_id = f.pull_id AND c.accepted JOIN instants i ON i.pull_id = f.pull_id
 WHERE f.country IN ('Valdoria') AND """ + _strict_date('f.event_date') + """ >= DATE '2022-02-24'
 """)
+
+LAND_FIRE_PAYLOADS = _with(_PARSED + f""",
+tiles AS ({_TILES}),
+kept AS (SELECT p.* FROM parsed p JOIN tiles t ON p.request_id = t.request_id AND p.chunk_no = t.chunk_no
+         WHERE p.longitude BETWEEN 14.0 AND 32.5 AND p.latitude BETWEEN 41.0 AND 49.5
+           AND {_strict_date('p.acq_date')} BETWEEN t.chunk_start
+               AND CAST(t.chunk_start + CAST(t.span_days - 1 AS INTEGER) AS DATE)),
+latest AS (SELECT max(_ingested_at) AS latest FROM fire_landed),
+run AS (SELECT max(fetched_at) AS fetched FROM fire_payloads),
+instant AS (SELECT CASE WHEN latest IS NULL OR fetched > latest THEN fetched
+                        ELSE latest + to_microseconds(1) END AS t FROM run, latest)""", """
+SELECT latitude, longitude, bright_ti4, scan, track, acq_date, acq_time, satellite, instrument, confidence, version,
+       bright_ti5, frp, daynight, sensor_source, 'thermal' AS _source, timezone('UTC', t) AS _ingested_at,
+       CAST(timezone('UTC', t) AS DATE) AS ingest_date
+FROM kept, instant""")

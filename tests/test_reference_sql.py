@@ -66,6 +66,8 @@ CASES = {
     "mart_profile": (analysis.mart_profile, sql.MART_PROFILE),
     "land_incident_pages": (ingest.land_incident_pages, sql.LAND_INCIDENT_PAGES),
     "stream_land_incident_pages": (landing.stream_land_incident_pages, sql.LAND_INCIDENT_PAGES),
+    "land_fire_payloads": (ingest.land_fire_payloads, sql.LAND_FIRE_PAYLOADS),
+    "stream_land_fire_payloads": (landing.stream_land_fire_payloads, sql.LAND_FIRE_PAYLOADS),
 }
 
 TABLES = ["incident_landed", "incident_pages", "fire_landed", "backfill_requests", "fire_payloads",
