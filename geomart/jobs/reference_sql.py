@@ -640,3 +640,27 @@ SELECT latitude, longitude, bright_ti4, scan, track, acq_date, acq_time, satelli
        bright_ti5, frp, daynight, sensor_source, 'thermal' AS _source, timezone('UTC', t) AS _ingested_at,
        CAST(timezone('UTC', t) AS DATE) AS ingest_date
 FROM kept, instant""")
+
+ADHOC_SQL = "SELECT _source, CAST(COUNT(*) AS BIGINT) AS n_rows FROM incident_landed GROUP BY _source"
+
+MEDALLION_REBUILD = _with(MART_CTES, """
+SELECT 'silver' AS layer, 'events' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM silver_events
+UNION ALL SELECT 'silver', 'detections', CAST(count(*) AS BIGINT) FROM silver_fires
+UNION ALL SELECT 'gold', 'events_by_oblast_week', CAST(count(*) AS BIGINT) FROM weekly
+UNION ALL SELECT 'gold', 'thermal_event_corroboration', CAST(count(*) AS BIGINT) FROM mart""")
+
+
+def _upsert(landed_sql: str, bronze: str, part: str, final: str) -> str:
+    """Silver over the stored bronze table plus the rows a landing adds."""
+    landed = landed_sql.strip()
+    head, select = landed.rsplit("\nSELECT ", 1)
+    body = head[len("WITH "):] if head.startswith("WITH ") else head
+    ctes = (body.rstrip() + ",\nnew_rows AS (SELECT " + select.strip() + "),\n"
+            + f"bronze_all AS (SELECT * FROM {bronze} UNION ALL BY NAME SELECT * FROM new_rows),\n"
+            + _REGIONS.strip() + ",\n" + part.replace(f"FROM {bronze})", "FROM bronze_all)").strip())
+    return f"WITH {ctes}\n{final}\n"
+
+
+UPSERT_SILVER_INCIDENTS = _upsert(LAND_INCIDENT_PAGES, "incident_landed", _EVENTS_PART,
+                                  "SELECT * FROM silver_events")
+UPSERT_SILVER_FIRES = _upsert(LAND_FIRE_PAYLOADS, "fire_landed", _FIRES_PART, "SELECT * FROM silver_fires")

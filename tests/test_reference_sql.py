@@ -68,6 +68,10 @@ CASES = {
     "stream_land_incident_pages": (landing.stream_land_incident_pages, sql.LAND_INCIDENT_PAGES),
     "land_fire_payloads": (ingest.land_fire_payloads, sql.LAND_FIRE_PAYLOADS),
     "stream_land_fire_payloads": (landing.stream_land_fire_payloads, sql.LAND_FIRE_PAYLOADS),
+    "adhoc_sql": (lakehouse.adhoc_sql, sql.ADHOC_SQL),
+    "medallion_rebuild": (lakehouse.medallion_rebuild, sql.MEDALLION_REBUILD),
+    "upsert_silver_incidents": (lakehouse.upsert_silver_incidents, sql.UPSERT_SILVER_INCIDENTS),
+    "upsert_silver_fires": (lakehouse.upsert_silver_fires, sql.UPSERT_SILVER_FIRES),
 }
 
 TABLES = ["incident_landed", "incident_pages", "fire_landed", "backfill_requests", "fire_payloads",
