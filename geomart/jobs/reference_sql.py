@@ -664,3 +664,53 @@ def _upsert(landed_sql: str, bronze: str, part: str, final: str) -> str:
 UPSERT_SILVER_INCIDENTS = _upsert(LAND_INCIDENT_PAGES, "incident_landed", _EVENTS_PART,
                                   "SELECT * FROM silver_events")
 UPSERT_SILVER_FIRES = _upsert(LAND_FIRE_PAYLOADS, "fire_landed", _FIRES_PART, "SELECT * FROM silver_fires")
+
+
+def _t_p(r: str, n: str) -> str:
+    """Two-sided p-value of a correlation r over n pairs from the finite Student-t series.
+
+    With c = 1 - r^2 and df = n - 2: even df gives 1 - |r| sum_k C_k c^k over k < df / 2, odd df
+    gives 1 - 2 / pi (asin|r| + |r| sqrt(c) sum_k D_k c^k) over k < (df - 1) / 2, where
+    C_k = G(k + 1/2) / (sqrt(pi) G(k + 1)) and D_k = sqrt(pi) G(k + 1) / (2 G(k + 3/2)).
+    """
+    c = f"(1 - ({r}) * ({r}))"
+    even = (f"abs({r}) * COALESCE(list_sum(list_transform(range(0, CAST(({n} - 2) // 2 AS BIGINT)), lambda k: "
+            f"exp(lgamma(k + 0.5) - lgamma(k + 1) - 0.5 * ln(pi()) + k * ln({c})))), 0)")
+    odd = (f"2 / pi() * (asin(abs({r})) + abs({r}) * sqrt({c}) * COALESCE(list_sum(list_transform("
+           f"range(0, CAST(({n} - 3) // 2 AS BIGINT)), lambda k: exp(0.5 * ln(pi()) + lgamma(k + 1) - ln(2) "
+           f"- lgamma(k + 1.5) + k * ln({c})))), 0))")
+    return (f"CASE WHEN ({r}) IS NULL OR {n} < 3 THEN NULL WHEN abs({r}) >= 1 THEN 0.0 "
+            f"WHEN ({n} - 2) % 2 = 0 THEN 1 - {even} ELSE 1 - {odd} END")
+
+
+_PAIRS_STATS = """
+SELECT CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y)
+            THEN greatest(-1.0, least(1.0, corr(x, y))) END AS r
+FROM pairs"""
+
+PEARSON_EVENTS_FIRES = _with(MART_CTES + """,
+pairs AS (SELECT CAST(n_events AS DOUBLE) AS x, CAST(n_detections AS DOUBLE) AS y FROM mart),
+st AS (""" + _PAIRS_STATS + ")", f"SELECT n, r, {_t_p('r', 'n')} AS p FROM st")
+
+SPEARMAN_EVENTS_FIRES = _with(MART_CTES + """,
+raw AS (SELECT CAST(n_events AS DOUBLE) AS a, CAST(n_detections AS DOUBLE) AS b FROM mart),
+pairs AS (SELECT rank() OVER (ORDER BY a) + (count(*) OVER (PARTITION BY a) - 1) / 2.0 AS x,
+                 rank() OVER (ORDER BY b) + (count(*) OVER (PARTITION BY b) - 1) / 2.0 AS y FROM raw),
+st AS (""" + _PAIRS_STATS + ")", f"SELECT n, r AS rho, {_t_p('r', 'n')} AS p FROM st")
+
+LAG_SIGNIFICANCE = _with(MART_CTES + """,
+s AS (SELECT day, events, detections, row_number() OVER (ORDER BY day) AS pos FROM daily_tot),
+lags AS (SELECT unnest([2, 3]) AS lag),
+pairs AS (SELECT l.lag, a.events AS x, b.detections AS y FROM lags l JOIN s a ON true
+          JOIN s b ON b.pos = a.pos + l.lag),
+ranked AS (SELECT lag, x, y,
+                  rank() OVER (PARTITION BY lag ORDER BY x) + (count(*) OVER (PARTITION BY lag, x) - 1) / 2.0 AS rx,
+                  rank() OVER (PARTITION BY lag ORDER BY y) + (count(*) OVER (PARTITION BY lag, y) - 1) / 2.0 AS ry
+           FROM pairs),
+r AS (SELECT lag, count(*) AS n, CASE WHEN count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y)
+                                     THEN greatest(-1.0, least(1.0, corr(rx, ry))) END AS rho
+      FROM ranked GROUP BY lag)""", f"""
+SELECT CAST(l.lag AS INTEGER) AS lag, CAST(COALESCE(r.n, 0) AS BIGINT) AS n_pairs, r.rho,
+       {_t_p('r.rho', 'COALESCE(r.n, 0)')} AS p
+FROM lags l LEFT JOIN r USING (lag)""")

@@ -72,6 +72,9 @@ CASES = {
     "medallion_rebuild": (lakehouse.medallion_rebuild, sql.MEDALLION_REBUILD),
     "upsert_silver_incidents": (lakehouse.upsert_silver_incidents, sql.UPSERT_SILVER_INCIDENTS),
     "upsert_silver_fires": (lakehouse.upsert_silver_fires, sql.UPSERT_SILVER_FIRES),
+    "pearson_events_fires": (analysis.pearson_events_fires, sql.PEARSON_EVENTS_FIRES),
+    "spearman_events_fires": (analysis.spearman_events_fires, sql.SPEARMAN_EVENTS_FIRES),
+    "lag_significance": (analysis.lag_significance, sql.LAG_SIGNIFICANCE),
 }
 
 TABLES = ["incident_landed", "incident_pages", "fire_landed", "backfill_requests", "fire_payloads",
