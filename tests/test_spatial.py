@@ -114,3 +114,13 @@ def test_no_python_and_no_nested_loop_join(spark, index):
     assert "BroadcastHashJoin" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan
+
+
+def test_shuffle_join_beyond_the_broadcast_limit(spark, regions):
+    big = build_region_index(regions, cell_size=0.25, broadcast_limit=0)
+    assert not big.broadcastable
+    df = spark.createDataFrame([(i, x, y) for i, ((x, y), _) in enumerate(CASES)], "id int, lon double, lat double")
+    out = attach_regions(df, big, "lon", "lat", keep_index="feature_index")
+    assert {r["id"]: r["feature_index"] for r in out.collect()} == {i: want for i, (_, want) in enumerate(CASES)}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
