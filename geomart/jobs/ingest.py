@@ -54,10 +54,13 @@ def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = No
     ws = workspace(spark, inputs)
     lake = lake or Lake(spark, scratch_path(spark, "landing"))
     existing = ws.table(INCIDENT_LANDED)
-    landed, check = pg.land_pages(ws.table(INCIDENT_PAGES), existing, COUNTRIES, FEED_START, INCIDENT_TAG)
+    pages = ws.table(INCIDENT_PAGES)
+    known = [*INCIDENT_FIELDS, *[c for c in existing.columns if c not in INCIDENT_FIELDS]]
     audit = f"{lake.root}/audit/incident_pull_check/{new_run_id()}"
-    check.write.mode("errorifexists").parquet(audit)
-    rejected = [r["pull_id"] for r in lake.spark.read.parquet(audit).where("NOT accepted").select("pull_id").collect()]
+    pg.pull_schema_check(pages, known=known).write.mode("errorifexists").parquet(audit)
+    check = lake.spark.read.parquet(audit)
+    landed, _ = pg.land_pages(pages, existing, COUNTRIES, FEED_START, INCIDENT_TAG, check=check)
+    rejected = [r["pull_id"] for r in check.where("NOT accepted").select("pull_id").collect()]
     if rejected:
         log.warning("rejected incident pulls with a mismatched schema: %s", rejected)
     lake.append_bronze(landed, INCIDENT_LANDED, stored_schema=existing.schema)

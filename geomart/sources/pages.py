@@ -106,13 +106,16 @@ def pull_instants(pages: DataFrame, latest_existing: DataFrame, pull_col: str =
 
 
 def land_pages(pages: DataFrame, existing: DataFrame, countries: Sequence[str], start: str | dt.date,
-               tag: str, fields: Sequence[str] = INCIDENT_FIELDS) -> tuple[DataFrame, DataFrame]:
+               tag: str, fields: Sequence[str] = INCIDENT_FIELDS,
+               check: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows to append to the bronze incident table, and the per-pull check.
 
     Only accepted pulls land; every kept record becomes one row (repeats
-    kept) with the batch's lineage columns.
+    kept) with the batch's lineage columns.  A check already computed (and
+    stored) for these pages can be passed in instead of being recomputed.
     """
-    check = pull_schema_check(pages, fields, known=[*fields, *[c for c in existing.columns if c not in fields]])
+    if check is None:
+        check = pull_schema_check(pages, fields, known=[*fields, *[c for c in existing.columns if c not in fields]])
     latest = existing.agg(F.max("_ingested_at").alias("latest"))
     instants = pull_instants(pages, latest)
     recs = flatten_pages(pages, fields, keep=("pull_id",))
