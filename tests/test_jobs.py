@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 
 from geomart.jobs import analysis, lakehouse, marts
 
@@ -41,3 +42,21 @@ def test_pearson_and_spearman_match_numpy(spark, data_root):
     assert abs(p["r"] - np.corrcoef(mart["n_events"], mart["n_detections"])[0, 1]) < 1e-9
     rho = mart["n_events"].rank().corr(mart["n_detections"].rank())
     assert abs(s["rho"] - rho) < 1e-9
+
+
+def test_bootstrap_interval_matches_a_plain_resampling_bootstrap(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    got = analysis.spearman_bootstrap(spark, folder).collect()[0]
+    mart = marts.corroboration_mart(spark, folder).select("n_events", "n_detections").toPandas()
+    x = mart["n_events"].to_numpy(float)
+    y = mart["n_detections"].to_numpy(float)
+    rng = np.random.default_rng(42)
+    rhos = []
+    for _ in range(5000):
+        i = rng.integers(0, len(x), len(x))
+        xs, ys = x[i], y[i]
+        if xs.min() < xs.max() and ys.min() < ys.max():
+            rhos.append(pd.Series(xs).rank().corr(pd.Series(ys).rank()))
+    lo, hi = np.percentile(rhos, [2.5, 97.5])
+    assert got["n"] == len(x) and got["replicates"] == 5000
+    assert abs(got["lo"] - lo) < 0.03 and abs(got["hi"] - hi) < 0.03
