@@ -64,7 +64,14 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str] = ("payload_id", "se
                           F.posexplode(F.col("__lines")).alias("__pos", "__line"))
     lines = lines.where((F.col("__pos") > 0) & (F.length(F.trim("__line")) > 0))
     n = F.size("__h")
-    vals = F.slice(F.concat(F.split("__line", ","), F.array_repeat(F.lit(None).cast("string"), n)), 1, n)
+    # Lines without a double quote split on every comma; a quoted line splits
+    # only on commas outside quotes, and its quoted values lose their quotes.
+    quoted = F.transform(
+        F.split("__line", r',(?=(?:[^"]*"[^"]*")*[^"]*$)'),
+        lambda v: F.when(v.startswith('"') & v.endswith('"') & (F.length(v) >= 2),
+                         F.replace(F.substring(v, 2, F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v))
+    split = F.when(F.col("__line").contains('"'), quoted).otherwise(F.split("__line", ","))
+    vals = F.slice(F.concat(split, F.array_repeat(F.lit(None).cast("string"), n)), 1, n)
     rec = lines.select(*keep, F.map_from_arrays(F.transform("__h", lambda h: F.trim(h)), vals).alias("__m"))
 
     def field(name: str):

@@ -153,3 +153,11 @@ def test_rebuilds_keep_earlier_builds(spark, tmp_dir):
     assert len(builds) == 2 and builds == sorted(builds)
     assert sorted(r["v"] for r in lake.read("gold", "m").collect()) == [2, 3]
     assert [r["v"] for r in lake.read("gold", "m", build=builds[0]).collect()] == [1]
+
+
+def test_payload_values_may_be_quoted(spark):
+    # A made-up payload whose text values are quoted, one holding a comma and a doubled quote.
+    body = 'latitude,longitude,acq_date,acq_time,satellite,frp\n45.0,20.0,"2025-06-02",5,"N, ""20""",1.5\n'
+    df = spark.createDataFrame([(1, "A", body)], "payload_id bigint, sensor_source string, body string")
+    r = pl.parse_payloads(df).collect()[0]
+    assert (r["acq_date"], r["satellite"], r["frp"], r["acq_time"]) == ("2025-06-02", 'N, "20"', 1.5, 5)
