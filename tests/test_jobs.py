@@ -60,3 +60,20 @@ def test_bootstrap_interval_matches_a_plain_resampling_bootstrap(spark, data_roo
     lo, hi = np.percentile(rhos, [2.5, 97.5])
     assert got["n"] == len(x) and got["replicates"] == 5000
     assert abs(got["lo"] - lo) < 0.03 and abs(got["hi"] - hi) < 0.03
+
+
+def test_as_of_read_prunes_by_landing_date(spark, data_root, tmp_dir):
+    import datetime as dt
+
+    from geomart.sources import lake as lk
+    folder = os.path.join(data_root, "sf0.01")
+    plan = lakehouse.bronze_as_of(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ingest_date" in plan.split("PushedFilters")[1].split("]")[0]
+    # On a bronze table partitioned by landing date, later partitions are not read.
+    table = lk.Lake(spark, tmp_dir)
+    rows = spark.read.parquet(os.path.join(folder, "incident_landed.parquet"))
+    table.append_bronze(rows, "incident_landed")
+    cut = lk.bronze_as_of(table.read("bronze", "incident_landed"), dt.datetime(2024, 1, 1))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
+    assert cut.count() == lakehouse.bronze_as_of(spark, folder).count()
