@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from geomart.operators import profile, stats
 from geomart.operators.ranks import average_ranks, exact_quantiles

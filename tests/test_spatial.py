@@ -2,7 +2,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from geomart.operators.spatial import attach_regions, build_region_index, locate_positions, point_in_polygon
 from geomart.sources.boundaries import read_regions, summarize_regions
