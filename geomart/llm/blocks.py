@@ -11,15 +11,15 @@ other. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from geomart.llm.common import WordTable, same
-from geomart.llm.repeats import RepeatFinder, joined, versioned
+from geomart.llm.common import WordTable
+from geomart.llm.repeats import RepeatFinder, joined, versioned, with_spans
 
 WORD_HASHES = WordTable(xxhash.xxh64_intdigest)
 
@@ -29,31 +29,24 @@ def word_tokens(text: bytes) -> np.ndarray:
     return np.fromiter(map(WORD_HASHES.__getitem__, words), np.uint64, len(words))
 
 
-def without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        kept, counts, removed = [], [], []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            words, gone = text.split(), 0
-            counts.append(len(words))
-            if spans is not None and len(spans):
-                united = joined(np.array([(s["start"], s["end"]) for s in spans], np.int64))
-                gone = int((united[:, 1] - united[:, 0]).sum())
-                for start, end in united[::-1].tolist():
-                    del words[start:end]
-            kept.append(b" ".join(words))
-            removed.append(gone)
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "kept": kept, "n_words": counts, "n_removed": removed})
+@F.pandas_udf(T.StructType().add("kept", "binary").add("n_words", "long").add("n_removed", "long"))
+def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, found in zip(texts, spans):
+        words = text.split()
+        count = len(words)
+        if found is not None:
+            united = joined(np.array([(s["start"], s["end"]) for s in found], np.int64))
+            edges = [0, *united.ravel().tolist(), count]
+            words = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
+        rows.append((b" ".join(words), count, count - len(words)))
+    return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
-    """doc_id, kept (words joined by one space, as bytes), n_words and n_removed of every document.
+def cut_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+    """doc (the row as it came), kept (words joined by one space, as bytes), n_words and n_removed.
 
-    Removes each word that a window of `window` words covers which also starts anywhere else.
+    Cuts each word that a window of `window` words covers which also starts anywhere else.
     """
-    texts = versioned(docs)
-    spans = RepeatFinder(word_tokens, window, (window + 1) // 2).spans(texts)
-    return (
-        texts.join(spans, same(texts, spans, "doc_id", "version"), "left")
-        .select(texts["doc_id"], "text", "spans")
-        .mapInPandas(without_spans, "doc_id long, kept binary, n_words long, n_removed long")
-    )
+    spans = RepeatFinder(word_tokens, window).spans(versioned(docs))
+    return with_spans(docs, spans).select("doc", cut("text", "spans").alias("cut")).select("doc", "cut.*")

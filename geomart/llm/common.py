@@ -41,13 +41,15 @@ def stored(df: DataFrame) -> DataFrame:
     """The same rows, written to the shared folder and read back.
 
     Cuts the lineage: a lost executor costs only the tasks that it was running, and what is read
-    twice is computed once. The files go when the application ends.
+    twice is computed once. The files go when the application ends. Spark drops shuffle files once the
+    driver's garbage is collected; asking for that here frees the disk before the next step.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    spark._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -20,9 +20,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated strings of 400 bytes, as a digest."""
-    left = suffixes.remove_repeated_bytes(table(spark, folder, "documents"))
+    left = suffixes.cut_repeated_bytes(table(spark, folder, "documents"))
     return left.select(
-        "doc_id",
+        "doc.doc_id",
         (F.length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
         "n_removed",
         "n_spans",
@@ -32,8 +32,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated passages of 35 words, as a digest."""
-    left = blocks.remove_repeated_passages(table(spark, folder, "documents"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    left = blocks.cut_repeated_passages(table(spark, folder, "documents"))
+    return left.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 A window is `length` consecutive tokens of one document; it is repeated if the same tokens also start
 anywhere else. Sending every window through a shuffle would cost many times the input, so windows are
-told apart digit by digit, and only what is still undecided gets a further digit:
+told apart digit by digit, as in a radix sort that starts at the most significant digit, and only
+groups of more than one go on to the next pass.
 
-1. Seed. Each window is represented by the least-hashed `seed` tokens in it. Equal windows choose the
-   same seed at the same place, and neighbouring windows mostly share theirs, so they travel as one
-   run. Runs whose seed occurs once hold no repeated window.
-2. Run. Runs with the same seed and the same tokens all around repeat in full.
-3. Window. Of the other runs, mostly those at the ends of shared passages, each window is compared
-   to its full depth.
+A pass represents each window by the least-hashed stretch of some tokens in it, its seed. Equal
+windows choose the same seed at the same place, and neighbouring windows mostly share theirs, so they
+travel as one run. Runs whose seed occurs once hold no repeated window. Runs with the same seed that
+are equal all around repeat in full. What is left, mostly the ends of shared passages, gets longer
+seeds, until a seed is a whole window.
 
 Seeds only group what may be equal: no window is left out, and equality is that of 128 hashed bits.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,9 @@ BLOCK = 1 << BLOCK_BITS
 #: Odd multipliers of the two polynomial hashes.
 FIRST, SECOND = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
+#: Each pass looks at this fraction of the windows that the one before took together.
+FINER = 5
+
 RUN_SCHEMA = "doc_id long, version int, start long, windows int, seed long, run long"
 
 
@@ -86,122 +90,106 @@ class RepeatFinder:
 
     tokens: Callable[[bytes], np.ndarray]
     length: int
-    seed: int
 
-    def blocks(self, batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int, int]]]]:
-        """Token arrays of at most BLOCK tokens, with (row, start in the document, from, to) of each part."""
+    def blocks(self, batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Token arrays of at most BLOCK tokens, with (row, start in the document, from, to) of each part.
+
+        Every open window of the batch lies in one part; without a column `open`, all windows are open.
+        """
         arrays, parts, used = [], [], 0
+        step = BLOCK - self.length + 1
         for row, text in enumerate(batch["text"]):
             tokens = self.tokens(text)
-            if len(tokens) < self.length:
-                continue
-            step = BLOCK - self.length + 1
-            for at in range(0, len(tokens) - self.length + 1, step):
-                part = tokens[at : at + BLOCK]
-                if used + len(part) > BLOCK:
-                    yield np.concatenate(arrays), parts
-                    arrays, parts, used = [], [], 0
-                parts.append((row, at, used, used + len(part)))
-                arrays.append(part)
-                used += len(part)
+            count = len(tokens) - self.length + 1
+            stretches = [(0, count)] if "open" not in batch else [(x["start"], x["windows"]) for x in batch["open"][row]]
+            for begin, windows in stretches:
+                for at in range(begin, begin + windows, step):
+                    part = tokens[at : min(at + step, begin + windows) + self.length - 1]
+                    if used + len(part) > BLOCK:
+                        yield np.concatenate(arrays), np.array(parts, np.int64)
+                        arrays, parts, used = [], [], 0
+                    parts.append((row, at, used, used + len(part)))
+                    arrays.append(part)
+                    used += len(part)
         if arrays:
-            yield np.concatenate(arrays), parts
+            yield np.concatenate(arrays), np.array(parts, np.int64)
 
-    def runs(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs of windows that share a seed, with the hashes of the seed and of the whole run."""
+    def runs(self, width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        """Finds runs of windows that share a seed, with the hashes of the seed and of the whole run.
+
+        width: the number of places that a seed can take in a window.
+        """
         place = np.uint64(BLOCK - 1)
-        for batch in batches:
-            ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
-            for tokens, parts in self.blocks(batch):
-                first, second = Hashes(tokens, FIRST), Hashes(tokens, SECOND)
-                seeds = mixed(first.every(self.seed))
-                # The place in the low bits finds the seed again and settles ties for the leftmost.
-                ranked = (seeds & ~place) | np.arange(len(seeds), dtype=np.uint64)
-                chosen = (sliding_least(ranked, self.length - self.seed + 1) & place).astype(np.int64)
-                is_head = np.concatenate(([True], chosen[1:] != chosen[:-1]))
-                row, begin, left, right = np.array(parts, np.int64).T
-                is_head[left] = True
-                last = right - self.length  # last window of each part
-                ends = last[:-1] + 1
-                is_head[ends[ends < len(is_head)]] = True
-                heads = np.flatnonzero(is_head)
-                part = np.searchsorted(left, heads, "right") - 1
-                inside = heads <= last[part]
-                until = np.append(heads[1:], len(is_head))[inside]
-                heads, part = heads[inside], part[inside]
-                seed_at = chosen[heads]
-                shape = ((seed_at - heads) * BLOCK + (until - heads)).astype(np.uint64)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": ids[row[part]],
-                        "version": versions[row[part]],
-                        "start": heads - left[part] + begin[part],
-                        "windows": until - heads,
-                        "seed": seeds[seed_at].view(np.int64),
-                        "run": mixed(second.of(heads, until + self.length - 1) + mixed(shape)).view(np.int64),
-                    }
-                )
-
-    def windows(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Both hashes of every window in the undecided runs of each document."""
-        for batch in batches:
-            for doc_id, version, text, runs in zip(batch["doc_id"], batch["version"], batch["text"], batch["runs"]):
-                tokens = self.tokens(text)
-                runs = sorted((r["start"], r["windows"]) for r in runs)
-                while runs:
-                    base = runs[0][0]
-                    now = [r for r in runs if r[0] + r[1] + self.length - 1 <= base + BLOCK]
-                    runs = [r for r in runs if r[0] + r[1] + self.length - 1 > base + BLOCK]
-                    part = tokens[base : base + BLOCK]
-                    starts = np.concatenate([np.arange(a, a + n) for a, n in now])
-                    at = starts - base
+
+        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+                for tokens, parts in self.blocks(batch):
+                    row, begin, left, right = parts.T
+                    first, second = Hashes(tokens, FIRST), Hashes(tokens, SECOND)
+                    seeds = mixed(first.every(self.length - width + 1))
+                    # The place in the low bits finds the seed again and settles ties for the leftmost.
+                    ranked = (seeds & ~place) | np.arange(len(seeds), dtype=np.uint64)
+                    chosen = (sliding_least(ranked, width) & place).astype(np.int64)
+                    stop = right - self.length + 1
+                    is_head = np.ones(len(chosen) + 1, bool)
+                    is_head[1:-1] = chosen[1:] != chosen[:-1]
+                    is_head[left] = is_head[stop] = True
+                    heads = np.flatnonzero(is_head)
+                    heads, until = heads[:-1], heads[1:]
+                    part = np.searchsorted(left, heads, "right") - 1
+                    inside = heads < stop[part]
+                    heads, until, part = heads[inside], until[inside], part[inside]
+                    seed_at = chosen[heads]
+                    shape = ((seed_at - heads) * BLOCK + (until - heads)).astype(np.uint64)
                     yield pd.DataFrame(
                         {
-                            "doc_id": doc_id,
-                            "version": version,
-                            "start": starts,
-                            "first": mixed(Hashes(part, FIRST).of(at, at + self.length)).view(np.int64),
-                            "second": mixed(Hashes(part, SECOND).of(at, at + self.length)).view(np.int64),
+                            "doc_id": ids[row[part]],
+                            "version": versions[row[part]],
+                            "start": heads - left[part] + begin[part],
+                            "windows": until - heads,
+                            "seed": seeds[seed_at].view(np.int64),
+                            "run": mixed(second.of(heads, until + self.length - 1) + mixed(shape)).view(np.int64),
                         }
                     )
 
+        return find
+
     def spans(self, docs: DataFrame) -> DataFrame:
         """doc_id, version and spans (start, end in tokens; `joined` unites them) of documents with repeats.
 
         docs: doc_id, version (of the text, for rows that share a doc_id) and text as bytes.
         """
-        runs = stored(docs.mapInPandas(self.runs, RUN_SCHEMA))
-        seeds = (
-            runs.groupBy("seed")
-            .agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
-            .where("n > 1")
-            .select("seed", (F.col("low") == F.col("high")).alias("alike"))
-        )
-        shared = stored(runs.join(seeds, "seed"))
-        mixed_runs = shared.where("not alike")
-        groups = mixed_runs.groupBy("seed", "run").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "windows")).alias("one")
-        )
-        repeated = mixed_runs.join(groups.where("n > 1").select("seed", "run"), ["seed", "run"], "left_semi")
-        whole = shared.where("alike").unionByName(repeated).select(
-            "doc_id", "version", "start", (F.col("start") + F.col("windows") - 1 + self.length).alias("end")
-        )
-        # One run stands for all that are equal to it.
-        undecided = groups.groupBy("one.doc_id", "one.version").agg(
-            F.collect_list(F.struct("one.start", "one.windows")).alias("runs")
-        )
-        windows = stored(
-            docs.join(undecided, same(docs, undecided, "doc_id", "version"))
-            .select(docs["doc_id"], docs["version"], "text", "runs")
-            .dropDuplicates(["doc_id", "version"])
-            .mapInPandas(self.windows, "doc_id long, version int, start long, first long, second long")
-        )
-        twice = windows.groupBy("first", "second").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-        single = windows.join(twice, ["first", "second"], "left_semi").select(
-            "doc_id", "version", "start", (F.col("start") + self.length).alias("end")
-        )
-        return whole.unionByName(single).groupBy("doc_id", "version").agg(
-            F.collect_list(F.struct("start", "end")).alias("spans")
+        width, texts, found = self.length // 2 + 1, docs, []
+        while True:
+            runs = stored(texts.mapInPandas(self.runs(width), RUN_SCHEMA))
+            seeds = runs.groupBy("seed").count().where("count > 1").select("seed")
+            shared = stored(runs.join(seeds, "seed", "left_semi"))
+            groups = shared.groupBy("seed", "run").agg(
+                F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "windows")).alias("one")
+            )
+            repeated = shared.join(groups.where("n > 1").select("seed", "run"), ["seed", "run"], "left_semi")
+            end = F.col("start") + F.col("windows") - 1 + self.length
+            found.append(repeated.select("doc_id", "version", "start", end.alias("end")))
+            if width == 1:
+                break
+            # One run stands for all that are equal to it; seeds with a single kind of run are decided.
+            various = groups.groupBy("seed").count().where("count > 1").select("seed")
+            undecided = (
+                groups.join(various, "seed", "left_semi")
+                .groupBy("one.doc_id", "one.version")
+                .agg(F.collect_list(F.struct("one.start", "one.windows")).alias("open"))
+            )
+            texts = stored(
+                texts.join(undecided, same(texts, undecided, "doc_id", "version"))
+                .select(texts["doc_id"], texts["version"], "text", undecided["open"])
+                .dropDuplicates(["doc_id", "version"])
+            )
+            width = max(1, width // FINER)
+        return (
+            reduce(DataFrame.unionByName, found)
+            .groupBy("doc_id", "version")
+            .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         )
 
 
@@ -219,3 +207,13 @@ def versioned(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), text_bytes().alias("text")
     )
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """doc (the row), text as bytes and spans, null where nothing repeats."""
+    rows = docs.select(
+        F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version")
+    )
+    return rows.join(spans, same(rows, spans, "doc_id", "version"), "left").select(
+        "doc", text_bytes("doc.text").alias("text"), "spans"
+    )

@@ -10,62 +10,53 @@ the other. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from geomart.llm.common import same
-from geomart.llm.repeats import RepeatFinder, joined, versioned
+from geomart.llm.repeats import RepeatFinder, joined, versioned, with_spans
 
 #: A random 64-bit value for each byte value.
 BYTE_HASHES = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: Of 400 bytes, the share that a seed takes: longer ones are rarer by chance but stand closer.
-SEED_SHARE = 0.7
-
 
 def byte_tokens(text: bytes) -> np.ndarray:
     return BYTE_HASHES[np.frombuffer(text, np.uint8)]
 
 
-def without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        kept, removed, counts = [], [], []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            if spans is None or not len(spans):
-                kept.append(text)
-                removed.append(0)
-                counts.append(0)
-                continue
-            united = joined(np.array([(s["start"], s["end"]) for s in spans], np.int64))
-            edges = [0, *united.ravel().tolist(), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append(int((united[:, 1] - united[:, 0]).sum()))
-            counts.append(len(united))
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "version": batch["version"],
-                "kept": kept,
-                "n_removed": removed,
-                "n_spans": counts,
-            }
-        )
-
-
-def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
-    """doc_id, version, kept (bytes), n_removed and n_spans of every document.
-
-    Removes each byte that a string of `length` bytes covers which also starts anywhere else.
+@F.pandas_udf(T.StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long"))
+def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, found in zip(texts, spans):
+        if found is None:
+            rows.append((text, 0, 0))
+            continue
+        united = joined(np.array([(s["start"], s["end"]) for s in found], np.int64))
+        edges = [0, *united.ravel().tolist(), len(text)]
+        kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+        rows.append((kept, len(text) - len(kept), len(united)))
+    return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+
+
+@F.pandas_udf(T.StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    return kept.map(lambda text: text.decode("utf-8", "ignore"))
+
+
+def cut_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+    """doc (the row as it came), kept (bytes), n_removed and n_spans of every document.
+
+    Cuts each byte that a string of `length` bytes covers which also starts anywhere else.
     """
-    texts = versioned(docs)
-    finder = RepeatFinder(byte_tokens, length, max(1, int(length * SEED_SHARE)))
-    spans = finder.spans(texts)
-    return (
-        texts.join(spans, same(texts, spans, "doc_id", "version"), "left")
-        .select(texts["doc_id"], texts["version"], "text", "spans")
-        .mapInPandas(without_spans, "doc_id long, version int, kept binary, n_removed long, n_spans long")
+    spans = RepeatFinder(byte_tokens, length).spans(versioned(docs))
+    return with_spans(docs, spans).select("doc", cut("text", "spans").alias("cut")).select("doc", "cut.*")
+
+
+def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
+    """The documents with their repeated strings cut out of the text; a character cut in half goes too."""
+    text = F.when(F.col("doc.text").isNotNull(), whole_characters("kept"))
+    return cut_repeated_bytes(docs, length).select(
+        *(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns)
     )

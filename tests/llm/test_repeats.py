@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 
 from geomart.llm import repeats
-from geomart.llm.blocks import remove_repeated_passages
-from geomart.llm.suffixes import remove_repeated_bytes
+from geomart.llm.blocks import cut_repeated_passages
+from geomart.llm.suffixes import cut_repeated_bytes, without_repeated_text
 from llm.documents import COLUMNS, odd_documents
 
 
@@ -36,8 +36,8 @@ def expected_bytes(rows, length):
 @pytest.mark.parametrize("length", [40, 100])
 def test_repeated_bytes_match_brute_force(spark, length):
     rows = odd_documents()
-    found = remove_repeated_bytes(spark.createDataFrame(rows, COLUMNS).repartition(5), length).collect()
-    got = sorted((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found)
+    found = cut_repeated_bytes(spark.createDataFrame(rows, COLUMNS).repartition(5), length).collect()
+    got = sorted((r.doc.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found)
     assert got == expected_bytes(rows, length)
     assert any(r[2] for r in got) and any(not r[2] for r in got)
 
@@ -51,7 +51,7 @@ def test_documents_longer_than_a_block_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeats.Hashes, "down", {})
     from geomart.llm.suffixes import byte_tokens
 
-    runs = pd.concat(repeats.RepeatFinder(byte_tokens, 40, 20).runs(iter([texts])))
+    runs = pd.concat(repeats.RepeatFinder(byte_tokens, 40).runs(21)(iter([texts])))
     # Every window of every document belongs to exactly one run.
     for text, (doc_id, own) in zip(texts["text"], ((i, runs[runs["doc_id"] == i]) for i in texts["doc_id"])):
         copies = sum(texts["doc_id"] == doc_id)
@@ -62,19 +62,28 @@ def test_documents_longer_than_a_block_match_brute_force(spark, monkeypatch):
 
 def test_repeated_passages_match_brute_force(spark):
     rows = odd_documents(3)
-    found = remove_repeated_passages(spark.createDataFrame(rows, COLUMNS).repartition(3), 10).collect()
+    found = cut_repeated_passages(spark.createDataFrame(rows, COLUMNS).repartition(3), 10).collect()
     texts = [(r[1] or "").encode().split() for r in rows]
     expected = sorted(
         (r[0], b" ".join(w for w, g in zip(t, gone) if not g), len(t), sum(gone))
         for r, t, gone in zip(rows, texts, brute_force(texts, 10))
     )
-    assert sorted((r.doc_id, bytes(r.kept), r.n_words, r.n_removed) for r in found) == expected
+    assert sorted((r.doc.doc_id, bytes(r.kept), r.n_words, r.n_removed) for r in found) == expected
+
+
+def test_documents_keep_their_columns_and_whole_characters(spark):
+    rows = odd_documents()
+    docs = spark.createDataFrame(rows, COLUMNS)
+    left = without_repeated_text(docs, 40)
+    assert left.schema == docs.schema
+    expected = sorted((r[0], b.decode("utf-8", "ignore")) for r, (_, b, *_) in zip(sorted(rows, key=lambda r: r[0]), expected_bytes(rows, 40)) if r[1] is not None)
+    assert sorted((r.doc_id, r.text) for r in left.where("text is not null").collect()) == expected
 
 
 def test_empty_table(spark):
     empty = spark.createDataFrame([], COLUMNS)
-    assert remove_repeated_bytes(empty).count() == 0
-    assert remove_repeated_passages(empty).count() == 0
+    assert cut_repeated_bytes(empty).count() == 0
+    assert cut_repeated_passages(empty).count() == 0
 
 
 def test_joined_unites_overlapping_and_touching_spans():
