@@ -163,7 +163,8 @@ class RepeatFinder:
         width, texts, found = self.length // 2 + 1, docs, []
         while True:
             runs = stored(texts.mapInPandas(self.runs(width), RUN_SCHEMA))
-            seeds = runs.groupBy("seed").count().where("count > 1").select("seed")
+            # Stored, so that the join below is one whose large partitions Spark can split.
+            seeds = stored(runs.groupBy("seed").count().where("count > 1").select("seed"))
             shared = stored(runs.join(seeds, "seed", "left_semi"))
             groups = shared.groupBy("seed", "run").agg(
                 F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "windows")).alias("one")
