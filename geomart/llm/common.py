@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Words whose hashes a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 #: ASCII capitals to small letters; every other byte stays.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -60,7 +60,8 @@ def numbered(df: DataFrame, *order: str) -> DataFrame:
     ties are broken by the later columns. Only one row count per partition is gathered.
     """
     ids = stored(
-        df.repartitionByRange(*order)
+        stored(df)  # dealing rows out by range reads them twice
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
     )
@@ -87,3 +88,13 @@ def same(left: DataFrame, right: DataFrame, *columns: str) -> Column:
     for name in columns:
         condition &= left[name].eqNullSafe(right[name])
     return condition
+
+
+def sample_of_each(df: DataFrame, by: str, key: str, about: int) -> DataFrame:
+    """About as many rows of each value of `by`, or all where it has fewer, chosen by a hash of the key."""
+    counts = {r[by]: r["count"] for r in df.groupBy(by).count().collect()}
+    place = F.pmod(F.xxhash64(key), F.lit(1_000_000))
+    chosen = F.lit(False)
+    for value, count in counts.items():
+        chosen |= F.col(by).eqNullSafe(F.lit(value)) & (place < 1_000_000 * about / count)
+    return df.where(chosen)

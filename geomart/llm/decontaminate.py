@@ -52,14 +52,11 @@ def code(word: bytes) -> int:
     return xxhash.xxh64_intdigest(small) & ~FLAGS | flags | UNIT * (small in UNITS)
 
 
-CODES = WordTable(code)
-
-
-def template_windows(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template_windows(text: bytes, size: int, codes_of: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every window of template words, each word's value where it fills a slot, and whether a
     window has enough words of its own."""
     words = text.split()
-    codes = np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(codes_of.__getitem__, words), np.uint64, len(words))
     codes = codes[codes != 0]
     if len(codes) < size:
         return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool)
@@ -80,6 +77,7 @@ def windows_of(table: DataFrame, key: str, size: int, wanted: np.ndarray | None
     sent = None if wanted is None else table.sparkSession.sparkContext.broadcast(wanted)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes_of = WordTable(code)
         if sent is not None:
             # A table by the highest bits rules out nearly all windows before the exact search.
             maybe = np.zeros(1 << 22, bool)
@@ -87,7 +85,7 @@ def windows_of(table: DataFrame, key: str, size: int, wanted: np.ndarray | None
         for batch in batches:
             rows = []
             for name, text in zip(batch["key"], batch["text"]):
-                hashes, values, good = template_windows(text, size)
+                hashes, values, good = template_windows(text, size, codes_of)
                 if sent is not None and len(hashes):
                     good = good & maybe[hashes >> np.uint64(42)]
                 at = np.flatnonzero(good)

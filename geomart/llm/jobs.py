@@ -70,7 +70,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Network | None:
     """Trains on the labelled documents outside the held-out fold."""
-    return toxicity.learn(docs.join(labels.where(fold(5) != 0).select("doc_id", "toxic"), "doc_id").select("text", "toxic"))
+    return toxicity.learn(docs, labels.where(fold(5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomart.llm.common import sample_of_each
+
 SIZE = 1 << 12
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 FACTORS = np.array([2654435761, 40503, 2246822519], np.uint32)
@@ -80,19 +82,16 @@ def clusters(vectors: np.ndarray, count: int, steps: int = 10) -> np.ndarray:
 
 
 def learn(labelled: DataFrame, per_language: int = 400, centroids: int = 4, most_chars: int = 20_000) -> Centroids | None:
-    """Fits centroids on at most `per_language` texts of each language, none above `most_chars`.
+    """Fits centroids on about `per_language` texts of each language, none above `most_chars`.
 
-    labelled: text and lang. Texts are chosen by hash, so the choice doesn't depend on their order.
+    labelled: text and lang.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, most_chars))
-    names = [r["lang"] for r in usable.select("lang").distinct().collect()]
     texts, languages = [], []
-    for name in sorted(names):
-        rows = usable.where(F.col("lang") == name).select("text").orderBy(F.xxhash64("text"), "text").limit(per_language)
-        for row in rows.collect():
-            if (found := counts(row["text"])) is not None:
-                texts.append(found)
-                languages.append(name)
+    for name, text in sorted(sample_of_each(usable, "lang", "text", per_language).select("lang", "text").collect()):
+        if (found := counts(text)) is not None:
+            texts.append(found)
+            languages.append(name)
     if not texts:
         return None
     found, languages = np.array(texts), np.array(languages)

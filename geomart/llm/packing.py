@@ -13,58 +13,58 @@ Null or empty text is a document of the end token alone. Repeated rows are packe
 
 from __future__ import annotations
 
+import base64
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from geomart.llm.common import numbered
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Ranks of the byte-level vocabulary; it gives the ids of the JSON file beside it several times faster.
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-#: Characters tokenized at a time.
-CHARS_AT_ONCE = 200_000
+#: How that vocabulary splits text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Pieces returned to Spark at a time.
+PIECES_AT_ONCE = 1_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def tokenized(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
+def encoding(ranks_file: str) -> tiktoken.Encoding:
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def tokenized(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = None, end_id: int = 0) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length and ids (little-endian, 4 bytes each).
 
-    All pieces but the first are full. tokenizer: path of the vocabulary file; by default the byte-level
-    one in the folder that the variable TOKENIZER_DIR names.
+    All pieces but the first are full. ranks_file: the vocabulary, by default the byte-level one in the
+    folder that the variable TOKENIZER_DIR names.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Tokenizer.from_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-        encoder.encode_special_tokens = True
-
-        def pieces(doc_ids: list, texts: list[str]) -> pd.DataFrame:
-            rows = []
-            for doc_id, encoded in zip(doc_ids, encoder.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = np.array([*encoded.ids, end_id], "<u4")
+        encode = encoding(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)).encode_ordinary
+        columns, rows = ["doc_id", "piece", "start", "length", "ids"], []
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = np.array([*encode(text), end_id], "<u4")
                 edges = [0, *range(len(ids) % capacity or min(len(ids), capacity), len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))
-            return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-
-        for batch in batches:
-            doc_ids, texts, chars = [], [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                doc_ids.append(doc_id)
-                texts.append(text)
-                chars += len(text)
-                if chars >= CHARS_AT_ONCE:
-                    yield pieces(doc_ids, texts)
-                    doc_ids, texts, chars = [], [], 0
-            if texts:
-                yield pieces(doc_ids, texts)
+                if len(rows) >= PIECES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(cut, PIECES)
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomart.llm.common import LOWER, WordTable, text_bytes
+from geomart.llm.common import LOWER, WordTable, sample_of_each, text_bytes
 
 BUCKETS = 1 << 18
 WIDTHS = (1, 2, 3)
@@ -148,17 +148,20 @@ def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
     return float(np.clip((scores[order[k]] + after) / 2, 0.01, 0.99))
 
 
-def learn(labelled: DataFrame, per_class: int = 4_000, most_chars: int = 10_000, epochs: int = 8) -> Network | None:
-    """Trains on at most `per_class` texts of each label, none above `most_chars`, chosen by hash.
+def learn(
+    docs: DataFrame, labels: DataFrame, per_class: int = 4_000, most_chars: int = 10_000, epochs: int = 8
+) -> Network | None:
+    """Trains on about `per_class` labelled texts of each kind, none above `most_chars`.
 
-    labelled: text and toxic (0 or 1).
+    docs: doc_id and text. labels: doc_id and toxic (0 or 1).
     """
+    # The sample is small whatever the labels' number, so the texts need no shuffle to find theirs.
+    sample = sample_of_each(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "toxic", "doc_id", per_class)
+    rows = docs.where(F.length("text").between(1, most_chars)).join(F.broadcast(sample), "doc_id")
     texts, truth = [], []
-    for label in (0, 1):
-        rows = labelled.where((F.col("toxic") == label) & F.length("text").between(1, most_chars))
-        for row in rows.select(text_bytes().alias("text")).orderBy(F.xxhash64("text"), "text").limit(per_class).collect():
-            texts.append(np.array([bucket(w) for w in bytes(row["text"]).translate(LOWER).split()], np.int64))
-            truth.append(label)
+    for label, text in sorted(rows.select("toxic", text_bytes().alias("text")).collect()):
+        texts.append(np.array([bucket(w) for w in bytes(text).translate(LOWER).split()], np.int64))
+        truth.append(label)
     truth = np.array(truth, float)
     if len(set(truth)) < 2:
         return None

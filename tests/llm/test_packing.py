@@ -1,7 +1,9 @@
+import os
 import random
 from collections import defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from geomart.llm import packing
 from llm.documents import COLUMNS, odd_documents
@@ -24,10 +26,13 @@ def check(rows, capacity):
 @pytest.mark.parametrize("capacity", [64, 2048])
 def test_round_trip(spark, capacity):
     rows = odd_documents()
+    odd = ["<|endoftext|> it's 12 o'clock\u00a0\u3000 x", " " * 100_000 + "a", "a" * 50_000, "-" * 50_000, "\r\n \n\t 😀é"]
+    rows += [(800 + i, text, *[None] * 4) for i, text in enumerate(odd)]
     pieces = packing.tokenized(spark.createDataFrame(rows, COLUMNS), capacity)
     packed = packing.pack(pieces, capacity).collect()
     check(packed, capacity)
-    encoder = packing.Tokenizer.from_file(f"{packing.os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}")
+    encoder = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    encoder.encode_special_tokens = True
     expected = sorted((r[0], [*encoder.encode(r[1] or "").ids, 0]) for r in rows)
     whole = defaultdict(list)
     for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):

@@ -18,7 +18,8 @@ def labelled(rng, count):
 
 def test_held_out_texts_are_told_apart(spark):
     rng = random.Random(3)
-    net = toxicity.learn(spark.createDataFrame(list(labelled(rng, 600)), "text string, toxic int"))
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled(rng, 600))], "doc_id long, text string, toxic int")
+    net = toxicity.learn(rows.drop("toxic"), rows.drop("text"))
     held = list(labelled(rng, 200))
     docs = [(i, text, None, None, None, None) for i, (text, _) in enumerate(held)]
     scores = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(docs, COLUMNS), net).collect()}
@@ -57,6 +58,6 @@ def test_gradients_match_differences():
 
 
 def test_without_labels_nothing_is_toxic(spark):
-    net = toxicity.learn(spark.createDataFrame([("a", 0)], "text string, toxic int"))
     docs = spark.createDataFrame([(1, "a", *[None] * 4)], COLUMNS)
+    net = toxicity.learn(docs, spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int"))
     assert net is None and toxicity.score(docs, net).first().score == 0
