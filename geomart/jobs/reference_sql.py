@@ -116,7 +116,7 @@ ev_daily AS (
   GROUP BY 1, 2),
 fire_daily AS (
   SELECT oblast_name, CAST(acq_datetime AS DATE) AS day, count(*) AS n_detections,
-         COALESCE(CAST(sum(CAST(frp AS DECIMAL(38, 6))) AS DOUBLE), 0.0) AS total_frp
+         COALESCE(round(sum(frp), 6), 0.0) AS total_frp
   FROM silver_fires WHERE oblast_name IS NOT NULL AND acq_datetime IS NOT NULL GROUP BY 1, 2),
 mart AS (
   SELECT COALESCE(e.oblast_name, f.oblast_name) AS oblast_name, COALESCE(e.day, f.day) AS day,

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from geomart.functions.calendar import iso_week, iso_week_start, iso_year
 
 
-# Radiative power is summed as a decimal, so a region-day's total is exact and
-# does not depend on the order rows reach the aggregate.
-FRP_SUM_TYPE = "decimal(38,6)"
+# Decimals of a region-day's total radiative power.  Rounding the finished sum
+# hides the order in which rows reached the aggregate.
+FRP_DECIMALS = 6
 
 
 def window_bounds(start: str | dt.date, days: int) -> tuple[dt.date, dt.date]:
@@ -57,7 +57,7 @@ def daily_detections(silver_fires: DataFrame, region_col: str = "oblast_name",
     return (
         rows.groupBy(F.col(region_col).alias("oblast_name"), day.alias("day"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_detections"),
-             F.coalesce(F.sum(F.col("frp").try_cast(FRP_SUM_TYPE)).cast("double"), F.lit(0.0)).alias("total_frp"))
+             F.coalesce(F.round(F.sum("frp"), FRP_DECIMALS), F.lit(0.0)).alias("total_frp"))
     )
 
 

@@ -108,7 +108,7 @@ def label_mismatch(silver_events: DataFrame, label_col: str = "admin1") -> DataF
 
     The label is trimmed and case-folded; a NULL or empty label is a mismatch.
     """
-    label = F.lower(F.trim(F.col(label_col)))
+    label = F.lower(F.regexp_replace(label_col, r"(?U)^\s+|\s+$", ""))
     mismatch = label.isNull() | (label == "") | (label != F.lower(F.col("oblast_name")))
     return (silver_events.where(F.col("oblast_name").isNotNull())
             .groupBy("oblast_name")
@@ -117,26 +117,12 @@ def label_mismatch(silver_events: DataFrame, label_col: str = "admin1") -> DataF
             .withColumn("share_mismatch", F.col("n_mismatch") / F.col("n_events")))
 
 
-# Beyond this many aliases the map is joined as a table instead of inlined.
-INLINE_ALIASES = 64
-
-
 def remap_names(df: DataFrame, aliases: Mapping[str, str], col: str = "oblast_name") -> DataFrame:
-    """Replace whole values from a map; other values pass through.
-
-    A short map becomes one CASE expression; a long one a broadcast left
-    join with the map itself, whose size is the map's and never the data's.
-    """
+    """Replace whole values from a map; other values pass through."""
     if not aliases:
         return df
-    if len(aliases) <= INLINE_ALIASES:
-        expr = F.col(col)
-        for src, dst in aliases.items():
-            expr = F.when(F.col(col) == F.lit(src), F.lit(dst)).otherwise(expr)
-        return df.withColumn(col, expr)
-    table = df.sparkSession.createDataFrame(list(aliases.items()), f"`{col}` string, __gm_to string")
-    return (df.join(F.broadcast(table), col, "left")
-            .withColumn(col, F.coalesce("__gm_to", col)).drop("__gm_to").select(*df.columns))
+    names = F.create_map(*[F.lit(x) for pair in aliases.items() for x in pair])
+    return df.withColumn(col, F.coalesce(names[F.col(col)], F.col(col)))
 
 
 def fold_weekly(weekly: DataFrame, aliases: Mapping[str, str]) -> DataFrame:

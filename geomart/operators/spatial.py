@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from geomart.sources.boundaries import region_edges
 
-# Beyond this many degrees from the origin a coordinate is treated as junk.
+# Beyond this many degrees from the origin a point is treated as junk; a region
+# with such a corner cannot be gridded and is refused.
 COORD_LIMIT = 1.0e7
 DEFAULT_CELL_SIZE = 0.1
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -83,10 +84,12 @@ def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
     computed once and its size can be measured before deciding to broadcast.
     """
     s = float(cell_size)
-    edges = region_edges(regions).where(
-        F.col("x1").between(-COORD_LIMIT, COORD_LIMIT) & F.col("x2").between(-COORD_LIMIT, COORD_LIMIT)
-        & F.col("y1").between(-COORD_LIMIT, COORD_LIMIT) & F.col("y2").between(-COORD_LIMIT, COORD_LIMIT)
-    )
+    edges = region_edges(regions)
+    for end in ("x1", "y1", "x2", "y2"):
+        # Without one of its edges a polygon would be open and contain nothing.
+        refuse = F.raise_error(F.concat(F.lit("region with unusable coordinates: feature "), F.col("feature_index")))
+        edges = edges.withColumn(
+            end, F.when(F.col(end).between(-COORD_LIMIT, COORD_LIMIT), F.col(end)).otherwise(refuse.cast("double")))
     e = edges.select(
         F.col("feature_index").alias("f"),
         F.struct("x1", "y1", "x2", "y2").alias("edge"),

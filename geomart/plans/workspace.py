@@ -25,6 +25,26 @@ SILVER_DETECTIONS = ("silver", "detections")
 GOLD_WEEKLY = ("gold", "events_by_oblast_week")
 GOLD_CORROBORATION = ("gold", "thermal_event_corroboration")
 
+# The input tables that each built table rests on.
+SOURCES = {
+    SILVER_EVENTS: (INCIDENT_LANDED, BOUNDARY_FEATURES),
+    SILVER_DETECTIONS: (FIRE_LANDED, BOUNDARY_FEATURES),
+    GOLD_WEEKLY: (INCIDENT_LANDED, BOUNDARY_FEATURES),
+    GOLD_CORROBORATION: (INCIDENT_LANDED, FIRE_LANDED, BOUNDARY_FEATURES),
+}
+
+
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number of files, bytes and newest change time under a path, from the file system's listing."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(at, True)
+    count = size = newest = 0
+    while files.hasNext():
+        status = files.next()
+        count, size = count + 1, size + status.getLen()
+        newest = max(newest, status.getModificationTime())
+    return count, size, newest
+
 
 class Workspace:
     def __init__(self, spark: SparkSession, inputs: str, lake_root: str | None = None,
@@ -35,7 +55,8 @@ class Workspace:
         self.lake = Lake(spark, lake_root or scratch_path(spark, "lake"))
         self.cell_size = cell_size
         self._index: RegionIndex | None = None
-        self._built: set[tuple[str, str]] = set()
+        self._index_of: tuple = ()
+        self._built: dict[tuple[str, str], tuple] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.inputs, name)
@@ -47,15 +68,29 @@ class Workspace:
             return base.unionByName(self.lake.read("bronze", name).select(*base.columns))
         return base
 
+    def state(self, *names: str) -> tuple:
+        """Files, bytes and newest change of the input tables and of what this lake landed in them."""
+        out = []
+        for name in names:
+            paths = [f"{self.inputs.rstrip('/')}/{name}.parquet"]
+            if self.lake.exists("bronze", name):
+                paths.append(self.lake.path("bronze", name))
+            out.extend(folder_state(self.spark, path) for path in paths)
+        return tuple(out)
+
     def region_index(self) -> RegionIndex:
-        if self._index is None:
+        state = self.state(BOUNDARY_FEATURES)
+        if self._index is None or self._index_of != state:
+            self._index_of = state
             self._index = build_region_index(read_regions(self.table(BOUNDARY_FEATURES)), self.cell_size)
         return self._index
 
     def _stored(self, key: tuple[str, str], build, rebuild: bool, built_at: dt.datetime | None) -> DataFrame:
-        if rebuild or key not in self._built:
+        """The stored table, built anew when asked for or when an input has changed since."""
+        state = self.state(*SOURCES[key])
+        if rebuild or self._built.get(key) != state:
             out = self.lake.overwrite(build(), key[0], key[1], built_at=built_at or utc_now())
-            self._built.add(key)
+            self._built[key] = state
             return out
         return self.lake.read(*key)
 

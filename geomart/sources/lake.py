@@ -188,8 +188,9 @@ def export_csv(df: DataFrame, folder: str, order_by: Sequence[str]) -> str:
     period), so the final sort runs in one task to give one file.
     """
     path = f"{folder.rstrip('/')}/{new_run_id()}"
-    text = df.orderBy(*order_by).select(*[_csv_text(f.name, f.dataType) for f in df.schema.fields])
-    (text.coalesce(1).write.mode("errorifexists")
+    one = df.repartition(1).sortWithinPartitions(*order_by)
+    text = one.select(*[_csv_text(f.name, f.dataType) for f in df.schema.fields])
+    (text.write.mode("errorifexists")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("escapeQuotes", "true").option("emptyValue", "").option("nullValue", "")
      .csv(path))
