@@ -34,6 +34,8 @@ FLAGS = 15
 #: The hashes that stand for placeholders.
 NUMBER_HASH, UNIT_HASH, NAME_HASH = (xxhash.xxh64_intdigest(x) for x in ("<number>", "<unit>", "<name>"))
 
+SENTENCE_ENDS = frozenset(b".!?:")
+
 NOT_WORD = bytes(b for b in range(128) if not chr(b).isalnum())
 
 #: Benchmark windows that are searched at a time; more take further passes.
@@ -48,7 +50,8 @@ def code(word: bytes) -> int:
     if not core:
         return 0
     small = core.translate(LOWER)
-    flags = CAPITAL * (65 <= core[0] <= 90) + ENDS * any(x in word for x in b".!?:") + NUMBER * small.isdigit()
+    ends = len(core) < len(word) and not SENTENCE_ENDS.isdisjoint(word)
+    flags = CAPITAL * (65 <= core[0] <= 90) + ENDS * ends + NUMBER * small.isdigit()
     return xxhash.xxh64_intdigest(small) & ~FLAGS | flags | UNIT * (small in UNITS)
 
 
