@@ -7,25 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from geomart.functions.parsing import strict_date
+from geomart.plans.landing import AREA, COUNTRIES, FEED_START, land_detections, land_incidents, landed_rows
 from geomart.plans.workspace import workspace
 from geomart.session import scratch_path
 from geomart.sources import pages as pg
 from geomart.sources import payloads as pl
-from geomart.sources.lake import Lake, new_run_id
+from geomart.sources.lake import Lake
 from geomart.tables import (
     BACKFILL_REQUESTS, FIRE_LANDED, FIRE_PAYLOADS, INCIDENT_FIELDS, INCIDENT_LANDED, INCIDENT_PAGES,
 )
 
 log = logging.getLogger(__name__)
 
-# Feed configuration: countries kept, first event date kept, landing tags.
-COUNTRIES = ["Valdoria"]
-FEED_START = "2022-02-24"
-INCIDENT_TAG = "incidents"
-FIRE_TAG = "thermal"
-# Area of interest: west, south, east, north (degrees, bounds included).
-AREA = (14.0, 41.0, 32.5, 49.5)
-
 
 def flatten_incident_pages(spark: SparkSession, inputs: str) -> DataFrame:
     """Every record of every page's data array as one row of text fields, repeats kept."""
@@ -47,26 +40,12 @@ def check_page_schema(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = None) -> DataFrame:
-    """Land every accepted pull into a bronze incident table; return the landed rows.
-
-    Rejected pulls land nothing and are written to the lake's audit folder.
-    """
+    """Land every accepted pull that the lake lacks in its bronze incident table; return the landed rows."""
     ws = workspace(spark, inputs)
     lake = lake or Lake(spark, scratch_path(spark, "landing"))
     existing = ws.table(INCIDENT_LANDED)
-    pages = ws.table(INCIDENT_PAGES)
-    known = [*INCIDENT_FIELDS, *[c for c in existing.columns if c not in INCIDENT_FIELDS]]
-    audit = f"{lake.root}/audit/incident_pull_check/{new_run_id()}"
-    pg.pull_schema_check(pages, known=known).write.mode("errorifexists").parquet(audit)
-    check = lake.spark.read.parquet(audit)
-    landed, _ = pg.land_pages(pages, existing, COUNTRIES, FEED_START, INCIDENT_TAG, check=check)
-    rejected = [r["pull_id"] for r in check.where("NOT accepted").select("pull_id").collect()]
-    if rejected:
-        log.warning("rejected incident pulls with a mismatched schema: %s", rejected)
-    lake.append_bronze(landed, INCIDENT_LANDED, stored_schema=existing.schema)
-    if lake.exists("bronze", INCIDENT_LANDED):
-        return lake.read("bronze", INCIDENT_LANDED).select(*existing.columns)
-    return spark.createDataFrame([], existing.schema)
+    land_incidents(lake, ws.table(INCIDENT_PAGES), existing)
+    return landed_rows(lake, INCIDENT_LANDED, existing)
 
 
 def tile_backfill_requests(spark: SparkSession, inputs: str) -> DataFrame:
@@ -74,9 +53,9 @@ def tile_backfill_requests(spark: SparkSession, inputs: str) -> DataFrame:
     are logged as rejected.
     """
     tiles, rejected = pl.tile_requests(workspace(spark, inputs).table(BACKFILL_REQUESTS))
-    bad = [r["request_id"] for r in rejected.select("request_id").collect()]
+    bad = rejected.count()
     if bad:
-        log.warning("rejected backfill requests with a non-positive chunk size: %s", bad)
+        log.warning("rejected %d backfill requests with a non-positive chunk size", bad)
     return tiles
 
 
@@ -93,16 +72,9 @@ def fires_in_bbox(spark: SparkSession, inputs: str) -> DataFrame:
 
 
 def land_fire_payloads(spark: SparkSession, inputs: str, lake: Lake | None = None) -> DataFrame:
-    """Land one run of detection payloads into a bronze detection table; return the landed rows."""
+    """Land the payloads that the lake lacks in its bronze detection table as one load; return the landed rows."""
     ws = workspace(spark, inputs)
     lake = lake or Lake(spark, scratch_path(spark, "landing"))
     existing = ws.table(FIRE_LANDED)
-    payloads = ws.table(FIRE_PAYLOADS)
-    notices = payloads.where(pl.is_notice()).count()
-    if notices:
-        log.info("skipped %d no-data notices", notices)
-    landed = pl.land_payloads(payloads, ws.table(BACKFILL_REQUESTS), existing, AREA, FIRE_TAG)
-    lake.append_bronze(landed, FIRE_LANDED, stored_schema=existing.schema)
-    if lake.exists("bronze", FIRE_LANDED):
-        return lake.read("bronze", FIRE_LANDED).select(*existing.columns)
-    return spark.createDataFrame([], existing.schema)
+    land_detections(lake, ws.table(FIRE_PAYLOADS), ws.table(BACKFILL_REQUESTS), existing)
+    return landed_rows(lake, FIRE_LANDED, existing)

@@ -12,10 +12,8 @@ from pyspark.sql import types as T
 
 from geomart.jobs import ingest
 from geomart.operators import dedup, reports
-from geomart.operators.conform import conform_fires, conform_incidents
-from geomart.operators.spatial import attach_regions
 from geomart.plans import silver
-from geomart.plans.upsert import BUCKET, merge_latest, read_bucketed, write_bucketed
+from geomart.plans.upsert import VERSION, current_versions, merge_versions
 from geomart.plans.workspace import GOLD_CORROBORATION, GOLD_WEEKLY, SILVER_DETECTIONS, SILVER_EVENTS, workspace
 from geomart.session import scratch_path
 from geomart.sources import lake as lk
@@ -145,14 +143,10 @@ def upsert_silver_incidents(spark: SparkSession, inputs: str) -> DataFrame:
     ws = workspace(spark, inputs)
     lake = lk.Lake(spark, scratch_path(spark, "upsert"))
     index = ws.region_index()
-    path = lake.path("silver", "events")
-    write_bucketed(silver.silver_events(ws.table(INCIDENT_LANDED), index), path, INCIDENT_KEY)
-    ingest.land_incident_pages(spark, inputs, lake=lake)
-    if lake.exists("bronze", INCIDENT_LANDED):
-        new_rows = lake.read("bronze", INCIDENT_LANDED)
-        merge_latest(path, new_rows, INCIDENT_KEY,
-                     lambda d: attach_regions(conform_incidents(d), index, "longitude", "latitude"))
-    return read_bucketed(spark, path).drop("_built_at", BUCKET)
+    path = lake.path("silver", "event_versions")
+    for rows in (ws.table(INCIDENT_LANDED), ingest.land_incident_pages(spark, inputs, lake=lake)):
+        merge_versions(path, rows, INCIDENT_KEY, lambda d: silver.located_events(d, index, VERSION))
+    return current_versions(spark, path, INCIDENT_KEY).drop(VERSION)
 
 
 def upsert_silver_fires(spark: SparkSession, inputs: str) -> DataFrame:
@@ -164,10 +158,7 @@ def upsert_silver_fires(spark: SparkSession, inputs: str) -> DataFrame:
     ws = workspace(spark, inputs)
     lake = lk.Lake(spark, scratch_path(spark, "upsert"))
     index = ws.region_index()
-    path = lake.path("silver", "detections")
-    write_bucketed(silver.silver_detections(ws.table(FIRE_LANDED), index, keep_key=True), path, FIRE_KEY)
-    ingest.land_fire_payloads(spark, inputs, lake=lake)
-    if lake.exists("bronze", FIRE_LANDED):
-        merge_latest(path, lake.read("bronze", FIRE_LANDED), FIRE_KEY,
-                     lambda d: attach_regions(conform_fires(d, keep_key=True), index, "longitude", "latitude"))
-    return read_bucketed(spark, path).drop("_built_at", BUCKET, "acq_time")
+    path = lake.path("silver", "detection_versions")
+    for rows in (ws.table(FIRE_LANDED), ingest.land_fire_payloads(spark, inputs, lake=lake)):
+        merge_versions(path, rows, FIRE_KEY, lambda d: silver.located_detections(d, index, "acq_time", VERSION))
+    return current_versions(spark, path, FIRE_KEY).drop(VERSION, "acq_time")

@@ -2,57 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomart.functions.parsing import count_or_zero, decimal_or_null, hhmm_timestamp, nan_to_null, strict_date
 
-# Incident columns kept in silver, in order, before the region columns.
-INCIDENT_SILVER = [
-    "event_id_cnty", "event_date", "event_type", "sub_event_type", "actor1", "actor2",
-    "admin1", "location", "latitude", "longitude", "fatalities", "notes",
-]
-
-# Detection columns kept in silver, in order, before the region columns.
-FIRE_SILVER = [
-    "latitude", "longitude", "acq_datetime", "acq_date", "bright_ti4", "frp",
-    "confidence", "daynight", "satellite", "sensor_source",
-]
-
-
-def select_present(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Project the listed columns that exist, in list order."""
-    have = set(df.columns)
-    return df.select(*[c for c in wanted if c in have])
-
 
-def conform_incidents(latest: DataFrame) -> DataFrame:
+def conform_incidents(latest: DataFrame, *carried: str) -> DataFrame:
     """Typed incident rows: strict dates, plain-decimal coordinates, integer counts.
 
-    ``fatalities`` is required: a feed without it is rejected rather than
-    silently filled.
+    ``carried`` names bronze columns to keep after the silver ones.
     """
-    if "fatalities" not in latest.columns:
-        raise ValueError("incident records need a fatalities column")
-    typed = latest.withColumns({
-        "event_date": strict_date("event_date"),
-        "latitude": decimal_or_null("latitude"),
-        "longitude": decimal_or_null("longitude"),
-        "fatalities": count_or_zero("fatalities"),
-    })
-    return select_present(typed, INCIDENT_SILVER)
-
-
-def conform_fires(latest: DataFrame, keep_key: bool = False) -> DataFrame:
+    return latest.select(
+        "event_id_cnty",
+        strict_date("event_date").alias("event_date"),
+        "event_type", "sub_event_type", "actor1", "actor2", "admin1", "location",
+        decimal_or_null("latitude").alias("latitude"),
+        decimal_or_null("longitude").alias("longitude"),
+        count_or_zero("fatalities").alias("fatalities"),
+        "notes",
+        *carried,
+    )
+
+
+def conform_fires(latest: DataFrame, *carried: str) -> DataFrame:
     """Typed detection rows: a UTC acquisition instant and NaN-free measures.
 
-    ``keep_key`` keeps ``acq_time`` after the silver columns.
+    ``carried`` names bronze columns to keep after the silver ones.
     """
-    typed = latest.withColumn("acq_datetime", hhmm_timestamp("acq_date", "acq_time"))
-    for c in ("bright_ti4", "frp", "latitude", "longitude"):
-        if c in typed.columns:
-            typed = typed.withColumn(c, nan_to_null(F.col(c).cast("double")) if c in ("bright_ti4", "frp")
-                                     else F.col(c).cast("double"))
-    return select_present(typed, FIRE_SILVER + (["acq_time"] if keep_key else []))
+    return latest.select(
+        "latitude", "longitude",
+        hhmm_timestamp("acq_date", "acq_time").alias("acq_datetime"),
+        "acq_date",
+        nan_to_null(F.col("bright_ti4")).alias("bright_ti4"),
+        nan_to_null(F.col("frp")).alias("frp"),
+        "confidence", "daynight", "satellite", "sensor_source",
+        *carried,
+    )

@@ -4,29 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geomart.operators.conform import INCIDENT_SILVER, conform_fires, conform_incidents
+from geomart.operators.conform import conform_fires, conform_incidents
 from geomart.operators.dedup import dedup_latest
 from geomart.operators.spatial import RegionIndex, attach_regions
 from geomart.tables import FIRE_KEY, INCIDENT_KEY
 
 
-def silver_events(bronze_incidents: DataFrame, index: RegionIndex) -> DataFrame:
-    """Latest version per incident, typed, with the region holding its point.
+def located_events(latest: DataFrame, index: RegionIndex, *carried: str) -> DataFrame:
+    """Typed incidents with the region holding their point, and any bronze columns to carry along.
 
-    The feed's own region label is kept as ``admin1`` but never decides the
-    region.  Only the columns silver keeps are read: rows of one record in one
-    load are copies, so the winner needs no other column to break ties.  Dedup
-    runs before the spatial join, so only surviving rows are located.
+    The feed's own region label is kept as ``admin1`` but never decides the region.
     """
-    wanted = [c for c in INCIDENT_SILVER + ["_ingested_at"] if c in bronze_incidents.columns]
-    latest = dedup_latest(bronze_incidents.select(*wanted), INCIDENT_KEY, tie_break=False)
-    return attach_regions(conform_incidents(latest), index, "longitude", "latitude")
+    return attach_regions(conform_incidents(latest, *carried), index, "longitude", "latitude")
+
+
+def located_detections(latest: DataFrame, index: RegionIndex, *carried: str) -> DataFrame:
+    """Detections with a UTC instant, clean measures and region, and any bronze columns to carry along."""
+    return attach_regions(conform_fires(latest, *carried), index, "longitude", "latitude")
 
 
-def silver_detections(bronze_fires: DataFrame, index: RegionIndex, keep_key: bool = False) -> DataFrame:
-    """Latest version per detection key, a UTC instant, clean measures, region.
+def silver_events(bronze_incidents: DataFrame, index: RegionIndex) -> DataFrame:
+    """The latest version of every incident, typed and located.
 
-    ``keep_key`` also keeps ``acq_time``, for tables merged by detection key.
+    Rows of one record in one load are copies, so the winner needs no other
+    column to break ties and only the columns that silver keeps are read.
+    Dedup runs before the spatial join, so only surviving rows are located.
     """
-    latest = dedup_latest(bronze_fires, FIRE_KEY)
-    return attach_regions(conform_fires(latest, keep_key=keep_key), index, "longitude", "latitude")
+    return located_events(dedup_latest(bronze_incidents, INCIDENT_KEY, tie_break=False), index)
+
+
+def silver_detections(bronze_fires: DataFrame, index: RegionIndex) -> DataFrame:
+    """The latest version of every detection, typed and located."""
+    return located_detections(dedup_latest(bronze_fires, FIRE_KEY), index)

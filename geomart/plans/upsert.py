@@ -1,13 +1,9 @@
-"""Incremental merge of newly landed rows into a stored silver table.
+"""Merging newly landed rows into a stored silver table by appending versions.
 
-Parquet has no MERGE, so a silver table kept for merging is partitioned by a
-hash bucket of its key, and each bucket by build:
-``<table>/key_bucket=<b>/build=<id>/``.  A bucket's current content is its
-latest build.  A merge conforms and locates only the newest version of each
-newly landed key and writes new builds of just the buckets those keys fall
-in; untouched buckets keep their files and nothing is deleted.  New rows
-always come from a later load than anything stored, so a new version of a
-key replaces the stored one.
+A table kept for merging holds every version of a key with the instant of the
+load that brought it; the newest one is the key's current row.  A merge writes
+only versions newer than what is stored, so running an earlier load again
+changes nothing.  A rebuild of the silver table is what compacts it.
 """
 
 from __future__ import annotations
@@ -15,70 +11,31 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geomart.operators.dedup import dedup_latest
-from geomart.session import checkpoint_dir
-from geomart.sources.lake import child_folders, new_run_id, utc_now
+from geomart.sources.lake import path_exists
 
-BUCKET = "key_bucket"
-BUILD = "build"
-DEFAULT_BUCKETS = 64
+VERSION = "_ingested_at"
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def merge_versions(path: str, new_rows: DataFrame, keys: Sequence[str],
+                   conform: Callable[[DataFrame], DataFrame]) -> None:
+    """Append the newest version of each key of ``new_rows`` where it is newer than the stored one.
 
-
-def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store a full table, partitioned by key bucket, stamped with one ``_built_at``.
-
-    Rows are shuffled by bucket first so each bucket is written by one task
-    as one file, not one small file per task and bucket.  A silver table has
-    one row per key, so no bucket is skewed by a hot key.
-    """
-    (df.withColumn("_built_at", F.lit(utc_now()).cast("timestamp"))
-     .withColumn(BUCKET, key_bucket(keys, buckets))
-     .withColumn(BUILD, F.lit(new_run_id()))
-     .repartition(buckets, BUCKET)
-     .write.mode("append").partitionBy(BUCKET, BUILD).parquet(path))
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """The current table: the latest build of every bucket.
-
-    Choosing builds lists one folder per bucket on the driver (metadata
-    only, bounded by the bucket count).
-    """
-    current = []
-    for b in child_folders(spark, path):
-        if not b.startswith(f"{BUCKET}="):
-            continue
-        builds = [x for x in child_folders(spark, f"{path}/{b}") if x.startswith(f"{BUILD}=")]
-        if builds:
-            current.append(f"{path}/{b}/{builds[-1]}")
-    return spark.read.option("basePath", path).parquet(*current).drop(BUILD)
-
-
-def merge_latest(path: str, new_rows: DataFrame, keys: Sequence[str],
-                 conform: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> int:
-    """Upsert the newest version of each key of ``new_rows`` into the stored table.
-
-    ``new_rows`` are bronze rows (with ``_ingested_at``); ``conform`` turns
-    the winners into stored rows that still carry the key columns.  Keys
-    compare with NULLs equal.  Returns the number of buckets rewritten.
+    ``new_rows`` are bronze rows; ``conform`` turns them into stored rows that
+    still carry the key columns and the load instant.  NULL keys compare equal.
     """
     spark = new_rows.sparkSession
-    checkpoint_dir(spark)
-    stored = read_bucketed(spark, path)
-    winners = conform(dedup_latest(new_rows, keys)).withColumn("_built_at", F.lit(utc_now()).cast("timestamp"))
-    winners = winners.withColumn(BUCKET, key_bucket(keys, buckets)).checkpoint()
-    touched = winners.select(BUCKET).distinct()
-    cond = [stored[k].eqNullSafe(winners[k]) for k in keys]
-    kept_old = (stored.join(touched, BUCKET, "left_semi")
-                .join(winners.select(*keys), cond, "left_anti"))
-    rewrite = kept_old.unionByName(winners.select(*stored.columns)).withColumn(BUILD, F.lit(new_run_id()))
-    n = touched.count()
-    if n:
-        rewrite.repartition(n, BUCKET).write.mode("append").partitionBy(BUCKET, BUILD).parquet(path)
-    return n
+    newest = dedup_latest(new_rows, keys)
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*keys, VERSION)
+        covered = stored[VERSION] >= newest[VERSION]
+        for k in keys:
+            covered &= stored[k].eqNullSafe(newest[k])
+        newest = newest.join(stored, covered, "left_anti")
+    conform(newest).write.mode("append").parquet(path)
+
+
+def current_versions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The table as it stands: the newest version of every key."""
+    return dedup_latest(spark.read.parquet(path), keys, VERSION, tie_break=False)

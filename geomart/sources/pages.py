@@ -86,13 +86,11 @@ def pull_schema_check(pages: DataFrame, expected: Sequence[str] = INCIDENT_FIELD
 
 
 def pull_instants(pages: DataFrame, latest_existing: DataFrame, pull_col: str = "pull_id") -> DataFrame:
-    """One landing instant per pull, later than every existing load.
+    """One landing instant per pull, later than every existing load and different for every pull.
 
-    A pull lands at its fetch completion (its latest page's ``fetched_at``).
-    When that is not after the latest existing load, it is raised to just
-    after it, keeping pulls in fetch order.  The instant depends only on the
-    pages and the table as it stood, so landing the same pull again gives
-    the same instant.  ``latest_existing`` is a one-row frame with column
+    A pull lands at its fetch completion (its latest page's ``fetched_at``),
+    raised just above the pull before it, or the latest existing load, where
+    that is not earlier.  ``latest_existing`` is a one-row frame with column
     ``latest``.
     """
     per_pull = pages.groupBy(pull_col).agg(F.max("fetched_at").alias("fetched"))
@@ -100,29 +98,28 @@ def pull_instants(pages: DataFrame, latest_existing: DataFrame, pull_col: str =
     order = Window.orderBy("fetched", pull_col)
     ranked = per_pull.withColumn("__ord", F.row_number().over(order))
     j = ranked.withColumn("__k", F.lit(1)).join(F.broadcast(latest_existing.withColumn("__k", F.lit(1))), "__k")
-    floor = F.timestamp_micros(F.unix_micros("latest") + F.col("__ord"))
-    instant = F.when(F.col("latest").isNull() | (F.col("fetched") > F.col("latest")), F.col("fetched")).otherwise(floor)
+    earliest = F.greatest(F.unix_micros("fetched"), F.unix_micros("latest") + 1, F.lit(0))
+    instant = F.timestamp_micros(F.max(earliest - F.col("__ord")).over(order) + F.col("__ord"))
     return j.select(pull_col, instant.alias("_ingested_at"))
 
 
+def bronze_records(pages: DataFrame, countries: Sequence[str], start: str | dt.date, tag: str,
+                   fields: Sequence[str] = INCIDENT_FIELDS) -> DataFrame:
+    """Bronze rows of pages that carry the ``_ingested_at`` of their load; repeated records are kept."""
+    kept = filter_feed(flatten_pages(pages, fields, keep=("_ingested_at",)), countries, start)
+    return kept.select(*fields, F.lit(tag).alias("_source"), "_ingested_at",
+                       F.to_date("_ingested_at").alias("ingest_date"))
+
+
 def land_pages(pages: DataFrame, existing: DataFrame, countries: Sequence[str], start: str | dt.date,
-               tag: str, fields: Sequence[str] = INCIDENT_FIELDS,
-               check: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+               tag: str, fields: Sequence[str] = INCIDENT_FIELDS) -> tuple[DataFrame, DataFrame]:
     """Rows to append to the bronze incident table, and the per-pull check.
 
-    Only accepted pulls land; every kept record becomes one row (repeats
-    kept) with the batch's lineage columns.  A check already computed (and
-    stored) for these pages can be passed in instead of being recomputed.
+    Only accepted pulls land; every kept record becomes one row with its
+    batch's lineage columns.  Verdicts and instants join the pages, not their
+    many records.
     """
-    if check is None:
-        check = pull_schema_check(pages, fields, known=[*fields, *[c for c in existing.columns if c not in fields]])
-    latest = existing.agg(F.max("_ingested_at").alias("latest"))
-    instants = pull_instants(pages, latest)
-    recs = flatten_pages(pages, fields, keep=("pull_id",))
-    kept = filter_feed(recs, countries, start)
-    accepted = check.where("accepted").select("pull_id")
-    landed = (kept.join(accepted, "pull_id")
-              .join(instants, "pull_id")
-              .select(*fields, F.lit(tag).alias("_source"), "_ingested_at",
-                      F.to_date("_ingested_at").alias("ingest_date")))
-    return landed, check
+    check = pull_schema_check(pages, fields)
+    instants = pull_instants(pages, existing.agg(F.max("_ingested_at").alias("latest")))
+    accepted = check.where("accepted").select("pull_id").join(instants, "pull_id")
+    return bronze_records(pages.join(F.broadcast(accepted), "pull_id"), countries, start, tag, fields), check

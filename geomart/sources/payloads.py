@@ -59,11 +59,12 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str] = ("payload_id", "se
     read as 5.
     """
     bodies = payloads.where(~is_notice()).select(*keep, F.split("body", r"\r?\n").alias("__lines"))
-    header = F.split(F.col("__lines")[0], ",")
-    lines = bodies.select(*keep, header.alias("__h"),
-                          F.posexplode(F.col("__lines")).alias("__pos", "__line"))
+    header = F.transform(F.split(F.col("__lines")[0], ","), lambda h: F.trim(h))
+    # Where each field stands in this body's lines; -1 where the header lacks it.
+    places = F.array(*[(F.array_position("__h", f) - 1).cast("int") for f in PARSED_FIELDS])
+    lines = (bodies.withColumn("__h", header)
+             .select(*keep, places.alias("__at"), F.posexplode("__lines").alias("__pos", "__line")))
     lines = lines.where((F.col("__pos") > 0) & (F.length(F.trim("__line")) > 0))
-    n = F.size("__h")
     # Lines without a double quote split on every comma; a quoted line splits
     # only on commas outside quotes, and its quoted values lose their quotes.
     quoted = F.transform(
@@ -71,11 +72,10 @@ def parse_payloads(payloads: DataFrame, keep: Sequence[str] = ("payload_id", "se
         lambda v: F.when(v.startswith('"') & v.endswith('"') & (F.length(v) >= 2),
                          F.replace(F.substring(v, 2, F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v))
     split = F.when(F.col("__line").contains('"'), quoted).otherwise(F.split("__line", ","))
-    vals = F.slice(F.concat(split, F.array_repeat(F.lit(None).cast("string"), n)), 1, n)
-    rec = lines.select(*keep, F.map_from_arrays(F.transform("__h", lambda h: F.trim(h)), vals).alias("__m"))
+    rec = lines.select(*keep, "__at", split.alias("__values"))
 
     def field(name: str):
-        raw = F.col("__m").getItem(name)
+        raw = F.get("__values", F.col("__at")[PARSED_FIELDS.index(name)])
         raw = F.when(F.length(raw) > 0, raw)
         t = NUMERIC_TYPES.get(name)
         if t == "double":
@@ -101,13 +101,15 @@ def in_area_and_chunk(west: float, south: float, east: float, north: float):
             & d.between(F.col("chunk_start"), F.col("chunk_end")))
 
 
-def lines_in_area(payloads: DataFrame, tiles: DataFrame, area: tuple[float, float, float, float]) -> DataFrame:
-    """Parsed lines with a ``kept`` flag: inside the area and the payload's chunk days."""
-    west, south, east, north = area
-    days = payload_days(payloads.select("payload_id", "request_id", "chunk_no"), tiles)
-    parsed = parse_payloads(payloads)
-    j = parsed.join(days.select("payload_id", "chunk_start", "chunk_end"), "payload_id", "left")
-    return j.withColumn("kept", F.coalesce(in_area_and_chunk(west, south, east, north), F.lit(False)))
+def lines_in_area(payloads: DataFrame, tiles: DataFrame, area: tuple[float, float, float, float],
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed lines with a ``kept`` flag: inside the area and the payload's chunk days.
+
+    The days join the payload row and travel with its lines, so lines are not shuffled to learn them.
+    """
+    dated = payload_days(payloads, tiles)
+    parsed = parse_payloads(dated, keep=("payload_id", "sensor_source", "chunk_start", "chunk_end", *keep))
+    return parsed.withColumn("kept", F.coalesce(in_area_and_chunk(*area), F.lit(False)))
 
 
 def payload_counts(payloads: DataFrame, tiles: DataFrame, area: tuple[float, float, float, float]) -> DataFrame:
@@ -130,17 +132,22 @@ def run_instant(payloads: DataFrame, existing: DataFrame) -> DataFrame:
     return j.select(instant.alias("_ingested_at"))
 
 
-def land_payloads(payloads: DataFrame, requests: DataFrame, existing: DataFrame,
-                  area: tuple[float, float, float, float], tag: str) -> DataFrame:
-    """Rows to append to the bronze detection table from one run of payloads.
+def bronze_lines(payloads: DataFrame, requests: DataFrame, area: tuple[float, float, float, float],
+                 tag: str) -> DataFrame:
+    """Bronze rows of payloads that carry the ``_ingested_at`` of their load.
 
     Lines outside the area or the chunk's days are dropped, as are columns
-    the bronze table lacks.  All rows share the run's instant.
+    the bronze table lacks.
     """
     tiles, _ = tile_requests(requests)
-    lines = lines_in_area(payloads, tiles, area).where("kept")
+    lines = lines_in_area(payloads, tiles, area, keep=("_ingested_at",)).where("kept")
+    return lines.select(*[name for name, _ in FIRE_FIELDS], "sensor_source", F.lit(tag).alias("_source"),
+                        "_ingested_at", F.to_date("_ingested_at").alias("ingest_date"))
+
+
+def land_payloads(payloads: DataFrame, requests: DataFrame, existing: DataFrame,
+                  area: tuple[float, float, float, float], tag: str) -> DataFrame:
+    """Rows to append to the bronze detection table from one run of payloads, which share one instant."""
     instant = run_instant(payloads, existing).withColumn("__k", F.lit(1))
-    cols = [name for name, _ in FIRE_FIELDS]
-    return (lines.withColumn("__k", F.lit(1)).join(F.broadcast(instant), "__k")
-            .select(*cols, "sensor_source", F.lit(tag).alias("_source"), "_ingested_at",
-                    F.to_date("_ingested_at").alias("ingest_date")))
+    timed = payloads.withColumn("__k", F.lit(1)).join(F.broadcast(instant), "__k")
+    return bronze_lines(timed, requests, area, tag)

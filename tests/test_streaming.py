@@ -2,9 +2,10 @@ import datetime as dt
 import json
 import os
 
+from geomart.plans.landing import land_incidents
 from geomart.sources import pages as pg
 from geomart.sources.lake import Lake
-from geomart.streaming.landing import incident_page_writer, start_incident_stream
+from geomart.streaming.landing import land_held_pages, start_incident_stream
 from geomart.tables import INCIDENT_FIELDS
 
 SCHEMA = "page_id bigint, pull_id bigint, fetched_at timestamp, http_status int, body string"
@@ -49,18 +50,62 @@ def test_restart_lands_every_pull_once(spark, tmp_dir):
     write_pull(spark, src, pulls[2], "p3")
     write_pull(spark, src, pulls[3], "p4")
     start_incident_stream(spark, src + "/*", ex, lake, ckpt, files_per_batch=1).awaitTermination()
+    land_held_pages(lake, ex, ckpt)
     streamed = sorted((r["event_id_cnty"], r["_ingested_at"]) for r in lake.read("bronze", "incident_landed").collect())
     all_pages = spark.createDataFrame([r for p in pulls for r in p], SCHEMA)
     batch, _ = pg.land_pages(all_pages, ex, ["Valdoria"], "2022-02-24", "incidents")
-    assert first == 5
+    assert first == 3  # the last pull waits for more pages
     assert streamed == sorted((r["event_id_cnty"], r["_ingested_at"]) for r in batch.collect())
     assert len(streamed) == 5 + 2  # pull 3 is rejected whole
 
 
-def test_replayed_batch_lands_nothing_twice(spark, tmp_dir):
+def landed(lake):
+    return [(r["event_id_cnty"], r["_ingested_at"]) for r in lake.read("bronze", "incident_landed").collect()]
+
+
+def test_landing_again_changes_nothing(spark, tmp_dir):
+    lake = Lake(spark, os.path.join(tmp_dir, "lake"))
+    ex = existing(spark)
+    pages = spark.createDataFrame(make_pull(1, ["A", "B"]), SCHEMA)
+    assert land_incidents(lake, pages, ex) == 3
+    assert land_incidents(lake, pages, ex) == 0
+    both = pages.union(spark.createDataFrame(make_pull(0, ["C"]), SCHEMA))
+    assert land_incidents(lake, both, ex) == 2
+    instants = dict(landed(lake))
+    assert instants["C"] > instants["A"]  # landed later, though fetched earlier
+
+
+def test_old_and_simultaneous_pulls_all_land(spark, tmp_dir):
+    lake = Lake(spark, os.path.join(tmp_dir, "lake"))
+    ex = existing(spark)
+    for pull in (-5, -4, -3):  # fetched before the latest existing load
+        land_incidents(lake, spark.createDataFrame(make_pull(pull, [f"P{pull}"]), SCHEMA), ex)
+    same_time = [(i, i, T0, 200, make_pull(1, [f"S{i}"])[0][4]) for i in (7, 8)]
+    for page in same_time:
+        land_incidents(lake, spark.createDataFrame([page], SCHEMA), ex)
+    rows = landed(lake)
+    assert len(rows) == 3 * 2 + 2
+    assert len({t for _, t in rows}) == 5
+    assert min(t for _, t in rows) > dt.datetime(2025, 7, 12)
+
+
+def test_pull_split_over_files_is_judged_whole(spark, tmp_dir):
+    src, ckpt = os.path.join(tmp_dir, "pages"), os.path.join(tmp_dir, "ckpt")
+    lake, ex = Lake(spark, os.path.join(tmp_dir, "lake")), existing(spark)
+    good, bad = make_pull(1, ["A", "B"]), make_pull(2, ["C"])
+    bad[1] = (*bad[1][:4], make_pull(2, ["C"], extra_field=True)[1][4])  # only the second page breaks the schema
+    for n, page in enumerate([*good, *bad]):
+        write_pull(spark, src, [page], f"p{n}")
+        start_incident_stream(spark, src + "/*", ex, lake, ckpt, files_per_batch=1).awaitTermination()
+    land_held_pages(lake, ex, ckpt)
+    rows = landed(lake)
+    assert sorted(k for k, _ in rows) == ["A", "A", "B"]
+    assert len({t for _, t in rows}) == 1
+
+
+def test_records_with_lineage_fields_are_rejected(spark, tmp_dir):
+    body = json.loads(make_pull(1, ["A"])[0][4])
+    body["data"][0]["_source"] = "incidents"
+    page = (1, 1, T0, 200, json.dumps(body))
     lake = Lake(spark, os.path.join(tmp_dir, "lake"))
-    writer = incident_page_writer(lake, existing(spark))
-    batch = spark.createDataFrame(make_pull(1, ["A", "B"]), SCHEMA)
-    writer(batch, 0)
-    writer(batch, 0)
-    assert lake.read("bronze", "incident_landed").count() == 3
+    assert land_incidents(lake, spark.createDataFrame([page], SCHEMA), existing(spark)) == 0
