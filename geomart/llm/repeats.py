@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from geomart.llm.common import same, stored, text_bytes
 
 #: Tokens hashed at a time; longer documents are cut into overlapping blocks.
-BLOCK_BITS = 20
+BLOCK_BITS = 18
 BLOCK = 1 << BLOCK_BITS
 
 #: Odd multipliers of the two polynomial hashes.
