@@ -6,8 +6,9 @@
     python -m geomart rebuild --inputs /data/feeds --steps land_incidents,land_detections,silver,gold
     python -m geomart sql "SELECT event_type, count(*) FROM t GROUP BY 1" --inputs /data/feeds --table incident_landed
 
-The Spark session comes from ``spark-submit`` or the environment; the lake
-of built tables lives under the session's ``spark.checkpoint.dir``.
+The Spark session comes from ``spark-submit`` or the environment.  Built and
+landed tables live in the lake that ``--lake`` or ``spark.geomart.lake`` names;
+without one they last for the session, under its ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from geomart.jobs import analysis, ingest, lakehouse, marts
+from geomart.session import LAKE_CONF
 from geomart.streaming import landing
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -47,18 +49,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result as Parquet to this new folder instead of printing")
     rebuild = sub.add_parser("rebuild", help="land, rebuild silver and gold")
     rebuild.add_argument("--inputs", required=True)
-    rebuild.add_argument("--steps", default="silver,gold", help="comma-separated: " + ",".join(lakehouse.STEPS))
-    sql = sub.add_parser("sql", help="run SQL with one input table bound as t")
+    rebuild.add_argument("--steps", default="silver,gold", help="all, or comma-separated: " + ",".join(lakehouse.STEPS))
+    sql = sub.add_parser("sql", help="run SQL with one table bound as t")
     sql.add_argument("query")
     sql.add_argument("--inputs", required=True)
-    sql.add_argument("--table", default="incident_landed")
+    sql.add_argument("--table", default="incident_landed", help="an input table, or a built one such as silver/events")
+    sql.add_argument("--build", help="an earlier build of a built table, as listed by the job table_builds")
     sql.add_argument("--show", type=int, default=20)
+    for command in (run, rebuild, sql):
+        command.add_argument("--lake", help="root folder of a lake that outlives the session")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(jobs())))
         return 0
     spark = SparkSession.builder.appName("geomart").getOrCreate()
+    if args.lake:
+        spark.conf.set(LAKE_CONF, args.lake)
     if args.command == "run":
         table = jobs().get(args.job)
         if table is None:
@@ -72,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
         steps = [s.strip() for s in args.steps.split(",") if s.strip()]
         lakehouse.medallion_rebuild(spark, args.inputs, steps=steps).show(truncate=False)
     elif args.command == "sql":
-        lakehouse.adhoc_sql(spark, args.inputs, sql=args.query, table=args.table).show(args.show, truncate=False)
+        found = lakehouse.adhoc_sql(spark, args.inputs, sql=args.query, table=args.table, build=args.build)
+        found.show(args.show, truncate=False)
     return 0
 
 

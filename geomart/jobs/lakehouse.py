@@ -39,9 +39,18 @@ def bronze_as_of(spark: SparkSession, inputs: str, instant: dt.datetime = AS_OF)
     return lk.bronze_as_of(workspace(spark, inputs).table(INCIDENT_LANDED), instant)
 
 
-def adhoc_sql(spark: SparkSession, inputs: str, sql: str = DEFAULT_SQL, table: str = INCIDENT_LANDED) -> DataFrame:
-    """Run SQL text against one input table bound as t (Spark SQL)."""
-    return lk.adhoc_sql(spark, workspace(spark, inputs).table(table), sql)
+def adhoc_sql(spark: SparkSession, inputs: str, sql: str = DEFAULT_SQL, table: str = INCIDENT_LANDED,
+              build: str | None = None) -> DataFrame:
+    """Run SQL text against one input, silver or gold table bound as t (Spark SQL)."""
+    return lk.adhoc_sql(spark, workspace(spark, inputs).find(table, build), sql)
+
+
+def table_builds(spark: SparkSession, inputs: str) -> DataFrame:
+    """The builds of every silver and gold table in the lake, which ad hoc SQL can read by name."""
+    lake = workspace(spark, inputs).lake
+    rows = [(layer, table, build) for layer, table in (SILVER_EVENTS, SILVER_DETECTIONS, GOLD_WEEKLY, GOLD_CORROBORATION)
+            for build in lake.builds(layer, table)]
+    return spark.createDataFrame(rows, "layer string, table_name string, build string")
 
 
 def dedup_funnel(spark: SparkSession, inputs: str) -> DataFrame:
@@ -70,9 +79,10 @@ def medallion_rebuild(spark: SparkSession, inputs: str, steps: Sequence[str] = (
 
     ``land_incidents`` and ``land_detections`` land raw deliveries into the
     lake's bronze tables; ``silver`` rebuilds both silver tables from bronze;
-    ``gold`` rebuilds both marts from the stored silver tables.  A failing
-    step raises, so later steps do not run.
+    ``gold`` rebuilds both marts from the stored silver tables; ``all`` stands
+    for the four.  A failing step raises, so later steps do not run.
     """
+    steps = STEPS if "all" in steps else steps
     unknown = [s for s in steps if s not in STEPS]
     if unknown:
         raise ValueError(f"unknown steps: {unknown}")

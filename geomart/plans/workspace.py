@@ -5,17 +5,21 @@ region index is built once, and silver and gold tables are written once to
 the lake and read back from storage by every later job, as reports read a
 real lakehouse.  A job that is itself a build (silver, gold, rebuild) always
 rewrites its table.
+
+A lake named by ``spark.geomart.lake`` outlives the session: later sessions
+over the same inputs read its tables and build only what has changed inputs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geomart.operators.spatial import DEFAULT_CELL_SIZE, RegionIndex, build_region_index
 from geomart.plans import gold, silver
-from geomart.session import scratch_path, use_utc
+from geomart.session import LAKE_CONF, scratch_path, use_utc
 from geomart.sources.boundaries import read_regions
 from geomart.sources.lake import Lake, utc_now
 from geomart.tables import BOUNDARY_FEATURES, FIRE_LANDED, INCIDENT_LANDED, read_table
@@ -52,11 +56,10 @@ class Workspace:
         use_utc(spark)
         self.spark = spark
         self.inputs = inputs
-        self.lake = Lake(spark, lake_root or scratch_path(spark, "lake"))
+        self.lake = Lake(spark, lake_root or spark.conf.get(LAKE_CONF, None) or scratch_path(spark, "lake"))
         self.cell_size = cell_size
         self._index: RegionIndex | None = None
         self._index_of: tuple = ()
-        self._built: dict[tuple[str, str], tuple] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.inputs, name)
@@ -87,12 +90,24 @@ class Workspace:
 
     def _stored(self, key: tuple[str, str], build, rebuild: bool, built_at: dt.datetime | None) -> DataFrame:
         """The stored table, built anew when asked for or when an input has changed since."""
-        state = self.state(*SOURCES[key])
-        if rebuild or self._built.get(key) != state:
-            out = self.lake.overwrite(build(), key[0], key[1], built_at=built_at or utc_now())
-            self._built[key] = state
-            return out
-        return self.lake.read(*key)
+        origin = repr((self.inputs, self.cell_size, self.state(*SOURCES[key])))
+        mark = hashlib.sha256(origin.encode()).hexdigest()[:16]
+        builds = self.lake.builds(*key)
+        if rebuild or not builds or not builds[-1].endswith(mark):
+            return self.lake.overwrite(build(), *key, built_at=built_at or utc_now(), mark=mark)
+        return self.lake.read(*key, build=builds[-1])
+
+    def find(self, name: str, build: str | None = None) -> DataFrame:
+        """An input table by name, or a built one by layer and name (``gold/events_by_oblast_week``).
+
+        ``build`` names an earlier build of a built table.
+        """
+        builders = {SILVER_EVENTS: self.silver_events, SILVER_DETECTIONS: self.silver_detections,
+                    GOLD_WEEKLY: self.weekly_mart, GOLD_CORROBORATION: self.corroboration_mart}
+        key = tuple(name.split("/"))
+        if key not in builders:
+            return self.table(name)
+        return self.lake.read(*key, build=build) if build else builders[key]()
 
     def silver_events(self, rebuild: bool = False, built_at: dt.datetime | None = None) -> DataFrame:
         return self._stored(SILVER_EVENTS,
@@ -114,12 +129,12 @@ class Workspace:
                             rebuild, built_at)
 
 
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, str, str | None], Workspace] = {}
 
 
 def workspace(spark: SparkSession, inputs: str) -> Workspace:
     """The shared workspace of this application for an input folder."""
-    key = (spark.sparkContext.applicationId, inputs.rstrip("/"))
+    key = (spark.sparkContext.applicationId, inputs.rstrip("/"), spark.conf.get(LAKE_CONF, None))
     ws = _WORKSPACES.get(key)
     if ws is None:
         ws = Workspace(spark, inputs)

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Names the root folder of a lake that outlives the session.
+LAKE_CONF = "spark.geomart.lake"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
 

@@ -113,16 +113,17 @@ class Lake:
         return int(seen.get["n"])
 
     def overwrite(self, df: DataFrame, layer: str, table: str,
-                  built_at: dt.datetime | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+                  built_at: dt.datetime | None = None, partition_by: Sequence[str] = (), mark: str = "") -> DataFrame:
         """Replace a derived table's data and schema with a new build, stamped with one ``_built_at``.
 
         The build is written to a folder of its own and becomes the table's
-        current state once committed.  Returns the build read back, which
-        cuts the lineage of everything built on it.
+        current state once committed.  ``mark`` ends the build's name and can
+        tell what it was built from.  Returns the build read back, which cuts
+        the lineage of everything built on it.
         """
         instant = built_at or utc_now()
         stamped = df.withColumn("_built_at", F.lit(instant).cast("timestamp"))
-        build = new_run_id(instant)
+        build = "-".join(filter(None, (new_run_id(instant), mark)))
         writer = stamped.write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -57,3 +57,15 @@ def test_region_with_unusable_corner_is_refused(spark):
     df = spark.createDataFrame([row], "feature_index int, shape_name string, shape_iso string, geometry string")
     with pytest.raises(Exception, match="unusable coordinates"):
         build_region_index(read_regions(df))
+
+
+def test_named_lake_serves_later_sessions(spark, data_root, tmp_dir):
+    inputs, root = os.path.join(data_root, "sf0.001"), os.path.join(tmp_dir, "lake")
+    first = Workspace(spark, inputs, lake_root=root)
+    rows = first.corroboration_mart().count()
+    later = Workspace(spark, inputs, lake_root=root)
+    assert later.find("gold/thermal_event_corroboration").count() == rows
+    builds = later.lake.builds("gold", "thermal_event_corroboration")
+    assert len(builds) == 1
+    later.corroboration_mart(rebuild=True)
+    assert later.find("gold/thermal_event_corroboration", build=builds[0]).count() == rows
