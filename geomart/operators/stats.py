@@ -78,14 +78,17 @@ def spearman(df: DataFrame, x: str, y: str, group: Sequence[str] = (), min_n: in
 def spearman_matrix(df: DataFrame, cols: Sequence[str], min_n: int = 2) -> DataFrame:
     """Spearman rho for every ordered pair of ``cols``, diagonal included.
 
-    Each row is unpivoted into one row per pair, so all pairs are ranked in
-    one grouped pass.
+    Each row is unpivoted into one row per unordered pair, so all pairs are
+    ranked in one grouped pass; the result is then mirrored.
     """
     pairs = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                      for a in cols for b in cols])
+                      for i, a in enumerate(cols) for b in cols[i:]])
     long = df.select(F.inline(pairs))
     rho = spearman(long, "x", "y", ["col_a", "col_b"], min_n=min_n, with_p=False)
+    both_ways = F.array_distinct(F.array(
+        F.struct("col_a", "col_b"), F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))))
+    rho = rho.select("rho", F.inline(both_ways))
     all_pairs = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols],
                                                 "col_a string, col_b string")
     return (all_pairs.join(rho, ["col_a", "col_b"], "left")
