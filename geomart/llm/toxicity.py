@@ -185,8 +185,11 @@ def learn(
 
 
 def calibrate(net: Network, texts: list[np.ndarray], truth: np.ndarray, least: int = 10) -> None:
-    """Sets each language's threshold, or the common one where it has fewer than `least` toxic texts."""
-    if not truth.any():
+    """Sets each language's threshold, or the common one where it has fewer than `least` toxic texts.
+
+    With fewer than that in all languages together, the thresholds stay as they are.
+    """
+    if truth.sum() < least:
         return
     scores = net.raw(*padded([net.known[x] for x in texts]))
     net.thresholds[:] = best_threshold(scores, truth)

@@ -61,3 +61,16 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a", *[None] * 4)], COLUMNS)
     net = toxicity.learn(docs, spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int"))
     assert net is None and toxicity.score(docs, net).first().score == 0
+
+
+def test_few_toxic_texts_do_not_move_the_thresholds():
+    net = toxicity.Network(
+        np.zeros(toxicity.BUCKETS, int), np.zeros((1, toxicity.DIMENSIONS)),
+        [np.zeros((w, toxicity.DIMENSIONS, toxicity.FILTERS)) for w in toxicity.WIDTHS],
+        np.zeros(len(toxicity.WIDTHS) * toxicity.FILTERS), np.zeros(len(toxicity.WIDTHS) * toxicity.FILTERS), np.full(1, -2.0),
+    )
+    texts = [np.array([1, 2, 3])] * 40
+    toxicity.calibrate(net, texts, np.array([1.0] * 2 + [0.0] * 38))
+    assert (net.thresholds == 0.5).all()
+    toxicity.calibrate(net, texts, np.array([1.0] * 20 + [0.0] * 20))
+    assert (net.thresholds < 0.5).all()
