@@ -24,8 +24,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts every string of 400 bytes that occurs more than once out of the texts."""
-    return suffixes.without_repeated_text(docs, length=400)
+    """Cuts every string of 400 bytes and every passage of over 50 words that occurs more than once out of the texts."""
+    return suffixes.without_repeats(docs, length=400, words=51)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

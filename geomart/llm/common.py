@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ REMEMBERED_WORDS = 200_000
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
+#: The paths that `stored` has written for the running `only_result`.
+WRITTEN: ContextVar[list | None] = ContextVar("written", default=None)
+
+
 class WordTable(dict):
     """Looks up a word's value, computing it once per distinct word; its size is bounded."""
 
@@ -49,10 +55,26 @@ def stored(df: DataFrame) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    if WRITTEN.get() is not None:
+        WRITTEN.get().append(jvm_path)
     spark._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
+def only_result(make: Callable[[], DataFrame]) -> DataFrame:
+    """What `make` returns, stored; the tables that it stored on its way go at once."""
+    token = WRITTEN.set([])
+    try:
+        made = make()
+        steps = list(WRITTEN.get())
+    finally:
+        WRITTEN.reset(token)
+    result = stored(made)
+    for path in steps:
+        path.getFileSystem(made.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def numbered(df: DataFrame, *order: str) -> DataFrame:
     """Adds `position`: each row's place, from 0, in the order of the given columns.
 
