@@ -31,6 +31,32 @@ def test_several_passes_find_the_same(spark, monkeypatch):
     items = spark.createDataFrame(QUESTIONS, "item_id long, text string")
     docs = spark.createDataFrame([(i, text, *[None] * 4) for i, text in QUESTIONS], COLUMNS)
     monkeypatch.setattr(decontaminate, "INDEX_SIZE", 9)
-    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} == {(1, 1), (2, 2)}
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} == {(1, 1), (2, 2), (3, 3)}
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
     assert decontaminate.find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_edited_and_partial_copies(spark):
+    question = QUESTIONS[0][1]
+    asked = [
+        question.replace("in the evening", "late in the evening"),
+        question.replace("loaves in the morning", "loaves in morning"),
+        question.replace("Oskar", "Anna Maria Berg"),
+        "It began so: " + question[: question.index(" How many")] + " Then it rained.",
+        # Inserting a word does not hide that one name became two.
+        question.replace("Oskar", "Wilma", 1).replace("in the evening", "late in the evening"),
+        # Two versions, one after the other.
+        question.replace("Oskar", "Wilma") + " " + question.replace("Oskar", "Hugo"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    items = spark.createDataFrame(QUESTIONS, "item_id long, text string")
+    found = {r.doc_id: r.changed for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {0: False, 1: False, 2: True, 3: False, 5: True}
+
+
+def test_items_without_a_usable_window_are_found_whole(spark):
+    items = [(1, "What is 17 times 23?"), (2, "3 5 8 13 21 34 55 89 144"), (3, None), (4, "")]
+    texts = ["Say: what is 17 times 23? I do not know.", "What is 17 times 24?", "so 3, 5, 8, 13, 21, 34, 55, 89, 144 go on", "3 5 8 13 21 34 55 89 145", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, False), (2, 2, 1.0, False)]
