@@ -2,8 +2,10 @@
 
 Markup tells most of a page's frame: menus, headers, footers, forms and the like. What it doesn't mark
 shows when pages of one host are compared: each page is paired with the one whose URL path comes next
-to its own, their lines are aligned by longest common subsequence, and lines that both share go, unless
-they stand inside an article that the page marks as such.
+to its own and whose lines differ, their lines are aligned by longest common subsequence, and lines that
+both share go, unless they stand inside an article that the page marks as such. A neighbour that shares
+most of a page's paragraphs is a near copy and tells nothing about the frame; then the one on the other
+side counts, and if that is one too, only the markup.
 
 Only hashes of lines travel for the comparison. Null or empty pages give an empty text; a page alone on
 its host, or with an unreadable URL, is judged by its markup; repeated rows each get their row.
@@ -47,6 +49,9 @@ FRAME_WORDS = set(
     "replies share sharing social newsletter subscribe signup related recommended widget pagination pager".split()
 )
 
+#: Lines of so many words are paragraphs.
+PARAGRAPH = 10
+
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S
 )
@@ -134,47 +139,70 @@ def line_hashes(html: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
 def shared_lines(own: pd.Series, other: pd.Series) -> pd.Series:
-    return pd.Series([common(list(a), list(b)) if a is not None and b is not None else [] for a, b in zip(own, other)])
+    return pd.Series([common(list(a), list(b)) if a is not None and b is not None else None for a, b in zip(own, other)])
+
+
+def framing(lines: list[tuple[str, bool, bool]], neighbours: list) -> set[int]:
+    """The lines shared with the first neighbour that is no near copy."""
+    words = {i: n for i, (line, frame, _) in enumerate(lines) if not frame and (n := len(line.split())) >= PARAGRAPH}
+    marked = any(article and not frame for _, frame, article in lines)
+    for shared in neighbours:
+        if shared is not None:
+            gone = set(np.asarray(shared).tolist())
+            if marked or not words or 2 * sum(n for i, n in words.items() if i in gone) <= sum(words.values()):
+                return gone
+    return set()
 
 
 @F.pandas_udf(T.StringType())
-def main_text(html: pd.Series, shared: pd.Series) -> pd.Series:
-    def text(page: str, gone) -> str:
-        gone = set() if gone is None else set(np.asarray(gone).tolist())
-        kept = [line for i, (line, frame, article) in enumerate(lines_of(page)) if not frame and (article or i not in gone)]
+def main_text(html: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    def text(page: str, *neighbours) -> str:
+        lines = lines_of(page)
+        gone = framing(lines, neighbours)
+        kept = [line for i, (line, frame, article) in enumerate(lines) if not frame and (article or i not in gone)]
         return "\n\n".join(kept)
 
-    return pd.Series([text(a, b) for a, b in zip(html, shared)])
+    return pd.Series([text(*row) for row in zip(html, before, after)])
 
 
 def neighbour_lines(pages: DataFrame) -> DataFrame:
-    """page_id, version and the indices of the lines that each page shares with its neighbour's.
+    """page_id, version and the indices of the lines that each page shares with those before and after it.
 
-    The neighbour is the page before it in the order of URL paths on its host, or after it for the first.
+    Pages stand in the order of URL paths on their host; those with equal lines stand there once.
     """
     url = F.coalesce("url", F.lit(""))
-    lines = numbered(
+    every = stored(
         pages.select(
             F.regexp_extract(url, r"^\w+://([^/?#]*)", 1).alias("host"),
             F.regexp_extract(url, r"^\w+://[^/?#]*([^?#]*)", 1).alias("path"),
             F.col("page_id").cast("long").alias("page_id"),
             F.hash("html").alias("version"),
             line_hashes(F.coalesce("html", F.lit(""))).alias("lines"),
-        ),
-        "host",
-        "path",
-        "page_id",
-        "version",
+        )
+        .where("host <> ''")
+        .withColumn("digest", F.xxhash64("lines"))
+    )
+    distinct = every.groupBy("host", "digest").agg(
+        F.min(F.struct("path", "page_id", "version")).alias("first"), F.first("lines").alias("lines")
     )
-    lines = stored(lines.where("host <> ''"))
+    lines = stored(numbered(distinct.select("host", "digest", "lines", "first.*"), "host", "path", "page_id", "version"))
     before = lines.select((F.col("position") + 1).alias("position"), F.col("host").alias("h1"), F.col("lines").alias("l1"))
     after = lines.select((F.col("position") - 1).alias("position"), F.col("host").alias("h2"), F.col("lines").alias("l2"))
-    other = F.when(F.col("h1") == F.col("host"), F.col("l1")).when(F.col("h2") == F.col("host"), F.col("l2"))
-    return (
+    shared = (
         lines.join(before, "position", "left")
         .join(after, "position", "left")
-        .select("page_id", "version", shared_lines("lines", other).alias("shared"))
-        .where(F.size("shared") > 0)
+        .select(
+            "host",
+            "digest",
+            shared_lines("lines", F.when(F.col("h1") == F.col("host"), F.col("l1"))).alias("before"),
+            shared_lines("lines", F.when(F.col("h2") == F.col("host"), F.col("l2"))).alias("after"),
+        )
+        .where("before is not null or after is not null")
+    )
+    return (
+        every.select("page_id", "version", "host", "digest")
+        .join(shared, ["host", "digest"])
+        .select("page_id", "version", "before", "after")
         .dropDuplicates(["page_id", "version"])
     )
 
@@ -184,4 +212,4 @@ def extract(pages: DataFrame) -> DataFrame:
     shared = neighbour_lines(pages)
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.hash("html").alias("_version"))
     match = rows["page_id"].eqNullSafe(shared["page_id"]) & (rows["_version"] == shared["version"])
-    return rows.join(shared, match, "left").select(rows["page_id"], "url", main_text("html", "shared").alias("text"))
+    return rows.join(shared, match, "left").select(rows["page_id"], "url", main_text("html", "before", "after").alias("text"))

@@ -47,3 +47,32 @@ def test_longest_common_subsequence_matches_the_table_method():
         found = pages.common(a, b)
         rest = iter(b)
         assert len(found) == best[-1][-1] and found == sorted(found) and all(a[i] in rest for i in found)
+
+
+def test_copies_without_an_article_keep_their_text(spark):
+    def page(*paragraphs):
+        return "<body><div>Welcome to us</div>" + "".join(f"<p>{x}</p>" for x in paragraphs) + "<div>Call 123</div></body>"
+
+    text = [" ".join(f"{name}{i}" for i in range(12)) for name in "abcde"]
+    rows = [
+        (1, "http://equal.example/a", page("one")),
+        (2, "http://equal.example/a?x=1", page("one")),
+        (3, "http://near.example/a", page(*text[:3])),
+        (4, "http://near.example/b", page(*text[:2], text[3])),
+        (5, "http://more.example/a", page(*text[:3])),
+        (6, "http://more.example/b", page(*text[:3])),
+        (7, "http://more.example/c", page(*text[:2], text[3])),
+        (8, "http://more.example/d", page(text[4])),
+    ]
+    found = {r.page_id: r.text.split("\n\n") for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    frame = lambda *x: ["Welcome to us", *x, "Call 123"]
+    assert found == {
+        1: frame("one"),
+        2: frame("one"),
+        3: frame(*text[:3]),
+        4: frame(*text[:2], text[3]),
+        5: frame(*text[:3]),
+        6: frame(*text[:3]),
+        7: [*text[:2], text[3]],
+        8: [text[4]],
+    }
