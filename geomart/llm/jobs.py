@@ -11,11 +11,13 @@ from geomart.llm import (
     language,
     licenses,
     line_rules,
+    maxscore,
     packing,
     pages,
     simhash,
     suffixes,
     toxicity,
+    vectors,
 )
 
 
@@ -124,3 +126,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=4, radius=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For one vector in twenty, the 20 others of highest inner product."""
+    whole = vectors.integer_vectors(table(spark, folder, "embeddings"), 64)
+    return maxscore.top_scores(whole.where("vec_id % 20 = 0"), whole, 20)
