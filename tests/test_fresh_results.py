@@ -18,7 +18,7 @@ def test_replaced_inputs_give_new_marts(spark, data_root, tmp_dir):
 
     def deliver(scale):
         for name in tables:
-            shutil.copy(f"{data_root}/{scale}/{name}.parquet", f"{inputs}/{name}.parquet")
+            shutil.copyfile(f"{data_root}/{scale}/{name}.parquet", f"{inputs}/{name}.parquet")
 
     deliver("sf0.001")
     ws = Workspace(spark, inputs, lake_root=os.path.join(tmp_dir, "lake"))
