@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     sql.add_argument("--inputs", required=True)
     sql.add_argument("--table", default="incident_landed", help="an input table, or a built one such as silver/events")
     sql.add_argument("--build", help="an earlier build of a built table, as listed by the job table_builds")
+    sql.add_argument("--version", type=int, help="an earlier version of a stored table, counted from 0")
     sql.add_argument("--show", type=int, default=20)
     for command in (run, rebuild, sql):
         command.add_argument("--lake", help="root folder of a lake that outlives the session")
@@ -79,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
         steps = [s.strip() for s in args.steps.split(",") if s.strip()]
         lakehouse.medallion_rebuild(spark, args.inputs, steps=steps).show(truncate=False)
     elif args.command == "sql":
-        found = lakehouse.adhoc_sql(spark, args.inputs, sql=args.query, table=args.table, build=args.build)
+        found = lakehouse.adhoc_sql(spark, args.inputs, sql=args.query, table=args.table, build=args.build,
+                                    version=args.version)
         found.show(args.show, truncate=False)
     return 0
 

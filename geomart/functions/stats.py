@@ -8,6 +8,40 @@ from pyspark.sql import functions as F
 from geomart.functions.parsing import as_column
 
 
+# Doubles below this are summed as decimals with 18 places.
+STEADY_BELOW = 1e9
+
+
+def steady_sum(c: str) -> Column:
+    """A sum of doubles that doesn't depend on the order of the rows.
+
+    Decimals add without rounding.  Only if a value is too large for them the
+    doubles themselves are added.
+    """
+    return F.when(F.max(F.abs(c)) < STEADY_BELOW,
+                  F.sum(F.when(F.abs(c) < STEADY_BELOW, F.col(c)).cast("decimal(38,18)")).cast("double")
+                  ).otherwise(F.sum(c))
+
+
+def choose(n: Column, k: Column) -> Column:
+    """Ways to choose k of n, exact up to 2**53; 0 if k is negative or above n."""
+    steps = F.sequence(F.lit(1).cast("bigint"), F.greatest(k, F.lit(1)).cast("bigint"))
+    ways = F.aggregate(steps, F.lit(1.0), lambda acc, j: acc * (n - k + j) / j)
+    return F.when((k < 0) | (k > n), 0.0).when(k == 0, 1.0).otherwise(ways)
+
+
+def hypergeometric_tail(total: int, marked: str | Column, drawn: str | Column, least: str | Column) -> Column:
+    """Probability that ``drawn`` of ``total`` items, taken at random, hold at least ``least`` of the ``marked`` ones.
+
+    All terms are positive, so small probabilities keep their digits.
+    """
+    m, d, x = (as_column(c).cast("bigint") for c in (marked, drawn, least))
+    n = F.lit(total).cast("bigint")
+    counts = F.when(x <= F.least(m, d), F.sequence(F.greatest(x, F.lit(0)), F.greatest(x, F.least(m, d))))
+    hits = F.aggregate(counts, F.lit(0.0), lambda acc, i: acc + choose(m, i) * choose(n - m, d - i))
+    return F.when(x <= 0, 1.0).otherwise(F.coalesce(hits, F.lit(0.0)) / choose(n, d))
+
+
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
     """I_x(a, b), the regularised incomplete beta function.
 

@@ -4,27 +4,39 @@ full rebuilds, incremental merges and exports."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geomart.functions.calendar import iso_week_start
 from geomart.jobs import ingest
 from geomart.operators import dedup, reports
-from geomart.plans import silver
+from geomart.operators.marts import PANEL_KEY, panel_changes
+from geomart.plans import gold, silver
+from geomart.plans.refresh import Feed, refresh, stored_mart
 from geomart.plans.upsert import VERSION, current_versions, merge_versions
-from geomart.plans.workspace import GOLD_CORROBORATION, GOLD_WEEKLY, SILVER_DETECTIONS, SILVER_EVENTS, workspace
+from geomart.plans.workspace import (
+    GOLD_CORROBORATION, GOLD_WEEKLY, SILVER_DETECTIONS, SILVER_EVENTS, Workspace, workspace,
+)
 from geomart.session import scratch_path
 from geomart.sources import lake as lk
 from geomart.tables import FIRE_KEY, FIRE_LANDED, INCIDENT_FIELDS, INCIDENT_KEY, INCIDENT_LANDED
 
+log = logging.getLogger(__name__)
+
 # The instant the as-of view is taken at (UTC).
 AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
 # Query run by the ad hoc SQL job when none is given: loads per landing tag.
 DEFAULT_SQL = "SELECT _source, COUNT(*) AS n_rows FROM t GROUP BY _source"
 # Regions folded into their surrounding region for the dashboard exports.
 ALIASES = {"Karsk": "Karsk Oblast"}
+# The earlier of two builds that are compared is made of what was loaded up to this instant (UTC).
+EARLIER_BUILD = dt.datetime(2025, 7, 10)
+BUILT_TABLES = (SILVER_EVENTS, SILVER_DETECTIONS, GOLD_WEEKLY, GOLD_CORROBORATION)
 STEPS = ("land_incidents", "land_detections", "silver", "gold")
 
 
@@ -40,17 +52,50 @@ def bronze_as_of(spark: SparkSession, inputs: str, instant: dt.datetime = AS_OF)
 
 
 def adhoc_sql(spark: SparkSession, inputs: str, sql: str = DEFAULT_SQL, table: str = INCIDENT_LANDED,
-              build: str | None = None) -> DataFrame:
-    """Run SQL text against one input, silver or gold table bound as t (Spark SQL)."""
-    return lk.adhoc_sql(spark, workspace(spark, inputs).find(table, build), sql)
+              build: str | None = None, version: int | None = None) -> DataFrame:
+    """Run SQL text against one input, bronze, silver or gold table bound as t (Spark SQL)."""
+    return lk.adhoc_sql(spark, workspace(spark, inputs).find(table, build, version), sql)
 
 
 def table_builds(spark: SparkSession, inputs: str) -> DataFrame:
-    """The builds of every silver and gold table in the lake, which ad hoc SQL can read by name."""
+    """The builds of every silver and gold table in the lake, which ad hoc SQL can read by version or name."""
     lake = workspace(spark, inputs).lake
-    rows = [(layer, table, build) for layer, table in (SILVER_EVENTS, SILVER_DETECTIONS, GOLD_WEEKLY, GOLD_CORROBORATION)
-            for build in lake.builds(layer, table)]
-    return spark.createDataFrame(rows, "layer string, table_name string, build string")
+    rows = [(*table, *version) for table in BUILT_TABLES for version in lake.versions(*table)]
+    return spark.createDataFrame(rows, "layer string, table_name string, version bigint, build string, _built_at timestamp_ntz"
+                                 ).withColumn("_built_at", F.col("_built_at").cast("timestamp"))
+
+
+def sql_on_builds(lake: lk.Lake, sql: str) -> DataFrame:
+    """Run SQL text on every build of every silver and gold table, each bound as t in turn.
+
+    The results come under one another, each row with its table, version and
+    build instant; columns that some results lack are NULL there.
+    """
+    parts = []
+    for layer, table in BUILT_TABLES:
+        for version, build, built_at in lake.versions(layer, table):
+            found = lk.adhoc_sql(lake.spark, lake.read(layer, table, build=build), sql)
+            parts.append(found.select(
+                F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(version).cast("bigint").alias("version"),
+                F.lit(built_at).cast("timestamp").alias("_built_at"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def sql_on_table_builds(spark: SparkSession, inputs: str, sql: str = "SELECT count(*) AS n FROM t",
+                        earlier: dt.datetime = EARLIER_BUILD) -> DataFrame:
+    """Build every silver and gold table as of an earlier instant and as of now, and run SQL text on each build."""
+    lake = lk.Lake(spark, scratch_path(spark, "builds"))
+    for as_of in (earlier, None):
+        workspace(spark, inputs).view(lake, as_of).build_all()
+    return sql_on_builds(lake, sql)
+
+
+def mart_changes_between_builds(spark: SparkSession, inputs: str, earlier: dt.datetime = EARLIER_BUILD) -> DataFrame:
+    """Region-days of the corroboration mart that changed between a build as of an earlier instant and one of now."""
+    lake = lk.Lake(spark, scratch_path(spark, "builds"))
+    for as_of in (earlier, None):
+        workspace(spark, inputs).view(lake, as_of).corroboration_mart(rebuild=True)
+    return panel_changes(lake.read(*GOLD_CORROBORATION, version=0), lake.read(*GOLD_CORROBORATION, version=1))
 
 
 def dedup_funnel(spark: SparkSession, inputs: str) -> DataFrame:
@@ -148,27 +193,67 @@ def export_daily_csv(spark: SparkSession, inputs: str) -> DataFrame:
     return _read_csv(spark, path, _DAILY_CSV)
 
 
+def _merge_incidents(ws: Workspace, lake: lk.Lake, rows: DataFrame) -> str:
+    """Merge bronze rows into the lake's incident versions; return where those are."""
+    path, index = lake.path("silver", "event_versions"), ws.region_index()
+    merge_versions(path, rows, INCIDENT_KEY, lambda d: silver.located_events(d, index, VERSION))
+    return path
+
+
+def _merge_fires(ws: Workspace, lake: lk.Lake, rows: DataFrame) -> str:
+    """Merge bronze rows into the lake's detection versions; return where those are.
+
+    They keep ``acq_time`` beside the silver columns, since the detection key
+    needs it and the UTC instant does not preserve it.
+    """
+    path, index = lake.path("silver", "detection_versions"), ws.region_index()
+    merge_versions(path, rows, FIRE_KEY, lambda d: silver.located_detections(d, index, "acq_time", VERSION))
+    return path
+
+
 def upsert_silver_incidents(spark: SparkSession, inputs: str) -> DataFrame:
     """Build silver incidents, land new pulls to bronze, merge them in; return the merged table."""
     ws = workspace(spark, inputs)
     lake = lk.Lake(spark, scratch_path(spark, "upsert"))
-    index = ws.region_index()
-    path = lake.path("silver", "event_versions")
-    for rows in (ws.table(INCIDENT_LANDED), ingest.land_incident_pages(spark, inputs, lake=lake)):
-        merge_versions(path, rows, INCIDENT_KEY, lambda d: silver.located_events(d, index, VERSION))
+    _merge_incidents(ws, lake, ws.table(INCIDENT_LANDED))
+    path = _merge_incidents(ws, lake, ingest.land_incident_pages(spark, inputs, lake=lake))
     return current_versions(spark, path, INCIDENT_KEY).drop(VERSION)
 
 
 def upsert_silver_fires(spark: SparkSession, inputs: str) -> DataFrame:
-    """Build silver detections, land new payloads to bronze, merge them in; return the merged table.
-
-    The stored table keeps ``acq_time`` beside the silver columns, since the
-    detection key needs it and the UTC instant does not preserve it.
-    """
+    """Build silver detections, land new payloads to bronze, merge them in; return the merged table."""
     ws = workspace(spark, inputs)
     lake = lk.Lake(spark, scratch_path(spark, "upsert"))
-    index = ws.region_index()
-    path = lake.path("silver", "detection_versions")
-    for rows in (ws.table(FIRE_LANDED), ingest.land_fire_payloads(spark, inputs, lake=lake)):
-        merge_versions(path, rows, FIRE_KEY, lambda d: silver.located_detections(d, index, "acq_time", VERSION))
+    _merge_fires(ws, lake, ws.table(FIRE_LANDED))
+    path = _merge_fires(ws, lake, ingest.land_fire_payloads(spark, inputs, lake=lake))
     return current_versions(spark, path, FIRE_KEY).drop(VERSION, "acq_time")
+
+
+def refresh_marts(lake: lk.Lake, events: str, fires: str) -> dict[str, int]:
+    """Bring both gold marts up to date with the silver versions at the two paths; return the rows written to each."""
+    day = {"oblast_name": F.col("oblast_name"), "day": F.col("event_date")}
+    seen = {"oblast_name": F.col("oblast_name"), "day": F.to_date("acq_datetime")}
+    week = {"oblast_name": F.col("oblast_name"), "oblast_pcode": F.col("oblast_pcode"),
+            "week_start": iso_week_start("event_date")}
+    return {
+        GOLD_CORROBORATION[1]: refresh(
+            lake, GOLD_CORROBORATION[1],
+            {"events": Feed(events, INCIDENT_KEY, day), "detections": Feed(fires, FIRE_KEY, seen)},
+            gold.thermal_event_corroboration),
+        GOLD_WEEKLY[1]: refresh(lake, GOLD_WEEKLY[1], {"events": Feed(events, INCIDENT_KEY, week)},
+                                gold.events_by_region_week),
+    }
+
+
+def refresh_gold_marts(spark: SparkSession, inputs: str, lake: lk.Lake | None = None) -> DataFrame:
+    """Build the gold marts, land new pulls and payloads, and recompute only the region-days and region-weeks that
+    they affect; return the refreshed corroboration mart.
+    """
+    ws = workspace(spark, inputs)
+    lake = lake or lk.Lake(spark, scratch_path(spark, "refresh"))
+    refresh_marts(lake, _merge_incidents(ws, lake, ws.table(INCIDENT_LANDED)),
+                  _merge_fires(ws, lake, ws.table(FIRE_LANDED)))
+    written = refresh_marts(lake, _merge_incidents(ws, lake, ingest.land_incident_pages(spark, inputs, lake=lake)),
+                            _merge_fires(ws, lake, ingest.land_fire_payloads(spark, inputs, lake=lake)))
+    log.info("refreshed gold marts, rows written: %s", written)
+    return stored_mart(lake, GOLD_CORROBORATION[1], PANEL_KEY)

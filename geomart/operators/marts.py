@@ -14,11 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomart.functions.calendar import iso_week, iso_week_start, iso_year
-
-
-# Decimals of a region-day's total radiative power.  Rounding the finished sum
-# hides the order in which rows reached the aggregate.
-FRP_DECIMALS = 6
+from geomart.functions.stats import steady_sum
 
 
 def window_bounds(start: str | dt.date, days: int) -> tuple[dt.date, dt.date]:
@@ -57,7 +53,7 @@ def daily_detections(silver_fires: DataFrame, region_col: str = "oblast_name",
     return (
         rows.groupBy(F.col(region_col).alias("oblast_name"), day.alias("day"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_detections"),
-             F.coalesce(F.round(F.sum("frp"), FRP_DECIMALS), F.lit(0.0)).alias("total_frp"))
+             F.coalesce(steady_sum("frp"), F.lit(0.0)).alias("total_frp"))
     )
 
 
@@ -82,6 +78,36 @@ def corroboration_panel(events_daily: DataFrame, detections_daily: DataFrame) ->
     return presence_flags(filled)
 
 
+PANEL_KEY = ["oblast_name", "day"]
+PANEL_MEASURES = ["n_events", "fatalities", "n_detections", "total_frp"]
+# Sums of the same values may differ by this share, depending on their order.
+SAME_SUM = 1e-9
+
+
+def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Region-days that one build of the panel lacks, or whose measures differ between the two.
+
+    ``change`` is ``added``, ``removed`` or ``revised``; a build without the
+    region-day counts as zeros and false.
+    """
+    measures = [*PANEL_MEASURES, "corroborated"]
+
+    def side(df: DataFrame, suffix: str) -> DataFrame:
+        return df.select(*PANEL_KEY, *[F.col(c).alias(f"{c}_{suffix}") for c in measures],
+                         F.lit(True).alias(f"_{suffix}"))
+
+    joined = side(before, "before").join(side(after, "after"), PANEL_KEY, "full")
+    a, b = F.coalesce("total_frp_before", F.lit(0.0)), F.coalesce("total_frp_after", F.lit(0.0))
+    differs = F.abs(a - b) > SAME_SUM * F.greatest(F.abs(a), F.abs(b))
+    for c in PANEL_MEASURES[:3]:
+        differs |= F.col(f"{c}_before") != F.col(f"{c}_after")
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed").when(differs, "revised")
+    return joined.withColumn("change", change).where("change IS NOT NULL").select(
+        *PANEL_KEY, "change",
+        *[F.coalesce(f"{c}_{s}", F.lit(False if c == "corroborated" else 0)).cast(after.schema[c].dataType)
+          .alias(f"{c}_{s}") for c in measures for s in ("before", "after")])
+
+
 def corroboration_rate(panel: DataFrame) -> DataFrame:
     """Event-days, corroborated days and their ratio (NULL with no event-days)."""
     return panel.agg(

@@ -12,6 +12,7 @@ over the same inputs read its tables and build only what has changed inputs.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import hashlib
 
@@ -21,7 +22,7 @@ from geomart.operators.spatial import DEFAULT_CELL_SIZE, RegionIndex, build_regi
 from geomart.plans import gold, silver
 from geomart.session import LAKE_CONF, scratch_path, use_utc
 from geomart.sources.boundaries import read_regions
-from geomart.sources.lake import Lake, utc_now
+from geomart.sources.lake import Lake, bronze_as_of, bronze_version, utc_now
 from geomart.tables import BOUNDARY_FEATURES, FIRE_LANDED, INCIDENT_LANDED, read_table
 
 SILVER_EVENTS = ("silver", "events")
@@ -58,6 +59,7 @@ class Workspace:
         self.inputs = inputs
         self.lake = Lake(spark, lake_root or spark.conf.get(LAKE_CONF, None) or scratch_path(spark, "lake"))
         self.cell_size = cell_size
+        self.as_of: dt.datetime | None = None
         self._index: RegionIndex | None = None
         self._index_of: tuple = ()
 
@@ -66,10 +68,17 @@ class Workspace:
 
     def bronze(self, name: str) -> DataFrame:
         """A bronze table: the input table plus any rows this lake has landed since."""
-        base = self.table(name)
+        rows = self.table(name)
         if self.lake.exists("bronze", name):
-            return base.unionByName(self.lake.read("bronze", name).select(*base.columns))
-        return base
+            rows = rows.unionByName(self.lake.read("bronze", name).select(*rows.columns))
+        return rows if self.as_of is None else bronze_as_of(rows, self.as_of)
+
+    def view(self, lake: Lake, as_of: dt.datetime | None = None) -> Workspace:
+        """The same inputs, built into another lake, from only what was loaded at or before ``as_of``."""
+        self.region_index()
+        other = copy.copy(self)
+        other.lake, other.as_of = lake, as_of
+        return other
 
     def state(self, *names: str) -> tuple:
         """Files, bytes and newest change of the input tables and of what this lake landed in them."""
@@ -90,24 +99,27 @@ class Workspace:
 
     def _stored(self, key: tuple[str, str], build, rebuild: bool, built_at: dt.datetime | None) -> DataFrame:
         """The stored table, built anew when asked for or when an input has changed since."""
-        origin = repr((self.inputs, self.cell_size, self.state(*SOURCES[key])))
+        origin = repr((self.inputs, self.cell_size, self.as_of, self.state(*SOURCES[key])))
         mark = hashlib.sha256(origin.encode()).hexdigest()[:16]
         builds = self.lake.builds(*key)
         if rebuild or not builds or not builds[-1].endswith(mark):
             return self.lake.overwrite(build(), *key, built_at=built_at or utc_now(), mark=mark)
         return self.lake.read(*key, build=builds[-1])
 
-    def find(self, name: str, build: str | None = None) -> DataFrame:
-        """An input table by name, or a built one by layer and name (``gold/events_by_oblast_week``).
+    def find(self, name: str, build: str | None = None, version: int | None = None) -> DataFrame:
+        """An input table by name, or a stored one by layer and name (``gold/events_by_oblast_week``).
 
-        ``build`` names an earlier build of a built table.
+        Of a silver or gold table, ``build`` or ``version`` picks an earlier
+        build; of a bronze one, ``version`` gives its state after that load.
         """
         builders = {SILVER_EVENTS: self.silver_events, SILVER_DETECTIONS: self.silver_detections,
                     GOLD_WEEKLY: self.weekly_mart, GOLD_CORROBORATION: self.corroboration_mart}
         key = tuple(name.split("/"))
-        if key not in builders:
-            return self.table(name)
-        return self.lake.read(*key, build=build) if build else builders[key]()
+        if key in builders:
+            earlier = build is not None or version is not None
+            return self.lake.read(*key, build=build, version=version) if earlier else builders[key]()
+        rows = self.bronze(key[1]) if key[0] == "bronze" else self.table(name)
+        return rows if version is None else bronze_version(rows, version)
 
     def silver_events(self, rebuild: bool = False, built_at: dt.datetime | None = None) -> DataFrame:
         return self._stored(SILVER_EVENTS,
@@ -123,6 +135,11 @@ class Workspace:
         return self._stored(GOLD_WEEKLY, lambda: gold.events_by_region_week(self.silver_events()),
                             rebuild, built_at)
 
+    def build_all(self, built_at: dt.datetime | None = None) -> None:
+        """Build and store every silver and gold table anew."""
+        for build in (self.silver_events, self.silver_detections, self.weekly_mart, self.corroboration_mart):
+            build(rebuild=True, built_at=built_at)
+
     def corroboration_mart(self, rebuild: bool = False, built_at: dt.datetime | None = None) -> DataFrame:
         return self._stored(GOLD_CORROBORATION,
                             lambda: gold.thermal_event_corroboration(self.silver_events(), self.silver_detections()),

@@ -58,9 +58,12 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+RUN_TIME = "%Y%m%dT%H%M%S%fZ"
+
+
 def new_run_id(instant: dt.datetime | None = None) -> str:
     """A sortable, unique name for one write: UTC time, then a random suffix."""
-    return (instant or utc_now()).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    return (instant or utc_now()).strftime(RUN_TIME) + "-" + uuid.uuid4().hex[:8]
 
 
 class Lake:
@@ -82,9 +85,17 @@ class Lake:
         base = f"{self.path(layer, table)}/_builds"
         return [b for b in child_folders(self.spark, base) if path_exists(self.spark, f"{base}/{b}/_SUCCESS")]
 
-    def read(self, layer: str, table: str, build: str | None = None) -> DataFrame:
-        """The current state of a stored table, or a given earlier build of a derived one."""
+    def versions(self, layer: str, table: str) -> list[tuple[int, str, dt.datetime]]:
+        """Version number, name and UTC instant of a derived table's builds; version 0 is the oldest."""
+        return [(i, b, dt.datetime.strptime(b.split("-")[0], RUN_TIME)) for i, b in enumerate(self.builds(layer, table))]
+
+    def read(self, layer: str, table: str, build: str | None = None, version: int | None = None) -> DataFrame:
+        """The current state of a stored table, or an earlier build of a derived one by name or version number."""
         builds = self.builds(layer, table) if layer != "bronze" else []
+        if version is not None:
+            if not 0 <= version < len(builds):
+                raise ValueError(f"{layer}/{table} has {len(builds)} versions, numbered from 0; there is no {version}")
+            build = builds[version]
         if build is not None or builds:
             chosen = build or builds[-1]
             return self.spark.read.format(self.fmt).load(f"{self.path(layer, table)}/_builds/{chosen}")
@@ -156,6 +167,12 @@ def load_history(tables: dict[str, DataFrame]) -> DataFrame:
                         "_ingested_at", "_source", "n_rows")
 
 
+def bronze_version(bronze: DataFrame, version: int) -> DataFrame:
+    """A bronze table as it stood after the load that ``load_history`` gives this number."""
+    loads = load_history({"t": bronze}).where(F.col("version") <= version).select("_ingested_at", "_source")
+    return bronze.join(loads, ["_ingested_at", "_source"], "left_semi").select(*bronze.columns)
+
+
 def bronze_as_of(bronze: DataFrame, instant: dt.datetime) -> DataFrame:
     """Bronze rows loaded at or before ``instant`` (UTC).
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.parsing import strict_date
@@ -22,10 +22,17 @@ OPTIONAL_EXTRA_FIELDS = ["civilian_targeting"]
 
 
 def record_schema(fields: Sequence[str]) -> str:
-    cols = ", ".join(f"`{f}`: string" for f in fields)
+    cols = ", ".join(f"`{f}`: variant" for f in fields)
     return f"struct<data: array<struct<{cols}>>>"
 
 
+def json_text(value: str) -> Column:
+    """A JSON value as text: a string as it is, a number as its shortest decimal text (3.0 and 3e0 give 3)."""
+    text = F.try_variant_get(value, "$", "string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(F.schema_of_variant(value) == "DOUBLE", F.coalesce(plain, text)).otherwise(text)
+
+
 def flatten_pages(pages: DataFrame, fields: Sequence[str] = (*INCIDENT_FIELDS, *OPTIONAL_EXTRA_FIELDS),
                   keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per element of each page's data array, all fields as text.
@@ -34,7 +41,7 @@ def flatten_pages(pages: DataFrame, fields: Sequence[str] = (*INCIDENT_FIELDS, *
     record repeated on two pages gives two rows.
     """
     parsed = pages.select(*keep, F.from_json("body", record_schema(fields)).alias("__j"))
-    return parsed.select(*keep, F.inline("__j.data")).select(*keep, *fields)
+    return parsed.select(*keep, F.inline("__j.data")).select(*keep, *[json_text(f).alias(f) for f in fields])
 
 
 def filter_feed(records: DataFrame, countries: Sequence[str], start: str | dt.date,
