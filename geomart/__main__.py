@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geomart.jobs import analysis, ingest, lakehouse, marts
+from geomart.jobs import analysis, ingest, lakehouse, marts, places
 from geomart.session import LAKE_CONF
 from geomart.streaming import landing
 
@@ -29,7 +29,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job by name."""
     out: dict[str, Job] = {}
-    for module in (marts, analysis, ingest, lakehouse, landing):
+    for module in (marts, places, analysis, ingest, lakehouse, landing):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__

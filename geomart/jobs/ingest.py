@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from geomart.functions.parsing import strict_date
+from geomart.operators.coverage import coverage_gaps
 from geomart.plans.landing import AREA, COUNTRIES, FEED_START, land_detections, land_incidents, landed_rows
 from geomart.plans.workspace import workspace
 from geomart.session import scratch_path
@@ -59,6 +60,13 @@ def tile_backfill_requests(spark: SparkSession, inputs: str) -> DataFrame:
     return tiles
 
 
+def fire_coverage_gaps(spark: SparkSession, inputs: str) -> DataFrame:
+    """Runs of days for which a sensor was asked but delivered nothing, so that they can be requested again."""
+    ws = workspace(spark, inputs)
+    tiles, _ = pl.tile_requests(ws.table(BACKFILL_REQUESTS))
+    return coverage_gaps(tiles, ws.table(FIRE_PAYLOADS), ws.table(FIRE_LANDED))
+
+
 def parse_fire_payloads(spark: SparkSession, inputs: str) -> DataFrame:
     """Every data line of every non-notice payload, typed, matched to its own header."""
     return pl.parse_payloads(workspace(spark, inputs).table(FIRE_PAYLOADS))

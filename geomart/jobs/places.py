@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomart.operators import places
+from geomart.operators import places, regions
+from geomart.operators.marts import window_bounds
 from geomart.plans.gold import CORROBORATION_DAYS, CORROBORATION_START
-from geomart.plans.workspace import workspace
+from geomart.plans.workspace import Workspace, workspace
+from geomart.sources.boundaries import read_regions
+from geomart.tables import BOUNDARY_FEATURES
 
 # An incident and a detection this close may be one event.
 MATCH_KM = 10.0
@@ -26,3 +30,31 @@ def match_incidents_to_fires(spark: SparkSession, inputs: str) -> DataFrame:
 def group_fires(spark: SparkSession, inputs: str) -> DataFrame:
     """Distinct fires: detections of a day joined by steps of at most 1 km, whatever their sensor."""
     return places.distinct_fires(workspace(spark, inputs).silver_detections(), FIRE_KM)
+
+
+def _regions(ws: Workspace) -> DataFrame:
+    return read_regions(ws.table(BOUNDARY_FEATURES))
+
+
+def region_density(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each region's area on the globe, and its incidents and detections per 1,000 square kilometres."""
+    ws = workspace(spark, inputs)
+    return regions.region_density(_regions(ws), ws.corroboration_mart())
+
+
+def spatial_lag_correlation(spark: SparkSession, inputs: str) -> DataFrame:
+    """Whether incidents go with detections in their own region more than with those in the regions next door."""
+    ws = workspace(spark, inputs)
+    return regions.spatial_lag_correlation(_regions(ws), ws.corroboration_mart())
+
+
+def corroboration_vs_chance(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each region's corroborated days beside the number that chance alone would give, and how likely that is."""
+    lo, hi = window_bounds(CORROBORATION_START, CORROBORATION_DAYS)
+    panel = workspace(spark, inputs).corroboration_mart().where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    return regions.corroboration_vs_chance(panel, CORROBORATION_DAYS)
+
+
+def region_week_heatmap(spark: SparkSession, inputs: str) -> DataFrame:
+    """Weekly incidents per region and ISO year as a grid, one column per ISO week."""
+    return regions.region_week_heatmap(workspace(spark, inputs).weekly_mart())

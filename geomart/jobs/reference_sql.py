@@ -116,7 +116,7 @@ ev_daily AS (
   GROUP BY 1, 2),
 fire_daily AS (
   SELECT oblast_name, CAST(acq_datetime AS DATE) AS day, count(*) AS n_detections,
-         COALESCE(round(sum(frp), 6), 0.0) AS total_frp
+         COALESCE(sum(CAST(frp AS DECIMAL(38, 12)))::DOUBLE, 0.0) AS total_frp
   FROM silver_fires WHERE oblast_name IS NOT NULL AND acq_datetime IS NOT NULL GROUP BY 1, 2),
 mart AS (
   SELECT COALESCE(e.oblast_name, f.oblast_name) AS oblast_name, COALESCE(e.day, f.day) AS day,
@@ -714,3 +714,91 @@ r AS (SELECT lag, count(*) AS n, CASE WHEN count(*) >= 3 AND min(x) < max(x) AND
 SELECT CAST(l.lag AS INTEGER) AS lag, CAST(COALESCE(r.n, 0) AS BIGINT) AS n_pairs, r.rho,
        {_t_p('r.rho', 'COALESCE(r.n, 0)')} AS p
 FROM lags l LEFT JOIN r USING (lag)""")
+
+
+_KM = """2 * 6371 * asin(least(1, sqrt(pow(sin(radians(f.latitude - e.latitude) / 2), 2)
+  + cos(radians(e.latitude)) * cos(radians(f.latitude)) * pow(sin(radians(f.longitude - e.longitude) / 2), 2))))"""
+
+MATCH_INCIDENTS_TO_FIRES = _with(SILVER_CTES + f""",
+e AS (SELECT * FROM silver_events WHERE event_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+      AND latitude IS NOT NULL AND longitude IS NOT NULL),
+places AS (SELECT DISTINCT event_date, latitude, longitude FROM e WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+f AS (SELECT *, CAST(acq_datetime AS DATE) AS day FROM silver_fires WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+pairs AS (SELECT e.*, {_KM} AS km FROM places e JOIN f ON f.day = e.event_date),
+near AS (SELECT event_date, latitude, longitude, count(*) AS n, min(km) AS km FROM pairs WHERE km <= 10 GROUP BY 1, 2, 3)""", """
+SELECT event_id_cnty, event_date, oblast_name, CAST(COALESCE(n, 0) AS BIGINT) AS n_fires, km AS nearest_km
+FROM e LEFT JOIN near USING (event_date, latitude, longitude)""")
+
+FIRE_COVERAGE_GAPS = f"""
+WITH tiles AS ({_TILES}),
+asked AS (SELECT DISTINCT sensor_source, CAST(chunk_start + CAST(d AS INTEGER) AS DATE) AS day
+          FROM (SELECT *, unnest(range(span_days)) AS d FROM tiles)),
+covered AS (
+  SELECT t.sensor_source, CAST(chunk_start + CAST(d AS INTEGER) AS DATE) AS day FROM (SELECT *, unnest(range(span_days)) AS d FROM tiles) t
+  JOIN fire_payloads p ON p.request_id = t.request_id AND p.chunk_no = t.chunk_no WHERE contains(lower(p.body), 'latitude')
+  UNION SELECT sensor_source, {_strict_date("acq_date")} FROM fire_landed),
+missing AS (SELECT * FROM asked a WHERE NOT EXISTS (
+  SELECT 1 FROM covered c WHERE c.sensor_source = a.sensor_source AND c.day = a.day)),
+marked AS (SELECT *, sum(CASE WHEN before = day - 1 THEN 0 ELSE 1 END) OVER (PARTITION BY sensor_source ORDER BY day) AS run
+  FROM (SELECT *, lag(day) OVER (PARTITION BY sensor_source ORDER BY day) AS before FROM missing))
+SELECT sensor_source, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days
+FROM marked GROUP BY sensor_source, run"""
+
+REGION_WEEK_HEATMAP = _with(MART_CTES, "SELECT oblast_name, oblast_pcode, iso_year, " + ", ".join(
+    f"CAST(COALESCE(sum(n_events) FILTER (iso_week = {w}), 0) AS BIGINT) AS w{w:02d}" for w in range(1, 54))
+    + " FROM weekly GROUP BY 1, 2, 3")
+
+CORROBORATION_VS_CHANCE = _with(MART_CTES + """,
+per AS (
+  SELECT oblast_name, count(*) FILTER (has_events) AS event_days, count(*) FILTER (has_detections) AS fire_days,
+         count(*) FILTER (corroborated) AS corroborated_days
+  FROM mart WHERE day BETWEEN DATE '2025-06-01' AND DATE '2025-06-30' GROUP BY 1),
+terms AS (
+  SELECT oblast_name, sum(exp(lgamma(f + 1) - lgamma(i + 1) - lgamma(f - i + 1) + lgamma(31 - f)
+    - lgamma(e - i + 1) - lgamma(31 - f - e + i) - lgamma(31) + lgamma(e + 1) + lgamma(31 - e))) AS p
+  FROM (SELECT oblast_name, event_days AS e, fire_days AS f, unnest(range(corroborated_days, 31)) AS i FROM per)
+  WHERE i <= e AND i <= f AND e - i <= 30 - f GROUP BY 1),
+every AS (
+  SELECT per.*, event_days * fire_days / 30.0::DOUBLE AS expected_days,
+         CASE WHEN corroborated_days = 0 THEN 1.0 ELSE p END AS p FROM per LEFT JOIN terms USING (oblast_name)
+  UNION ALL
+  SELECT 'ALL', COALESCE(sum(event_days), 0), COALESCE(sum(fire_days), 0), COALESCE(sum(corroborated_days), 0),
+         COALESCE(sum(event_days * fire_days / 30.0::DOUBLE), 0), NULL FROM per)""", """
+SELECT oblast_name, CAST(event_days AS BIGINT) AS event_days, CAST(fire_days AS BIGINT) AS fire_days,
+       CAST(corroborated_days AS BIGINT) AS corroborated_days, expected_days,
+       CASE WHEN expected_days > 0 THEN corroborated_days / expected_days END AS lift, p FROM every""")
+
+# The integral of the sine of the latitude along each edge, ring by ring.
+REGION_DENSITY = _with(MART_CTES + """,
+parts AS (SELECT feature_index, shape_name, unnest(polys) AS rings FROM regions WHERE shape_name IS NOT NULL),
+one_ring AS (SELECT shape_name, i, rings[i] AS ring FROM parts, range(1, len(rings) + 1) t(i)),
+ring_area AS (
+  SELECT shape_name, CASE WHEN i = 1 THEN 1 ELSE -1 END * abs(list_sum([
+    radians(ring[k % len(ring) + 1][1] - ring[k][1]) * CASE WHEN ring[k % len(ring) + 1][2] = ring[k][2] THEN sin(radians(ring[k][2]))
+      ELSE sin(radians(ring[k][2] + ring[k % len(ring) + 1][2]) / 2) * sin(radians(ring[k % len(ring) + 1][2] - ring[k][2]) / 2)
+           / (radians(ring[k % len(ring) + 1][2] - ring[k][2]) / 2) END
+    FOR k IN range(1, len(ring) + 1)])) * 6371 * 6371 AS area FROM one_ring),
+areas AS (SELECT n.shape_name AS oblast_name, COALESCE(sum(area), 0) AS area_km2
+          FROM (SELECT DISTINCT shape_name FROM regions WHERE shape_name IS NOT NULL) n LEFT JOIN ring_area USING (shape_name) GROUP BY 1),
+totals AS (SELECT oblast_name, sum(n_events) AS events, sum(n_detections) AS detections FROM mart GROUP BY 1)""", """
+SELECT oblast_name, area_km2, CAST(COALESCE(events, 0) AS BIGINT) AS events, CAST(COALESCE(detections, 0) AS BIGINT) AS detections,
+       CASE WHEN area_km2 <> 0 THEN COALESCE(events, 0) / area_km2 * 1000 END AS events_per_1000_km2,
+       CASE WHEN area_km2 <> 0 THEN COALESCE(detections, 0) / area_km2 * 1000 END AS detections_per_1000_km2
+FROM areas LEFT JOIN totals USING (oblast_name)""")
+
+SPATIAL_LAG_CORRELATION = _with(MART_CTES + """,
+sides AS (
+  SELECT DISTINCT shape_name, least([x1, y1], [x2, y2]) AS a, greatest([x1, y1], [x2, y2]) AS b
+  FROM edges JOIN regions USING (feature_index) WHERE shape_name IS NOT NULL AND (x1 <> x2 OR y1 <> y2)),
+next_to AS (SELECT DISTINCT s.shape_name AS region, t.shape_name AS neighbour FROM sides s JOIN sides t
+            ON s.a = t.a AND s.b = t.b AND s.shape_name <> t.shape_name),
+value AS (
+  SELECT m.n_events, m.n_detections AS own, (SELECT sum(COALESCE(o.n_detections, 0)) / count(*) FROM next_to
+    LEFT JOIN mart o ON o.oblast_name = neighbour AND o.day = m.day WHERE region = m.oblast_name) AS neighbours
+  FROM mart m WHERE m.oblast_name IN (SELECT region FROM next_to)),
+long AS (SELECT 'own' AS scope, n_events AS x, own AS y FROM value UNION ALL SELECT 'neighbours', n_events, neighbours FROM value),
+ranked AS (
+  SELECT scope, rank() OVER (PARTITION BY scope ORDER BY x) + (count(*) OVER (PARTITION BY scope, x) - 1) / 2.0::DOUBLE AS rx,
+         rank() OVER (PARTITION BY scope ORDER BY y) + (count(*) OVER (PARTITION BY scope, y) - 1) / 2.0::DOUBLE AS ry FROM long),
+r AS (SELECT scope, count(*) AS n, corr(rx, ry) AS rho FROM ranked GROUP BY scope)""",
+    f"SELECT scope, n, rho, {_t_p('rho', 'n')} AS p FROM r")

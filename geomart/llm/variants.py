@@ -21,10 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomart.llm.common import LOWER, WordTable, stored
+from geomart.llm.common import LOWER, stored
 
 #: Letters of Latin alphabets, up to code point 255.
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
+RUN = re.compile("([A-Za-zÀ-ÿ]+)")
+OTHER = re.compile("[^A-Za-zÀ-ÿ]")
+
+#: Code points of a text that are taken apart at a time.
+PIECE = 100_000
 
 #: Stretches that a word is cut into.
 STRETCHES = 4
@@ -33,25 +37,47 @@ STRETCHES = 4
 TILE = 2_000
 
 #: Code points compared at a time.
-AT_ONCE = 8_000_000
+AT_ONCE = 2_000_000
+
+#: Distinct runs that a task counts before it passes the counts on.
+COUNTED = 50_000
 
 PAIRS = "a string, a_n long, b string, b_n long"
 
 
+def pieces(text: str) -> Iterator[list[str]]:
+    """The text in order, as lists whose odd places hold the runs of letters."""
+    at = 0
+    while at < len(text):
+        cut = OTHER.search(text, at + PIECE)
+        stop = cut.start() if cut else len(text)
+        yield RUN.split(text[at:stop])
+        at = stop
+
+
+def small(run: str) -> str:
+    """Makes capitals A to Z small."""
+    return run.lower() if run.isascii() else run.encode("latin-1").translate(LOWER).decode("latin-1")
+
+
 def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> DataFrame:
     """word and n of every run of letters, capitals A to Z made small."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        small = WordTable(lambda run: run.encode("latin-1").translate(LOWER).decode("latin-1"))
+        runs: Counter[str] = Counter()
+
+        def counted() -> pd.DataFrame:
+            words = pd.Series(map(small, runs), dtype=object)
+            return pd.DataFrame({"word": words, "n": list(runs.values())})
+
         for batch in batches:
-            runs: Counter[str] = Counter()
             for text in batch["text"]:
-                runs.update(RUN.findall(text))
-            words: Counter[str] = Counter()
-            for run, n in runs.items():
-                if len(run) >= min_length:
-                    words[small[run]] += n
-            yield pd.DataFrame({"word": pd.Series(list(words), dtype=object), "n": list(words.values())})
+                for parts in pieces(text):
+                    runs.update([run for run in parts[1::2] if len(run) >= min_length])
+                    if len(runs) > COUNTED:
+                        yield counted()
+                        runs.clear()
+        yield counted()
 
     words = docs.where("text is not null").select("text").mapInPandas(count, "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)

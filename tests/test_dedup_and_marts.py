@@ -139,3 +139,25 @@ def test_long_alias_maps_join_as_a_table(spark):
     aliases = {f"a{i}": f"A{i}" for i in range(200)}
     got = [r[0] for r in reports.remap_names(df, aliases).collect()]
     assert sorted(got, key=str) == sorted(["A1", "b", None], key=str)
+
+
+def test_hypergeometric_tail_matches_exact_fractions(spark):
+    from fractions import Fraction
+    from math import comb
+
+    from geomart.functions.stats import hypergeometric_tail
+
+    cases = [(m, d, x) for m in range(0, 31, 5) for d in range(0, 31, 6) for x in range(0, 31, 4)] + [(29, 29, 28), (15, 15, 15)]
+    df = spark.createDataFrame(cases, "m long, d long, x long")
+    for r in df.select("*", hypergeometric_tail(30, "m", "d", "x").alias("p")).collect():
+        ways = sum(comb(r.m, i) * comb(30 - r.m, r.d - i) for i in range(r.x, min(r.m, r.d) + 1))
+        assert abs(r.p - Fraction(ways, comb(30, r.d))) <= 1e-14 * max(r.p, 1e-300)
+
+
+def test_sums_keep_small_values_and_do_not_depend_on_order(spark):
+    from geomart.functions.stats import steady_sum
+
+    values = [0.1, 0.2, 0.3, 4e-7, None]
+    for v in (values, values[::-1]):
+        assert spark.createDataFrame([(x,) for x in v], "v double").coalesce(1).agg(steady_sum("v")).first()[0] == 0.6000004
+    assert spark.createDataFrame([(1e300,), (2.0,)], "v double").agg(steady_sum("v")).first()[0] == 1e300

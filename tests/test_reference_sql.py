@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from geomart.jobs import analysis, ingest, lakehouse, marts
+from geomart.jobs import analysis, ingest, lakehouse, marts, places
 from geomart.jobs import reference_sql as sql
 from geomart.streaming import landing
 
@@ -74,6 +74,12 @@ CASES = {
     "upsert_silver_fires": (lakehouse.upsert_silver_fires, sql.UPSERT_SILVER_FIRES),
     "pearson_events_fires": (analysis.pearson_events_fires, sql.PEARSON_EVENTS_FIRES),
     "spearman_events_fires": (analysis.spearman_events_fires, sql.SPEARMAN_EVENTS_FIRES),
+    "match_incidents_to_fires": (places.match_incidents_to_fires, sql.MATCH_INCIDENTS_TO_FIRES),
+    "fire_coverage_gaps": (ingest.fire_coverage_gaps, sql.FIRE_COVERAGE_GAPS),
+    "region_week_heatmap": (places.region_week_heatmap, sql.REGION_WEEK_HEATMAP),
+    "corroboration_vs_chance": (places.corroboration_vs_chance, sql.CORROBORATION_VS_CHANCE),
+    "region_density": (places.region_density, sql.REGION_DENSITY),
+    "spatial_lag_correlation": (places.spatial_lag_correlation, sql.SPATIAL_LAG_CORRELATION),
     "lag_significance": (analysis.lag_significance, sql.LAG_SIGNIFICANCE),
 }
 

@@ -161,3 +161,11 @@ def test_payload_values_may_be_quoted(spark):
     df = spark.createDataFrame([(1, "A", body)], "payload_id bigint, sensor_source string, body string")
     r = pl.parse_payloads(df).collect()[0]
     assert (r["acq_date"], r["satellite"], r["frp"], r["acq_time"]) == ("2025-06-02", 'N, "20"', 1.5, 5)
+
+
+def test_json_numbers_become_their_shortest_text(spark):
+    from geomart.sources.pages import flatten_pages
+
+    body = '{"data": [{"a": 3, "b": 3.0, "c": 1e2, "d": "3.0", "e": null, "f": 0.50, "g": 1.5e10, "h": -2.50e-3}]}'
+    row = flatten_pages(spark.createDataFrame([(1, body)], "page_id long, body string"), list("abcdefghi")).first()
+    assert tuple(row)[1:] == ("3", "3", "100", "3.0", None, "0.5", "15000000000", "-0.0025", None)
