@@ -1,6 +1,7 @@
 """Main text of web pages, by their markup and by comparison with the neighbouring page of the site.
 
-Markup tells most of a page's frame: menus, headers, footers, forms and the like. What it doesn't mark
+Markup tells most of a page's frame: menus, headers, footers, forms and the like. An element that looks like
+frame but holds the main article, or most of the text of a page without one, counts as text. What markup doesn't tell
 shows when pages of one host are compared: each page is paired with the one whose URL path comes next
 to its own and whose lines differ, their lines are aligned by longest common subsequence, and lines that
 both share go, unless they stand inside an article that the page marks as such. A neighbour that shares
@@ -14,7 +15,7 @@ its host, or with an unreadable URL, is judged by its markup; repeated rows each
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -32,6 +33,17 @@ CODE = {"script", "style", "noscript", "template", "svg", "iframe", "object", "c
 #: Elements that frame a page.
 FRAME = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "header"}
 
+#: Elements that frame a page unless they hold most of its text.
+WRAPPERS = {"form", "header"}
+
+#: Elements whose end tag may be missing: the next of the group ends one, unless a new container lies between.
+ENDED_BY = {
+    **dict.fromkeys(["li"], ({"li"}, {"ul", "ol", "menu"})),
+    **dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(["td", "th"], ({"td", "th"}, {"tr", "table"})),
+    **dict.fromkeys(["tr"], ({"tr", "td", "th"}, {"table"})),
+}
+
 #: Elements that begin a new block of text.
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -49,37 +61,89 @@ FRAME_WORDS = set(
     "replies share sharing social newsletter subscribe signup related recommended widget pagination pager".split()
 )
 
+#: Those of them that mark what readers wrote.
+COMMENT_WORDS = {"comment", "comments", "disqus", "respond", "replies"}
+
 #: Lines of so many words are paragraphs.
 PARAGRAPH = 10
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|"""
+    r"""<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>""",
+    re.S,
 )
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 
 
-def is_frame(name: str, rest: str, in_article: bool) -> bool:
+@dataclass
+class Part:
+    """An element that may belong to the page's frame, or an article."""
+
+    article: bool
+    wrapper: bool = False  # keeps its text if it is most of the page's
+    comments: bool = False
+    within: tuple[int, ...] = ()  # the parts around it
+    words: int = 0
+
+
+def frame_part(name: str, rest: str, in_article: bool) -> Part | None:
     if name in FRAME and not (name == "header" and in_article):
-        return True
-    if name in ("html", "body", "article", "main") or not rest:
-        return False
+        return Part(False, name in WRAPPERS)
+    if name in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6") or not rest:
+        return None
     words = {w for m in NAMED.findall(rest) for w in re.split(r"[^a-z]+", m.lower())}
-    return bool(words & FRAME_WORDS) or bool(HIDDEN.search(rest))
+    if not words & FRAME_WORDS and not HIDDEN.search(rest):
+        return None
+    return Part(False, not HIDDEN.search(rest), bool(words & COMMENT_WORDS))
+
+
+def frame_of(parts: list[Part], paragraphs: int) -> set[int]:
+    """The parts that frame the page: those that hold neither its main article nor, without one, most of its text.
+
+    paragraphs: words in all paragraphs of the page.
+    """
+    articles = [i for i, p in enumerate(parts) if p.article]
+    if articles:
+
+        def rank(i: int) -> tuple:
+            around = [parts[k] for k in parts[i].within if not parts[k].article]
+            return not any(p.comments for p in around), not around, parts[i].words
+
+        spared = set(parts[max(articles, key=rank)].within)
+    else:
+        spared = {i for i, p in enumerate(parts) if p.wrapper and not p.comments and 2 * p.words > paragraphs}
+    return {i for i, p in enumerate(parts) if not p.article and i not in spared}
 
 
 def lines_of(html: str) -> list[tuple[str, bool, bool]]:
     """Every block of visible text, whether it belongs to the frame and whether it lies in an article."""
-    lines: list[tuple[str, bool, bool]] = []
+    lines: list[tuple[str, list[int]]] = []
     text: list[str] = []
-    frame: list[str] = []  # open elements from the one that began the frame
-    articles = at = 0
+    parts: list[Part] = []
+    opened: list[tuple[str, int | None]] = []  # elements not yet ended, and their part
+    paragraphs = at = 0
 
     def close() -> None:
+        nonlocal paragraphs
         if line := " ".join(unescape("".join(text)).split()):
-            lines.append((line, bool(frame), articles > 0))
+            within = [part for _, part in opened if part is not None]
+            lines.append((line, within))
+            if (words := len(line.split())) >= PARAGRAPH:
+                paragraphs += words
+                for part in within:
+                    parts[part].words += words
         text.clear()
 
+    def end(names: set[str], container: set[str]) -> None:
+        """Ends the innermost element of these names, if it lies in the innermost container."""
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i][0] in names:
+                del opened[i:]
+                return
+            if opened[i][0] in container:
+                return
+
     while m := TAG.search(html, at):
         text.append(html[at : m.start()])
         at = m.end()
@@ -88,25 +152,33 @@ def lines_of(html: str) -> list[tuple[str, bool, bool]]:
         name, ends = m["name"].lower(), bool(m["end"])
         if name in CODE and not ends:
             if not m["rest"].endswith("/"):
-                stop = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-                at = stop.end() if stop else at
+                stop = re.compile(rf"</{re.escape(name)}\s*>" + r"|(?=<body\b)" * (name == "head"), re.I).search(html, at)
+                at = stop.end() if stop else len(html) if name in ("script", "style") else at
             continue
         if name in BLOCKS:
             close()
+            if opened and opened[-1][0] == "p":
+                opened.pop()
         elif name == "br":
             text.append(" ")
-        if name in ("article", "main"):
-            articles = max(0, articles + (-1 if ends else 1))
         if ends:
-            if name in frame:
-                while frame.pop() != name:
-                    pass
-        elif name not in EMPTY and (frame or is_frame(name, m["rest"], articles > 0)):
-            if name not in ("p", "li") or not frame or frame[-1] != name:  # their end tags may be missing
-                frame.append(name)
+            end({name}, set())
+        elif name not in EMPTY:
+            if name in ENDED_BY:
+                end(*ENDED_BY[name])
+            within = tuple(part for _, part in opened if part is not None)
+            found = frame_part(name, m["rest"], any(parts[i].article for i in within))
+            if name in ("article", "main") and not (found and found.comments):
+                found = Part(True)
+            if found:
+                found.within = within
+                parts.append(found)
+            if found or name in BLOCKS:
+                opened.append((name, len(parts) - 1 if found else None))
     text.append(html[at:])
     close()
-    return lines
+    frame = frame_of(parts, paragraphs)
+    return [(line, not frame.isdisjoint(w), any(parts[i].article for i in w)) for line, w in lines]
 
 
 def common(a: list[int], b: list[int]) -> list[int]:

@@ -76,3 +76,30 @@ def test_copies_without_an_article_keep_their_text(spark):
         7: [*text[:2], text[3]],
         8: [text[4]],
     }
+
+
+def kept(html):
+    return [line for line, frame, _ in pages.lines_of(html) if not frame]
+
+
+LONG = "one two three four five six seven eight nine ten eleven"
+
+
+def test_wrappers_that_look_like_frame_keep_the_article():
+    article = f"<article><h1 class='entry-header'>Title</h1><p>{LONG}</p></article>"
+    for wrapper in ('div class="content with-sidebar"', "form", 'div class="page-header notice"', "header"):
+        end = wrapper.split()[0]
+        page = f"<nav>Menu</nav><{wrapper}>{article}</{end}><div class='comments'><article>{LONG * 5}</article></div>"
+        assert kept(page) == ["Title", LONG]
+        assert kept(f"<nav>Menu</nav><{wrapper}><h1>Title</h1><p>{LONG}</p></{end}><footer>Us</footer>") == ["Title", LONG]
+    assert kept(f"<aside><article>{LONG} {LONG}</article></aside><article>Short</article>") == ["Short"]
+    assert kept(f"<p>{LONG}</p><div id=comments><p>{LONG}</p><p>{LONG}</p></div>") == [LONG]
+
+
+def test_missing_end_tags():
+    assert kept("<article><p class='ad'>Buy<p>Main text<div>More</div></article>") == ["Main text", "More"]
+    assert kept("<ul><li class=ad>Buy<li>One<ul><li>Inner</ul><li class=ad>Two</ul>") == ["One", "Inner"]
+    assert kept("<table><tr><td class=ad>Buy<td>One<tr><td>Two</table>End") == ["One", "Two", "End"]
+    assert kept("<head><title>T</title><body><p>Text") == ["Text"]
+    assert kept("Text<script>var x = 'code'") == ["Text"]
+    assert kept("""<p title=it's>Text<p title="a > b" lang = 'c>d'>More""") == ["Text", "More"]
