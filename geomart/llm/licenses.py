@@ -2,7 +2,7 @@
 
 A notice with at most k edits, cut into k + 1 pieces, still holds one piece unchanged. So the exact
 pieces are looked up first, and only around a hit does a search with bounded errors check the whole
-notice and measure its edits and span.
+notice and measure its edits and span. The words that tell a licence from others must stand there as they are.
 
 Null or empty text: no words and no notices. Repeated rows each get their row.
 """
@@ -26,19 +26,25 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Short notices, in words, and their labels.
+#: Short notices, in words, and their labels. Words in capitals, and numbers, tell a licence from others: edits may not
+#: touch them.
 NOTICES = {
-    "released under the mit license": "mit",
+    "released under the MIT license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2": "apache-2",
-    "licensed under cc by nc": "cc-by-nc",
+    "released under the ISC license": "isc",
+    "licensed under the APACHE license version 2": "apache-2",
+    "licensed under CC BY NC": "cc-by-nc",
+    "licensed under CC BY SA": "cc-by-sa",
+    "licensed under CC BY ND": "cc-by-nd",
     "creative commons attribution noncommercial": "cc-by-nc",
     "creative commons attribution sharealike": "cc-by-sa",
-    "gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "gnu affero general public license": "agpl",
+    "released under the GPL license": "gpl",
+    "GNU general public license": "gpl",
+    "GNU lesser general public license": "lgpl",
+    "GNU affero general public license": "agpl",
+    "released under the BSD license": "bsd",
     "redistribution and use in source and binary forms": "bsd",
-    "mozilla public license": "mpl",
+    "MOZILLA public license": "mpl",
 }
 
 #: Characters of a notice for each edit allowed.
@@ -57,13 +63,14 @@ class NoticeSearch:
     def __init__(self, notices: dict[str, str]):
         self.notices, seeds = [], {}
         for text, label in notices.items():
-            text = text.encode().decode("latin-1")  # texts are searched as bytes, one character each
+            telling = {w.lower() for w in text.split() if w.isupper() or w.isdigit()}
+            text = text.lower().encode().decode("latin-1")  # texts are searched as bytes, one character each
             edits = len(text) // CHARS_PER_EDIT
             pattern = regex.compile(rf"(?b)\b(?:{regex.escape(text)}){{e<={edits}}}\b")
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(text[a:b], []).append((len(self.notices), a))
-            self.notices.append((text, label, edits, pattern))
+            self.notices.append((text, label, edits, pattern, telling))
         self.seeds = ahocorasick.Automaton()
         for piece, places in seeds.items():
             self.seeds.add_word(piece, (len(piece), places))
@@ -84,11 +91,12 @@ class NoticeSearch:
                     spans.append([start, stop])
         found = []
         for notice, spans in around.items():
-            whole, label, _, pattern = self.notices[notice]
+            whole, label, _, pattern, telling = self.notices[notice]
             for start, stop in spans:
                 for m in pattern.finditer(text, start, stop):
-                    edits = sum(m.fuzzy_counts)
-                    found.append((m.start(), m.end(), label, edits, 1 - edits / len(whole)))
+                    if telling <= set(m[0].split()):
+                        edits = sum(m.fuzzy_counts)
+                        found.append((m.start(), m.end(), label, edits, 1 - edits / len(whole)))
         return sorted(found)
 
 
