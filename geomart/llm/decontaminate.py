@@ -5,7 +5,7 @@ become typed placeholders. Windows of template words are joined by hash with tho
 Windows that follow each other in both texts are added up, also where words were put in, left out or
 swapped between them. Together they must fill the placeholders consistently: what is one value in the
 question is one value in the document. An item counts as found if they hold most of its words, or if many
-of them come in a row.
+of them come in a row that no other item has: instructions that several items share prove nothing on their own.
 
 Items shorter than a window, and those whose windows are all mostly placeholders, are found where all
 their words occur as they are. Null or empty texts hold and match nothing.
@@ -120,17 +120,24 @@ def windows_of(table: DataFrame, key: str, size: int, wanted: np.ndarray | None
 
 
 def best_match(
-    at: np.ndarray, place: np.ndarray, asked: np.ndarray, filled: np.ndarray, words: int, least_share: float, least_run: int
+    at: np.ndarray,
+    place: np.ndarray,
+    own: np.ndarray,
+    asked: np.ndarray,
+    filled: np.ndarray,
+    words: int,
+    least_share: float,
+    least_run: int,
 ) -> tuple[float, bool] | None:
     """Share of an item's words found in a document and whether slots were filled anew; none if not found.
 
-    at, place: where each common window starts in the item and in the document. asked, filled: the slot
-    values of its words in both.
+    at, place: where each common window starts in the item and in the document. own: whether no other item has it.
+    asked, filled: the slot values of its words in both.
     """
     size = asked.shape[1]
     shift = place - at
     order = np.lexsort((at, shift))
-    at, shift, asked, filled = at[order], shift[order], asked[order], filled[order]
+    at, shift, special, asked, filled = at[order], shift[order], own[order], asked[order], filled[order]
     edges = np.flatnonzero(np.concatenate(([True], (np.diff(shift) != 0) | (np.diff(at) != 1), [True])))
     runs = [(int(at[a] + shift[a]), int(at[a]), int(at[b - 1]) + size, int(a), int(b)) for a, b in zip(edges, edges[1:])]
     runs.sort()
@@ -159,7 +166,7 @@ def best_match(
             own = np.concatenate((asked[a], asked[a + 1 : b, -1]))[new:].tolist()
             other = np.concatenate((filled[a], filled[a + 1 : b, -1]))[new:].tolist()
             pairs.update(zip(own, other))
-            told, longest = stop, max(longest, b - a)
+            told, longest = stop, max(longest, int(special[a:b].sum()))
         share = found[last][0] / words
         if len(pairs) == len({x for x, _ in pairs}) and (share >= least_share or longest >= least_run):
             matches.append((share, any(x != y for x, y in pairs)))
@@ -214,7 +221,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
     """doc_id, item_id, share of the item's words found, and whether slots were filled anew.
 
     docs: doc_id and text. benchmark: item_id and text. least_share: the share of an item's words that
-    common windows must hold. least_run: so many common windows in a row are enough below that share.
+    common windows must hold. least_run: so many common windows of the item's own in a row are enough
+    below that share.
     """
     items = stored(windows_of(benchmark, "item_id", window))
     total = items.select("hash").distinct().count()
@@ -227,6 +235,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
         hits = part if hits is None else hits.unionByName(part)
     if hits is None:
         hits = items.limit(0)
+    # Copies of an item count as one.
+    texts = items.groupBy("key").agg(F.xxhash64(F.sort_array(F.collect_set("hash"))).alias("text"))
+    owners = items.join(texts, "key").groupBy("hash").agg((F.countDistinct("text") == 1).alias("own"))
+    items = stored(items.join(owners, "hash"))
     told = F.explode(F.sequence("at", F.col("at") + window - 1))
     sizes = items.select("key", told.alias("word")).groupBy("key").agg(F.countDistinct("word").alias("words"))
     asked, filled = F.col("i.slots").alias("asked"), F.col("d.slots").alias("filled")
@@ -234,10 +246,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
         hits.alias("d")
         .join(items.alias("i"), F.col("d.hash") == F.col("i.hash"))
         .groupBy(F.col("d.key").alias("doc_id"), F.col("i.key").alias("item_id"))
-        .agg(F.collect_set(F.struct("i.at", F.col("d.at").alias("place"), asked, filled)).alias("x"))
+        .agg(F.collect_set(F.struct("i.at", F.col("d.at").alias("place"), "i.own", asked, filled)).alias("x"))
         .join(sizes.withColumnRenamed("key", "item_id"), "item_id")
         .where(F.size("x") >= F.least(F.col("words") * least_share / window, F.lit(least_run)))
-        .select("doc_id", "item_id", "words", "x.at", "x.place", F.flatten("x.asked").alias("asked"), F.flatten("x.filled").alias("filled"))
+        .select("doc_id", "item_id", "words", "x.at", "x.place", "x.own", F.flatten("x.asked").alias("asked"), F.flatten("x.filled").alias("filled"))
     )
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,7 +257,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_sha
             rows = []
             for r in batch.itertuples():
                 slots = r.asked.reshape(-1, window), r.filled.reshape(-1, window)
-                if best := best_match(r.at, r.place, *slots, r.words, least_share, least_run):
+                if best := best_match(r.at, r.place, r.own, *slots, r.words, least_share, least_run):
                     rows.append((r.doc_id, r.item_id, *best))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "share", "changed"])
 

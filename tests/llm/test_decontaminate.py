@@ -60,3 +60,13 @@ def test_items_without_a_usable_window_are_found_whole(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, False), (2, 2, 1.0, False)]
+
+
+def test_an_instruction_that_items_share_is_no_leak(spark):
+    rule = "Read the passage below and then choose the one of the four options that follow it which fits best."
+    stories = [" ".join(f"{name}{i}" for i in range(90)) for name in ("river", "stone", "cloud")]
+    items = [(i, f"{rule} {story}") for i, story in enumerate(stories)] + [(0, f"{rule} {stories[0]}")]
+    texts = [f"At school we heard: {rule} We did.", items[1][1], "Once " + " ".join(stories[2].split()[20:45]), f"{rule} and {stories[0][:200]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 0)}
