@@ -62,16 +62,15 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a long) of every document."""
+    """doc_id, version (of the text) and fingerprint (its 64 bits as a long) of every document."""
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(x, shingle_words) for x in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
+            yield batch[["doc_id", "version"]].assign(fingerprint=prints.view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInPandas(
-        compute, "doc_id long, fingerprint long"
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), text_bytes().alias("text"))
+    return rows.mapInPandas(compute, "doc_id long, version int, fingerprint long")
 
 
 def block_masks(count: int, radius: int) -> list[int]:
@@ -270,7 +269,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The documents, with only the one of smallest doc_id left of each component."""
-    found = near_duplicates(docs, shingle_words, radius)
-    firsts = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The documents, with only the one of smallest doc_id left of each group that links connect.
+
+    Different texts that share a doc_id, or have none, are documents of their own; of equal rows one stays.
+    """
+    prints = stored(fingerprints(docs, shingle_words))
+    distinct = stored(prints.select(F.col("fingerprint").alias("node"), "fingerprint").distinct())
+    groups = components(bucket_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first")
+    kept = (
+        prints.join(groups, "fingerprint", "left")
+        .groupBy(F.coalesce("component", "fingerprint"))
+        .agg(first)
+        .select(F.col("first.doc_id").alias("_id"), F.col("first.version").alias("_version"))
+    )
+    rows = docs.withColumn("_text", F.hash("text"))
+    match = rows["doc_id"].cast("long").eqNullSafe(kept["_id"]) & (rows["_text"] == kept["_version"])
+    return rows.join(kept, match, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)

@@ -99,3 +99,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert kept.count() == groups
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_documents_that_share_an_id_or_have_none_stay_if_their_texts_differ(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (7, texts[2])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame([(*r, *[None] * 4) for r in rows], COLUMNS)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, text) for i, text in rows[:5])
