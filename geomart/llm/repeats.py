@@ -163,11 +163,13 @@ class RepeatFinder:
         width, texts, found = self.length // 2 + 1, docs, []
         while True:
             runs = stored(texts.mapInPandas(self.runs(width), RUN_SCHEMA))
-            # Stored, so that the join below is one whose large partitions Spark can split.
+            # Seeds and groups are stored, so that Spark can split large partitions in the joins with them.
             seeds = stored(runs.groupBy("seed").count().where("count > 1").select("seed"))
             shared = stored(runs.join(seeds, "seed", "left_semi"))
-            groups = shared.groupBy("seed", "run").agg(
-                F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "windows")).alias("one")
+            groups = stored(
+                shared.groupBy("seed", "run").agg(
+                    F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "windows")).alias("one")
+                )
             )
             repeated = shared.join(groups.where("n > 1").select("seed", "run"), ["seed", "run"], "left_semi")
             end = F.col("start") + F.col("windows") - 1 + self.length
