@@ -88,7 +88,9 @@ def learn(labelled: DataFrame, per_language: int = 400, centroids: int = 4, most
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, most_chars))
     texts, languages = [], []
-    for name, text in sorted(sample_of_each(usable, "lang", "text", per_language).select("lang", "text").collect()):
+    # Copies of a text are all chosen or none; one of them is enough to learn from.
+    sample = sample_of_each(usable, "lang", "text", per_language).select("lang", "text").distinct()
+    for name, text in sorted(sample.collect()):
         if (found := counts(text)) is not None:
             texts.append(found)
             languages.append(name)

@@ -32,6 +32,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How that vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts may hold this token, whose id follows those of the vocabulary.
+END_OF_TEXT = "<|endoftext|>"
+
 #: Pieces returned to Spark at a time.
 PIECES_AT_ONCE = 1_000
 
@@ -41,7 +44,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 def encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {END_OF_TEXT: len(ranks)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenized(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = None, end_id: int = 0) -> DataFrame:
@@ -52,11 +56,11 @@ def tokenized(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = No
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)).encode_ordinary
+        vocabulary = encoding(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
         columns, rows = ["doc_id", "piece", "start", "length", "ids"], []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text), end_id], "<u4")
+                ids = np.array([*vocabulary.encode(text, allowed_special="all"), end_id], "<u4")
                 edges = [0, *range(len(ids) % capacity or min(len(ids), capacity), len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))

@@ -157,7 +157,7 @@ def learn(
     """
     # The sample is small whatever the labels' number, so the texts need no shuffle to find theirs.
     sample = sample_of_each(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "toxic", "doc_id", per_class)
-    rows = docs.where(F.length("text").between(1, most_chars)).join(F.broadcast(sample), "doc_id")
+    rows = docs.select("doc_id", "text").where(F.length("text").between(1, most_chars)).join(F.broadcast(sample), "doc_id")
     texts, truth = [], []
     for label, text in sorted(rows.select("toxic", text_bytes().alias("text")).collect()):
         texts.append(np.array([bucket(w) for w in bytes(text).translate(LOWER).split()], np.int64))

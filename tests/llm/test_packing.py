@@ -32,8 +32,7 @@ def test_round_trip(spark, capacity):
     packed = packing.pack(pieces, capacity).collect()
     check(packed, capacity)
     encoder = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    encoder.encode_special_tokens = True
-    expected = sorted((r[0], [*encoder.encode(r[1] or "").ids, 0]) for r in rows)
+    expected = sorted((r[0], [*encoder.encode(r[1] or "", add_special_tokens=False).ids, 0]) for r in rows)
     whole = defaultdict(list)
     for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
         ids = [int.from_bytes(r.ids[i : i + 4], "little") for i in range(0, len(r.ids), 4)]

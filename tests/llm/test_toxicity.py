@@ -74,3 +74,10 @@ def test_few_toxic_texts_do_not_move_the_thresholds():
     assert (net.thresholds == 0.5).all()
     toxicity.calibrate(net, texts, np.array([1.0] * 20 + [0.0] * 20))
     assert (net.thresholds < 0.5).all()
+
+
+def test_a_column_named_like_the_label_does_no_harm(spark):
+    docs = spark.createDataFrame([(i, f"{'bad' if i % 2 else 'good'} word {i}", i) for i in range(40)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(i, i % 2, 5) for i in range(40)], "doc_id long, toxic int, quality int")
+    kept = toxicity.without_toxic(docs, toxicity.learn(docs, labels))
+    assert kept.columns == docs.columns and kept.count() <= 40
