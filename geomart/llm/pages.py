@@ -214,10 +214,21 @@ def shared_lines(own: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([common(list(a), list(b)) if a is not None and b is not None else None for a, b in zip(own, other)])
 
 
-def framing(lines: list[tuple[str, bool, bool]], neighbours: list) -> set[int]:
-    """The lines shared with the first neighbour that is no near copy."""
-    words = {i: n for i, (line, frame, _) in enumerate(lines) if not frame and (n := len(line.split())) >= PARAGRAPH}
-    marked = any(article and not frame for _, frame, article in lines)
+@F.pandas_udf(T.StructType().add("text", "string").add("places", T.ArrayType(T.IntegerType())))
+def visible(html: pd.Series) -> pd.DataFrame:
+    """The lines outside the frame, with their places among all lines; ~place for those in an article."""
+    texts, places = [], []
+    for page in html:
+        lines = [(i, line, article) for i, (line, frame, article) in enumerate(lines_of(page)) if not frame]
+        texts.append("\n\n".join(line for _, line, _ in lines))
+        places.append([~i if article else i for i, _, article in lines])
+    return pd.DataFrame({"text": pd.Series(texts, dtype=object), "places": pd.Series(places, dtype=object)})
+
+
+def framing(lines: list[str], places: list[int], neighbours: list) -> set[int]:
+    """The places of the lines shared with the first neighbour that is no near copy."""
+    words = {i: n for i, line in zip(places, lines) if (n := len(line.split())) >= PARAGRAPH}
+    marked = any(i < 0 for i in places)
     for shared in neighbours:
         if shared is not None:
             gone = set(np.asarray(shared).tolist())
@@ -227,14 +238,15 @@ def framing(lines: list[tuple[str, bool, bool]], neighbours: list) -> set[int]:
 
 
 @F.pandas_udf(T.StringType())
-def main_text(html: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
-    def text(page: str, *neighbours) -> str:
-        lines = lines_of(page)
-        gone = framing(lines, neighbours)
-        kept = [line for i, (line, frame, article) in enumerate(lines) if not frame and (article or i not in gone)]
-        return "\n\n".join(kept)
+def main_text(texts: pd.Series, places: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    """Lines in an article stay, others only if the neighbour lacks them."""
 
-    return pd.Series([text(*row) for row in zip(html, before, after)])
+    def text(own: str, at: np.ndarray, *neighbours) -> str:
+        lines, at = own.split("\n\n"), at.tolist()
+        gone = framing(lines, at, neighbours)
+        return "\n\n".join(line for i, line in zip(at, lines) if i not in gone)
+
+    return pd.Series([text(*row) for row in zip(texts, places, before, after)], dtype=object)
 
 
 def neighbour_lines(pages: DataFrame) -> DataFrame:
@@ -282,6 +294,9 @@ def neighbour_lines(pages: DataFrame) -> DataFrame:
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url and text of every page; blocks are parted by an empty line."""
     shared = neighbour_lines(pages)
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.hash("html").alias("_version"))
+    # Only the visible lines meet their neighbours', not the whole pages.
+    lines = visible(F.coalesce("html", F.lit(""))).alias("lines")
+    rows = pages.select("page_id", "url", F.hash("html").alias("_version"), lines)
     match = rows["page_id"].eqNullSafe(shared["page_id"]) & (rows["_version"] == shared["version"])
-    return rows.join(shared, match, "left").select(rows["page_id"], "url", main_text("html", "before", "after").alias("text"))
+    text = main_text("lines.text", "lines.places", "before", "after").alias("text")
+    return rows.join(shared, match, "left").select(rows["page_id"], "url", text)
