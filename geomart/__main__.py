@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result as Parquet to this new folder instead of printing")
     rebuild = sub.add_parser("rebuild", help="land, rebuild silver and gold")
     rebuild.add_argument("--inputs", required=True)
-    rebuild.add_argument("--steps", default="silver,gold", help="all, or comma-separated: " + ",".join(lakehouse.STEPS))
+    rebuild.add_argument("--steps", default="all", help="all, or comma-separated: " + ",".join(lakehouse.STEPS))
     sql = sub.add_parser("sql", help="run SQL with one table bound as t")
     sql.add_argument("query")
     sql.add_argument("--inputs", required=True)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geomart.operators import profile, reports, stats
-from geomart.operators.marts import daily_incidents
+from geomart.operators import baselines, profile, reports, stats
+from geomart.operators.marts import daily_detections, daily_incidents
 from geomart.plans.gold import CORROBORATION_DAYS, CORROBORATION_START
 from geomart.plans.workspace import workspace
+from geomart.tables import BOUNDARY_FEATURES
 
 DAILY_MART = "thermal_event_corroboration"
 WEEKLY_MART = "events_by_oblast_week"
@@ -17,6 +19,10 @@ FRONT_LINE = ["Dolvitsa Oblast", "Chervan Oblast", "Marovsk Oblast"]
 MIN_EVENTS_FOR_RANKING = 50
 BOOTSTRAP_REPLICATES = 5000
 BOOTSTRAP_SEED = 42
+# A surge has more incidents than any of this many weeks before, and more than this many times their mean.
+SURGE_WEEKS, SURGE_TIMES = 12, 2
+# Days before and after that show how many fires are usual for the season.
+SEASON_DAYS = 5
 LAGS = [-3, -2, -1, 0, 1, 2, 3]
 SIGNIFICANCE_LAGS = [2, 3]
 
@@ -199,3 +205,17 @@ def loglog_fit(spark: SparkSession, inputs: str) -> DataFrame:
     """Least-squares fit of log detections on log incidents over region-days with both, and its R squared."""
     return stats.loglog_fit(_panel(spark, inputs), "n_events", "n_detections")
 
+
+
+def incident_surges(spark: SparkSession, inputs: str) -> DataFrame:
+    """Weeks in which incidents flare up in a region, against its own twelve weeks before."""
+    return baselines.incident_surges(_weekly(spark, inputs), SURGE_WEEKS, SURGE_TIMES)
+
+
+def fires_above_baseline(spark: SparkSession, inputs: str) -> DataFrame:
+    """Whether days with incidents have more fires than usual for the region and season more often than other days."""
+    ws = workspace(spark, inputs)
+    regions = ws.table(BOUNDARY_FEATURES).select(F.col("shape_name").alias("oblast_name"))
+    return baselines.fires_above_baseline(
+        regions, daily_incidents(ws.silver_events(), CORROBORATION_START, CORROBORATION_DAYS),
+        daily_detections(ws.silver_detections()), CORROBORATION_START, CORROBORATION_DAYS, SEASON_DAYS)

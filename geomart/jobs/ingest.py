@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geomart.functions.parsing import strict_date
 from geomart.operators.coverage import coverage_gaps
-from geomart.plans.landing import AREA, COUNTRIES, FEED_START, land_detections, land_incidents, landed_rows
+from geomart.plans.landing import (
+    AREA, COUNTRIES, FEED_START, land_detections, land_incidents, landed_rows, mend_incidents, mended_rows,
+)
 from geomart.plans.workspace import workspace
 from geomart.session import scratch_path
 from geomart.sources import pages as pg
 from geomart.sources import payloads as pl
 from geomart.sources.lake import Lake
-from geomart.tables import (
-    BACKFILL_REQUESTS, FIRE_LANDED, FIRE_PAYLOADS, INCIDENT_FIELDS, INCIDENT_LANDED, INCIDENT_PAGES,
-)
+from geomart.tables import BACKFILL_REQUESTS, FIRE_LANDED, FIRE_PAYLOADS, INCIDENT_LANDED, INCIDENT_PAGES
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,7 @@ def filter_incident_feed(spark: SparkSession, inputs: str) -> DataFrame:
 
 def check_page_schema(spark: SparkSession, inputs: str) -> DataFrame:
     """Per pull: record count, extra, missing and non-text fields, and whether it may be landed."""
-    ws = workspace(spark, inputs)
-    known = [*INCIDENT_FIELDS, *[c for c in ws.table(INCIDENT_LANDED).columns if c not in INCIDENT_FIELDS]]
-    return pg.pull_schema_check(ws.table(INCIDENT_PAGES), known=known)
+    return pg.pull_schema_check(workspace(spark, inputs).table(INCIDENT_PAGES))
 
 
 def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = None) -> DataFrame:
@@ -49,6 +47,17 @@ def land_incident_pages(spark: SparkSession, inputs: str, lake: Lake | None = No
     return landed_rows(lake, INCIDENT_LANDED, existing)
 
 
+def mend_rejected_pulls(spark: SparkSession, inputs: str, lake: Lake | None = None) -> DataFrame:
+    """Land the pulls that the schema check rejects, with values as text and fields without a column kept in
+    other_fields; return the mended rows.
+    """
+    ws = workspace(spark, inputs)
+    lake = lake or Lake(spark, scratch_path(spark, "mending"))
+    pages, existing = ws.table(INCIDENT_PAGES), ws.table(INCIDENT_LANDED)
+    mend_incidents(lake, pages, existing)
+    return mended_rows(lake, pages, existing)
+
+
 def tile_backfill_requests(spark: SparkSession, inputs: str) -> DataFrame:
     """Each backfill request's chunks of at most chunk_days days; requests with a non-positive chunk size
     are logged as rejected.

@@ -17,14 +17,18 @@ from geomart.jobs import ingest
 from geomart.operators import dedup, reports
 from geomart.operators.marts import PANEL_KEY, panel_changes
 from geomart.plans import gold, silver
+from geomart.plans.landing import land_detections, land_incidents
 from geomart.plans.refresh import Feed, refresh, stored_mart
 from geomart.plans.upsert import VERSION, current_versions, merge_versions
 from geomart.plans.workspace import (
     GOLD_CORROBORATION, GOLD_WEEKLY, SILVER_DETECTIONS, SILVER_EVENTS, Workspace, workspace,
 )
-from geomart.session import scratch_path
+from geomart.session import LAKE_CONF, scratch_path
 from geomart.sources import lake as lk
-from geomart.tables import FIRE_KEY, FIRE_LANDED, INCIDENT_FIELDS, INCIDENT_KEY, INCIDENT_LANDED
+from geomart.tables import (
+    BACKFILL_REQUESTS, FIRE_KEY, FIRE_LANDED, FIRE_PAYLOADS, INCIDENT_FIELDS, INCIDENT_KEY, INCIDENT_LANDED,
+    INCIDENT_PAGES,
+)
 
 log = logging.getLogger(__name__)
 
@@ -119,42 +123,38 @@ def ingest_lag_profile(spark: SparkSession, inputs: str) -> DataFrame:
     return dedup.lag_buckets(lags)
 
 
-def medallion_rebuild(spark: SparkSession, inputs: str, steps: Sequence[str] = ("silver", "gold")) -> DataFrame:
-    """Run the named steps in order and report the rows written to each table.
+def medallion_rebuild(spark: SparkSession, inputs: str, steps: Sequence[str] = STEPS) -> DataFrame:
+    """Run the named steps in order, by default all, and report the rows written to each table.
 
     ``land_incidents`` and ``land_detections`` land raw deliveries into the
-    lake's bronze tables; ``silver`` rebuilds both silver tables from bronze;
-    ``gold`` rebuilds both marts from the stored silver tables; ``all`` stands
-    for the four.  A failing step raises, so later steps do not run.
+    lake's bronze tables; ``silver`` rebuilds both silver tables from the
+    input tables and what has landed; ``gold`` rebuilds both marts from the
+    stored silver tables.  A failing step raises, so later steps do not run.
+    All tables go to the lake that ``spark.geomart.lake`` names; without one,
+    to a new lake, so that other jobs of the session see the inputs alone.
     """
     steps = STEPS if "all" in steps else steps
     unknown = [s for s in steps if s not in STEPS]
     if unknown:
         raise ValueError(f"unknown steps: {unknown}")
     ws = workspace(spark, inputs)
-    written: list[tuple[str, str]] = []
+    if not spark.conf.get(LAKE_CONF, None):
+        ws = ws.view(lk.Lake(spark, scratch_path(spark, "rebuild")))
+    written: dict[tuple[str, str], int] = {}
     for step in steps:
         if step == "land_incidents":
-            ingest.land_incident_pages(spark, inputs, lake=ws.lake)
+            written["bronze", INCIDENT_LANDED] = land_incidents(ws.lake, ws.table(INCIDENT_PAGES), ws.table(INCIDENT_LANDED))
         elif step == "land_detections":
-            ingest.land_fire_payloads(spark, inputs, lake=ws.lake)
+            written["bronze", FIRE_LANDED] = land_detections(
+                ws.lake, ws.table(FIRE_PAYLOADS), ws.table(BACKFILL_REQUESTS), ws.table(FIRE_LANDED))
         elif step == "silver":
-            ws.silver_events(rebuild=True)
-            ws.silver_detections(rebuild=True)
-            written += [SILVER_EVENTS, SILVER_DETECTIONS]
+            written[SILVER_EVENTS] = ws.silver_events(rebuild=True).count()
+            written[SILVER_DETECTIONS] = ws.silver_detections(rebuild=True).count()
         elif step == "gold":
-            ws.weekly_mart(rebuild=True)
-            ws.corroboration_mart(rebuild=True)
-            written += [GOLD_WEEKLY, GOLD_CORROBORATION]
-    parts = [ws.lake.read(layer, table).agg(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
-                                            F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-             for layer, table in written]
-    if not parts:
-        return spark.createDataFrame([], "layer string, table_name string, n_rows bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            written[GOLD_WEEKLY] = ws.weekly_mart(rebuild=True).count()
+            written[GOLD_CORROBORATION] = ws.corroboration_mart(rebuild=True).count()
+    return spark.createDataFrame([(*table, n) for table, n in written.items()],
+                                 "layer string, table_name string, n_rows bigint")
 
 
 _WEEKLY_CSV = T.StructType([

@@ -9,11 +9,15 @@ from geomart.operators import places, regions
 from geomart.operators.marts import window_bounds
 from geomart.plans.gold import CORROBORATION_DAYS, CORROBORATION_START
 from geomart.plans.workspace import Workspace, workspace
+from geomart.session import scratch_path
 from geomart.sources.boundaries import read_regions
+from geomart.sources.lake import Lake
 from geomart.tables import BOUNDARY_FEATURES
 
 # An incident and a detection this close may be one event.
 MATCH_KM = 10.0
+# Days after an incident on which fires near it are looked for.
+FIRE_LAGS = range(-3, 4)
 # Detections this close belong to one fire.
 FIRE_KM = 1.0
 
@@ -27,6 +31,24 @@ def match_incidents_to_fires(spark: SparkSession, inputs: str) -> DataFrame:
                                   CORROBORATION_DAYS, MATCH_KM)
 
 
+def fires_near_incidents_by_lag(spark: SparkSession, inputs: str) -> DataFrame:
+    """Per event type, the share of incidents with fires within 10 km, from three days before to three days after."""
+    ws = workspace(spark, inputs)
+    return places.fires_by_lag(ws.silver_events(), ws.silver_detections(), CORROBORATION_START, CORROBORATION_DAYS,
+                               MATCH_KM, FIRE_LAGS)
+
+
+def repair_incident_positions(spark: SparkSession, inputs: str, lake: Lake | None = None) -> DataFrame:
+    """Find positions for incidents that lack one, and build both gold marts with them in a lake of their own.
+
+    Returns the repairs: one row per incident without a position in the silver table.
+    """
+    repaired = workspace(spark, inputs).view(lake or Lake(spark, scratch_path(spark, "repaired")), repaired=True)
+    repaired.weekly_mart(rebuild=True)
+    repaired.corroboration_mart(rebuild=True)
+    return repaired.position_repairs()
+
+
 def group_fires(spark: SparkSession, inputs: str) -> DataFrame:
     """Distinct fires: detections of a day joined by steps of at most 1 km, whatever their sensor."""
     return places.distinct_fires(workspace(spark, inputs).silver_detections(), FIRE_KM)

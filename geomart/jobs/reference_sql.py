@@ -626,6 +626,15 @@ FROM flat f JOIN check_rows c ON c.pull_id = f.pull_id AND c.accepted JOIN insta
 WHERE f.country IN ('Valdoria') AND """ + _strict_date('f.event_date') + """ >= DATE '2022-02-24'
 """)
 
+MEND_REJECTED_PULLS = (
+    LAND_INCIDENT_PAGES.replace("c.accepted", "NOT c.accepted")
+    .replace("flat AS (SELECT pull_id, ", f"""flat AS (SELECT pull_id,
+  CASE WHEN len(list_filter(json_keys(rec), lambda k: NOT list_contains({_EXPECTED}, k))) > 0
+       THEN '{{' || array_to_string(list_transform(
+              list_filter(json_keys(rec), lambda k: NOT list_contains({_EXPECTED}, k)),
+              lambda k: to_json(k) || ':' || json_extract(rec, '$."' || k || '"')), ',') || '}}' END AS other_fields, """)
+    .replace("'incidents' AS _source", "f.other_fields, 'incidents' AS _source"))
+
 LAND_FIRE_PAYLOADS = _with(_PARSED + f""",
 tiles AS ({_TILES}),
 kept AS (SELECT p.* FROM parsed p JOIN tiles t ON p.request_id = t.request_id AND p.chunk_no = t.chunk_no
@@ -643,13 +652,6 @@ FROM kept, instant""")
 
 ADHOC_SQL = "SELECT _source, CAST(COUNT(*) AS BIGINT) AS n_rows FROM incident_landed GROUP BY _source"
 
-MEDALLION_REBUILD = _with(MART_CTES, """
-SELECT 'silver' AS layer, 'events' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM silver_events
-UNION ALL SELECT 'silver', 'detections', CAST(count(*) AS BIGINT) FROM silver_fires
-UNION ALL SELECT 'gold', 'events_by_oblast_week', CAST(count(*) AS BIGINT) FROM weekly
-UNION ALL SELECT 'gold', 'thermal_event_corroboration', CAST(count(*) AS BIGINT) FROM mart""")
-
-
 def _upsert(landed_sql: str, bronze: str, part: str, final: str) -> str:
     """Silver over the stored bronze table plus the rows a landing adds."""
     landed = landed_sql.strip()
@@ -665,6 +667,17 @@ UPSERT_SILVER_INCIDENTS = _upsert(LAND_INCIDENT_PAGES, "incident_landed", _EVENT
                                   "SELECT * FROM silver_events")
 UPSERT_SILVER_FIRES = _upsert(LAND_FIRE_PAYLOADS, "fire_landed", _FIRES_PART, "SELECT * FROM silver_fires")
 
+MEDALLION_REBUILD = f"""
+WITH landed_incidents AS ({LAND_INCIDENT_PAGES}), landed_fires AS ({LAND_FIRE_PAYLOADS}),
+silver_events AS ({UPSERT_SILVER_INCIDENTS}), silver_fires AS ({UPSERT_SILVER_FIRES}),
+{MART_CTES[len(SILVER_CTES) + 1:].strip()}
+SELECT 'bronze' AS layer, 'incident_landed' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM landed_incidents
+UNION ALL SELECT 'bronze', 'fire_landed', CAST(count(*) AS BIGINT) FROM landed_fires
+UNION ALL SELECT 'silver', 'events', CAST(count(*) AS BIGINT) FROM silver_events
+UNION ALL SELECT 'silver', 'detections', CAST(count(*) AS BIGINT) FROM silver_fires
+UNION ALL SELECT 'gold', 'events_by_oblast_week', CAST(count(*) AS BIGINT) FROM weekly
+UNION ALL SELECT 'gold', 'thermal_event_corroboration', CAST(count(*) AS BIGINT) FROM mart"""
+
 
 def _t_p(r: str, n: str) -> str:
     """Two-sided p-value of a correlation r over n pairs from the finite Student-t series.
@@ -802,3 +815,73 @@ ranked AS (
          rank() OVER (PARTITION BY scope ORDER BY y) + (count(*) OVER (PARTITION BY scope, y) - 1) / 2.0::DOUBLE AS ry FROM long),
 r AS (SELECT scope, count(*) AS n, corr(rx, ry) AS rho FROM ranked GROUP BY scope)""",
     f"SELECT scope, n, rho, {_t_p('rho', 'n')} AS p FROM r")
+
+FIRES_NEAR_INCIDENTS_BY_LAG = _with(SILVER_CTES + f""",
+e AS (SELECT * FROM silver_events WHERE event_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
+      AND latitude IS NOT NULL AND longitude IS NOT NULL),
+places AS (SELECT DISTINCT event_date, latitude, longitude FROM e WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+f AS (SELECT *, CAST(acq_datetime AS DATE) AS day FROM silver_fires WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+pairs AS (SELECT e.*, f.day - e.event_date AS lag, {_KM} AS km
+          FROM places e JOIN f ON f.day BETWEEN e.event_date - 4 AND e.event_date + 3),
+near AS (SELECT DISTINCT event_date, latitude, longitude, lag FROM pairs WHERE km <= 10),
+lags AS (SELECT CAST(unnest(range(-3, 4)) AS INTEGER) AS lag),
+seen AS (SELECT e.event_type, l.lag, a.lag IS NOT NULL AS fire, b.lag IS NOT NULL AS before
+         FROM e CROSS JOIN lags l
+         LEFT JOIN near a ON (a.event_date, a.latitude, a.longitude, a.lag) = (e.event_date, e.latitude, e.longitude, l.lag)
+         LEFT JOIN near b ON (b.event_date, b.latitude, b.longitude, b.lag)
+                           = (e.event_date, e.latitude, e.longitude, l.lag - 1))""", """
+SELECT event_type, lag, count(*) AS n_incidents, count(*) FILTER (fire) AS n_with_fire,
+       count(*) FILTER (fire AND NOT before) AS n_started, count(*) FILTER (fire) / count(*) AS share
+FROM seen GROUP BY event_type, lag""")
+
+FIRES_ABOVE_BASELINE = _with(MART_CTES + """,
+series AS (
+  SELECT r.oblast_name, CAST(d.day AS DATE) AS day, COALESCE(f.n_detections, 0) AS fires, e.day IS NOT NULL AS event
+  FROM (SELECT DISTINCT shape_name AS oblast_name FROM boundary_features WHERE shape_name IS NOT NULL) r
+  CROSS JOIN (SELECT unnest(generate_series(DATE '2025-05-27', DATE '2025-07-05', INTERVAL 1 DAY)) AS day) d
+  LEFT JOIN fire_daily f ON f.oblast_name = r.oblast_name AND f.day = d.day
+  LEFT JOIN ev_daily e ON e.oblast_name = r.oblast_name AND e.day = d.day),
+judged AS (
+  SELECT s.oblast_name, s.day, s.event, s.fires > median(o.fires) AS raised
+  FROM series s JOIN series o ON o.oblast_name = s.oblast_name AND abs(o.day - s.day) BETWEEN 1 AND 5
+  WHERE s.day BETWEEN DATE '2025-06-01' AND DATE '2025-06-30' GROUP BY s.oblast_name, s.day, s.event, s.fires),
+counts AS (
+  SELECT COALESCE(oblast_name, 'ALL') AS oblast_name, count(*) FILTER (event) AS event_days,
+         count(*) FILTER (event AND raised) AS raised_event_days, count(*) FILTER (NOT event) AS other_days,
+         count(*) FILTER (NOT event AND raised) AS raised_other_days
+  FROM judged GROUP BY ROLLUP (oblast_name))""", """
+SELECT *, raised_event_days / NULLIF(event_days, 0) AS event_rate, raised_other_days / NULLIF(other_days, 0) AS other_rate
+FROM counts""")
+
+INCIDENT_SURGES = _with(MART_CTES + """,
+based AS (
+  SELECT w.*, COALESCE(sum(b.n_events), 0) / 12 AS mean_before, CAST(COALESCE(max(b.n_events), 0) AS BIGINT) AS max_before
+  FROM weekly w LEFT JOIN weekly b ON b.oblast_name = w.oblast_name AND b.oblast_pcode = w.oblast_pcode
+    AND w.week_start - b.week_start BETWEEN 7 AND 84
+  GROUP BY ALL)""", """
+SELECT oblast_name, oblast_pcode, week_start, iso_year, iso_week, n_events, fatalities, mean_before, max_before FROM based
+WHERE n_events > max_before AND n_events > 2 * mean_before
+  AND week_start - (SELECT min(week_start) FROM weekly) >= 84""")
+
+_POSITION = (f"CASE WHEN {_decimal("replace(latitude, ',', '.')")} IS NOT NULL "
+             f"AND {_decimal("replace(longitude, ',', '.')")} IS NOT NULL THEN "
+             f"{{'lat': {_decimal("replace(latitude, ',', '.')")}, 'lon': {_decimal("replace(longitude, ',', '.')")}}} END")
+
+REPAIR_INCIDENT_POSITIONS = _with(SILVER_EVENTS_CTES + f""",
+delivered AS (SELECT event_id_cnty, _ingested_at, {_POSITION} AS pos FROM incident_landed),
+own AS (SELECT event_id_cnty, arg_max(pos, _ingested_at) AS pos FROM delivered WHERE pos IS NOT NULL GROUP BY 1),
+latest_pos AS (SELECT event_id_cnty, location, admin2, {_POSITION} AS pos FROM latest_inc),
+town AS (SELECT location, admin2, pos FROM (
+  SELECT location, admin2, pos, row_number() OVER (
+    PARTITION BY location, admin2 ORDER BY count(*) DESC, pos.lat, pos.lon) AS rn
+  FROM latest_pos WHERE pos IS NOT NULL AND location <> '' AND admin2 <> '' GROUP BY location, admin2, pos) WHERE rn = 1),
+repaired AS (
+  SELECT s.event_id_cnty, s.event_date, COALESCE(o.pos, t.pos) AS pos,
+         CASE WHEN o.pos IS NOT NULL THEN 'delivery' WHEN t.pos IS NOT NULL THEN 'town' ELSE 'none' END AS position_from
+  FROM silver_events s JOIN latest_pos l USING (event_id_cnty) LEFT JOIN own o USING (event_id_cnty)
+  LEFT JOIN town t ON t.location = l.location AND t.admin2 = l.admin2
+  WHERE s.latitude IS NULL OR s.longitude IS NULL),
+places AS (SELECT DISTINCT pos.lon AS px, pos.lat AS py FROM repaired WHERE pos IS NOT NULL),""" + _located("places"), """
+SELECT r.event_id_cnty, r.event_date, r.position_from, r.pos.lat AS latitude, r.pos.lon AS longitude, l.oblast_name,
+       l.oblast_pcode
+FROM repaired r LEFT JOIN located l ON r.pos.lon = l.px AND r.pos.lat = l.py""")

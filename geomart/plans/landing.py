@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geomart.sources import pages as pg
 from geomart.sources import payloads as pl
@@ -68,26 +69,67 @@ def open_loads(lake: Lake, table: str, deliveries: DataFrame, existing: DataFram
             .select(*[deliveries[c] for c in deliveries.columns], pending["_ingested_at"]))
 
 
-def land_incidents(lake: Lake, pages: DataFrame, existing: DataFrame) -> int:
-    """Land the accepted pulls among ``pages``; return the rows written.
+def judged_pulls(lake: Lake, pages: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages that bronze lacks, with the instant of their load, and the schema check of their pulls.
 
-    A pull whose records have other fields than the feed's, or values that
-    are not text, lands nothing.  The verdicts go to the lake's audit folder.
+    Every pull has an instant in the order of fetching, whether it is
+    accepted or not, so a pull that is mended later still takes its place
+    between the others.  The verdicts go to the lake's audit folder.
     """
     deliveries = pages.where("pull_id IS NOT NULL").withColumns(
         {"delivery_id": F.col("page_id"), "batch_id": F.col("pull_id")})
     waiting = open_loads(lake, INCIDENT_LANDED, deliveries, existing)
     audit = f"{lake.root}/audit/incident_pull_check/{new_run_id()}"
     pg.pull_schema_check(waiting).write.mode("errorifexists").parquet(audit)
-    check = lake.spark.read.parquet(audit)
+    return waiting, lake.spark.read.parquet(audit)
+
+
+def land_incidents(lake: Lake, pages: DataFrame, existing: DataFrame) -> int:
+    """Land the accepted pulls among ``pages``; return the rows written.
+
+    A pull whose records have other fields than the feed's, or values that
+    are not text, lands nothing; ``mend_incidents`` can land it.
+    """
+    waiting, check = judged_pulls(lake, pages, existing)
     rejected = check.where("NOT accepted").count()
     if rejected:
-        log.warning("rejected %d incident pulls with a mismatched schema, see %s", rejected, audit)
+        log.warning("rejected %d incident pulls with a mismatched schema", rejected)
     accepted = waiting.join(F.broadcast(check.where("accepted").select("pull_id")), "pull_id")
     rows = pg.bronze_records(accepted, COUNTRIES, FEED_START, INCIDENT_TAG)
     return lake.append_bronze(rows, INCIDENT_LANDED, stored_schema=existing.schema)
 
 
+def with_other_fields(existing: DataFrame) -> T.StructType:
+    """The incident table's schema with the column that only mended rows fill, before the lineage columns."""
+    at = existing.columns.index("_source")
+    return T.StructType([*existing.schema[:at], T.StructField(pg.OTHER_FIELDS, T.StringType()), *existing.schema[at:]])
+
+
+def mend_incidents(lake: Lake, pages: DataFrame, existing: DataFrame) -> int:
+    """Land the pulls that the schema check rejects, made to fit the bronze table; return the rows written.
+
+    Accepted pulls are left to ``land_incidents``.  A mended pull may land
+    after later ones, with an earlier instant: a table that is kept up to date
+    by load instants must then be rebuilt.
+    """
+    waiting, check = judged_pulls(lake, pages, existing)
+    rejected = waiting.join(F.broadcast(check.where("NOT accepted").select("pull_id")), "pull_id")
+    rows = pg.mended_records(rejected, COUNTRIES, FEED_START, INCIDENT_TAG)
+    return lake.append_bronze(rows, INCIDENT_LANDED, stored_schema=with_other_fields(existing))
+
+
+def mended_rows(lake: Lake, pages: DataFrame, existing: DataFrame) -> DataFrame:
+    """What the lake's bronze table holds of the pulls that the schema check rejects."""
+    schema = with_other_fields(existing)
+    if not lake.exists("bronze", INCIDENT_LANDED):
+        return lake.spark.createDataFrame([], schema)
+    rejected = pg.pull_schema_check(pages).where("NOT accepted").select(F.col("pull_id").alias("batch_id"))
+    loads = (lake.spark.read.schema(LOG_SCHEMA).parquet(f"{lake.root}/landings/{INCIDENT_LANDED}")
+             .join(rejected, "batch_id").select("_ingested_at").distinct())
+    rows = lake.spark.read.format(lake.fmt).schema(schema).load(lake.path("bronze", INCIDENT_LANDED))
+    return rows.join(loads, "_ingested_at", "left_semi").select(*schema.names)
+
+
 def land_detections(lake: Lake, payloads: DataFrame, requests: DataFrame, existing: DataFrame) -> int:
     """Land ``payloads`` as one load; return the rows written."""
     notices = payloads.where(pl.is_notice()).count()

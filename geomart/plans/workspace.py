@@ -18,6 +18,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geomart.operators.repair import position_repairs, with_repaired_positions
 from geomart.operators.spatial import DEFAULT_CELL_SIZE, RegionIndex, build_region_index
 from geomart.plans import gold, silver
 from geomart.session import LAKE_CONF, scratch_path, use_utc
@@ -60,6 +61,7 @@ class Workspace:
         self.lake = Lake(spark, lake_root or spark.conf.get(LAKE_CONF, None) or scratch_path(spark, "lake"))
         self.cell_size = cell_size
         self.as_of: dt.datetime | None = None
+        self.repaired = False
         self._index: RegionIndex | None = None
         self._index_of: tuple = ()
 
@@ -73,11 +75,14 @@ class Workspace:
             rows = rows.unionByName(self.lake.read("bronze", name).select(*rows.columns))
         return rows if self.as_of is None else bronze_as_of(rows, self.as_of)
 
-    def view(self, lake: Lake, as_of: dt.datetime | None = None) -> Workspace:
-        """The same inputs, built into another lake, from only what was loaded at or before ``as_of``."""
+    def view(self, lake: Lake, as_of: dt.datetime | None = None, repaired: bool = False) -> Workspace:
+        """The same inputs, built into another lake, from only what was loaded at or before ``as_of``.
+
+        With ``repaired``, incidents without a readable position get the best one known for them.
+        """
         self.region_index()
         other = copy.copy(self)
-        other.lake, other.as_of = lake, as_of
+        other.lake, other.as_of, other.repaired = lake, as_of, repaired
         return other
 
     def state(self, *names: str) -> tuple:
@@ -99,7 +104,7 @@ class Workspace:
 
     def _stored(self, key: tuple[str, str], build, rebuild: bool, built_at: dt.datetime | None) -> DataFrame:
         """The stored table, built anew when asked for or when an input has changed since."""
-        origin = repr((self.inputs, self.cell_size, self.as_of, self.state(*SOURCES[key])))
+        origin = repr((self.inputs, self.cell_size, self.as_of, self.repaired, self.state(*SOURCES[key])))
         mark = hashlib.sha256(origin.encode()).hexdigest()[:16]
         builds = self.lake.builds(*key)
         if rebuild or not builds or not builds[-1].endswith(mark):
@@ -121,10 +126,16 @@ class Workspace:
         rows = self.bronze(key[1]) if key[0] == "bronze" else self.table(name)
         return rows if version is None else bronze_version(rows, version)
 
+    def position_repairs(self) -> DataFrame:
+        """Positions for the incidents whose latest delivery has none that can be read."""
+        return position_repairs(self.bronze(INCIDENT_LANDED), self.region_index())
+
     def silver_events(self, rebuild: bool = False, built_at: dt.datetime | None = None) -> DataFrame:
-        return self._stored(SILVER_EVENTS,
-                            lambda: silver.silver_events(self.bronze(INCIDENT_LANDED), self.region_index()),
-                            rebuild, built_at)
+        def build() -> DataFrame:
+            events = silver.silver_events(self.bronze(INCIDENT_LANDED), self.region_index())
+            return with_repaired_positions(events, self.position_repairs()) if self.repaired else events
+
+        return self._stored(SILVER_EVENTS, build, rebuild, built_at)
 
     def silver_detections(self, rebuild: bool = False, built_at: dt.datetime | None = None) -> DataFrame:
         return self._stored(SILVER_DETECTIONS,

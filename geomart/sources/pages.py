@@ -19,6 +19,8 @@ from geomart.tables import INCIDENT_FIELDS
 
 # A field some deliveries add to every record.
 OPTIONAL_EXTRA_FIELDS = ["civilian_targeting"]
+# Holds the fields of a mended record that the feed's table has no column for.
+OTHER_FIELDS = "other_fields"
 
 
 def record_schema(fields: Sequence[str]) -> str:
@@ -26,7 +28,7 @@ def record_schema(fields: Sequence[str]) -> str:
     return f"struct<data: array<struct<{cols}>>>"
 
 
-def json_text(value: str) -> Column:
+def json_text(value: str | Column) -> Column:
     """A JSON value as text: a string as it is, a number as its shortest decimal text (3.0 and 3e0 give 3)."""
     text = F.try_variant_get(value, "$", "string")
     plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
@@ -53,15 +55,14 @@ def filter_feed(records: DataFrame, countries: Sequence[str], start: str | dt.da
 
 
 def pull_schema_check(pages: DataFrame, expected: Sequence[str] = INCIDENT_FIELDS,
-                      known: Sequence[str] | None = None, pull_col: str = "pull_id") -> DataFrame:
+                      pull_col: str = "pull_id") -> DataFrame:
     """Per pull: record count and the field-name and type differences to ``expected``.
 
     Records are read as ``map<string, variant>`` so each value's JSON type is
     visible; a non-null value that is not a JSON string makes its field
-    non-text.  A field is extra when it is not among ``known`` (the stored
-    table's columns, by default ``expected``) and missing when an expected
-    field appears in no record.  A pull is accepted when no field is extra,
-    missing or non-text.
+    non-text.  A field is extra when it is not expected, also if it is named
+    like a lineage column, and missing when an expected field appears in no
+    record.  A pull is accepted when no field is extra, missing or non-text.
     """
     recs = (pages.select(pull_col, F.from_json("body", "struct<data: array<map<string, variant>>>").alias("__j"))
             .select(pull_col, F.explode("__j.data").alias("rec")))
@@ -75,10 +76,9 @@ def pull_schema_check(pages: DataFrame, expected: Sequence[str] = INCIDENT_FIELD
     nontext = bad.groupBy(pull_col).agg(F.collect_set("k").alias("nontext"))
     pulls = pages.select(pull_col).distinct()
     exp = F.array(*[F.lit(f) for f in expected])
-    kno = F.array(*[F.lit(f) for f in (known or expected)])
     j = pulls.join(n, pull_col, "left").join(fields, pull_col, "left").join(nontext, pull_col, "left")
     have = F.coalesce("fields", F.array().cast("array<string>"))
-    extra = F.array_sort(F.array_except(have, kno))
+    extra = F.array_sort(F.array_except(have, exp))
     missing = F.array_sort(F.array_except(exp, have))
     ntext = F.array_sort(F.coalesce("nontext", F.array().cast("array<string>")))
     out = j.select(
@@ -118,6 +118,23 @@ def bronze_records(pages: DataFrame, countries: Sequence[str], start: str | dt.d
                        F.to_date("_ingested_at").alias("ingest_date"))
 
 
+def mended_records(pages: DataFrame, countries: Sequence[str], start: str | dt.date, tag: str,
+                   fields: Sequence[str] = INCIDENT_FIELDS) -> DataFrame:
+    """Bronze rows of pages whose records have other fields than the feed's, or values that are not text.
+
+    Values become text and absent fields NULL.  Fields without a column stay
+    with their record as a JSON object in ``other_fields`` (NULL if none).
+    """
+    records = (pages.select("_ingested_at", F.from_json("body", "struct<data: array<map<string, variant>>>").alias("__j"))
+               .select("_ingested_at", F.explode("__j.data").alias("rec")))
+    others = F.map_filter("rec", lambda name, _: ~name.isin(list(fields)))
+    typed = records.select("_ingested_at", *[json_text(F.col("rec")[f]).alias(f) for f in fields],
+                           F.when(F.size(others) > 0, F.to_json(others)).alias(OTHER_FIELDS))
+    return filter_feed(typed, countries, start).select(
+        *fields, OTHER_FIELDS, F.lit(tag).alias("_source"), "_ingested_at",
+        F.to_date("_ingested_at").alias("ingest_date"))
+
+
 def land_pages(pages: DataFrame, existing: DataFrame, countries: Sequence[str], start: str | dt.date,
                tag: str, fields: Sequence[str] = INCIDENT_FIELDS) -> tuple[DataFrame, DataFrame]:
     """Rows to append to the bronze incident table, and the per-pull check.

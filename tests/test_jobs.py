@@ -5,17 +5,22 @@ import os
 import numpy as np
 import pandas as pd
 
-from geomart.jobs import analysis, lakehouse, marts
+from geomart.jobs import analysis, ingest, lakehouse, marts
+from geomart.plans import gold
 
 
 def test_rebuild_reports_the_rows_of_each_table(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     got = {(r["layer"], r["table_name"]): r["n_rows"] for r in lakehouse.medallion_rebuild(spark, folder).collect()}
+    events = lakehouse.upsert_silver_incidents(spark, folder)
+    fires = lakehouse.upsert_silver_fires(spark, folder)
     assert got == {
-        ("silver", "events"): marts.silver_incidents(spark, folder).count(),
-        ("silver", "detections"): marts.silver_fires(spark, folder).count(),
-        ("gold", "events_by_oblast_week"): marts.weekly_region_mart(spark, folder).count(),
-        ("gold", "thermal_event_corroboration"): marts.corroboration_mart(spark, folder).count(),
+        ("bronze", "incident_landed"): ingest.land_incident_pages(spark, folder).count(),
+        ("bronze", "fire_landed"): ingest.land_fire_payloads(spark, folder).count(),
+        ("silver", "events"): events.count(),
+        ("silver", "detections"): fires.count(),
+        ("gold", "events_by_oblast_week"): gold.events_by_region_week(events).count(),
+        ("gold", "thermal_event_corroboration"): gold.thermal_event_corroboration(events, fires).count(),
     }
 
 

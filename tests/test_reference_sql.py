@@ -80,6 +80,11 @@ CASES = {
     "corroboration_vs_chance": (places.corroboration_vs_chance, sql.CORROBORATION_VS_CHANCE),
     "region_density": (places.region_density, sql.REGION_DENSITY),
     "spatial_lag_correlation": (places.spatial_lag_correlation, sql.SPATIAL_LAG_CORRELATION),
+    "mend_rejected_pulls": (ingest.mend_rejected_pulls, sql.MEND_REJECTED_PULLS),
+    "repair_incident_positions": (places.repair_incident_positions, sql.REPAIR_INCIDENT_POSITIONS),
+    "fires_near_incidents_by_lag": (places.fires_near_incidents_by_lag, sql.FIRES_NEAR_INCIDENTS_BY_LAG),
+    "fires_above_baseline": (analysis.fires_above_baseline, sql.FIRES_ABOVE_BASELINE),
+    "incident_surges": (analysis.incident_surges, sql.INCIDENT_SURGES),
     "lag_significance": (analysis.lag_significance, sql.LAG_SIGNIFICANCE),
 }
 
