@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.stats import student_t_two_sided_p
-from geomart.operators.ranks import average_ranks, cumulative_counts
+from geomart.operators.ranks import cumulative_counts
 from geomart.session import checkpoint_dir
 
 
@@ -43,33 +43,41 @@ def pearson(df: DataFrame, x: str, y: str, group: Sequence[str] = (), min_n: int
     return out
 
 
-def rank_pairs(df: DataFrame, x: str, y: str, group: Sequence[str] = (), buckets: int = 64) -> DataFrame:
-    """Rows (group, x, y) with both present, with the average ranks of x and y.
+def rank_correlation(pairs: DataFrame, group: Sequence[str] = (), min_n: int = 2, buckets: int = 64) -> DataFrame:
+    """n and Spearman rho (Pearson r of average ranks) of pairs ``__x``, ``__y`` that count ``__w`` times each.
 
-    The pairs feed three branches (two rankings and the join back), so they
-    are checkpointed once instead of being recomputed by each.
+    The pairs are distinct per group.  So a value that most rows share, such
+    as 0, meets only its distinct partners when the ranks are joined.  Ranks
+    are measured from their mean, which is known beforehand.
     """
-    checkpoint_dir(df.sparkSession)
-    rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        *group, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).checkpoint()
+    sides = F.array(*[F.struct(F.lit(c).alias("__side"), F.col(c).alias("__v")) for c in ("__x", "__y")])
     # Both columns are ranked in one grouped pass over an unpivoted copy.
-    long = rows.select(*group, F.inline(F.array(F.struct(F.lit("x").alias("__side"), F.col("__x").alias("__v")),
-                                                F.struct(F.lit("y").alias("__side"), F.col("__y").alias("__v")))))
-    ranks = average_ranks(long, "__v", [*group, "__side"], out="__r", buckets=buckets).checkpoint()
-    rx = ranks.where(F.col("__side") == "x").select(*group, F.col("__v").alias("__x"), F.col("__r").alias("__rx"))
-    ry = ranks.where(F.col("__side") == "y").select(*group, F.col("__v").alias("__y"), F.col("__r").alias("__ry"))
-    return rows.join(rx, [*group, "__x"]).join(ry, [*group, "__y"])
+    counts = (pairs.select(*group, "__w", F.inline(sides)).groupBy(*group, "__side", "__v")
+              .agg(F.sum("__w").cast("double").alias("__n")))
+    ranks = cumulative_counts(counts, "__v", "__n", [*group, "__side"], buckets).select(
+        *group, "__side", "__v", (F.col("before") + (F.col("__n") - F.col("total")) / 2).alias("__r")).checkpoint()
+
+    def ranks_of(c: str) -> DataFrame:
+        return ranks.where(F.col("__side") == c).select(*group, F.col("__v").alias(c), F.col("__r").alias(f"{c}_rank"))
+
+    ranked = pairs.join(ranks_of("__x"), [*group, "__x"]).join(ranks_of("__y"), [*group, "__y"])
+    w, rx, ry = F.col("__w"), F.col("__x_rank"), F.col("__y_rank")
+    varies = (F.min("__x") < F.max("__x")) & (F.min("__y") < F.max("__y"))
+    rho = F.try_divide(F.sum(w * rx * ry), F.sqrt(F.sum(w * rx * rx)) * F.sqrt(F.sum(w * ry * ry)))
+    n = F.coalesce(F.sum(w), F.lit(0)).cast("bigint")
+    return ranked.groupBy(*group).agg(
+        n.alias("n"), F.when((n >= min_n) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), rho))).alias("rho"))
 
 
 def spearman(df: DataFrame, x: str, y: str, group: Sequence[str] = (), min_n: int = 3,
              with_p: bool = True, buckets: int = 64) -> DataFrame:
-    """n, Spearman rho (Pearson r of average ranks) and its p-value."""
-    ranked = rank_pairs(df, x, y, group, buckets)
-    n = F.count(F.lit(1))
-    constant = (F.min("__x") == F.max("__x")) | (F.min("__y") == F.max("__y"))
-    r = F.try_divide(F.covar_samp("__rx", "__ry"), F.stddev_samp("__rx") * F.stddev_samp("__ry"))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    out = ranked.groupBy(*group).agg(n.cast("bigint").alias("n"), F.when((n >= min_n) & ~constant, r).alias("rho"))
+    """n, Spearman rho and its p-value over rows where both are present."""
+    checkpoint_dir(df.sparkSession)
+    # Ranking and joining both read the pairs, so they are computed once.
+    pairs = (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+             .groupBy(*group, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y"))
+             .agg(F.count(F.lit(1)).alias("__w")).checkpoint())
+    out = rank_correlation(pairs, group, min_n, buckets)
     if with_p:
         out = out.withColumn("p", student_t_two_sided_p("rho", "n"))
     return out
@@ -176,7 +184,8 @@ def bootstrap_spearman(df: DataFrame, x: str, y: str, key_cols: Sequence[str], r
     independent of partitioning.  Draws are reduced to a weight per
     (replicate, row); ranks are recomputed per replicate from the weights
     (average ranks for ties), and rho is the weighted Pearson r of the ranks.
-    Replicates where either column is constant are skipped.
+    Replicates where either column is constant are skipped.  Up to
+    ``broadcast_rows`` rows of three numbers (48 MB by default) are broadcast.
     """
     checkpoint_dir(df.sparkSession)
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
@@ -187,32 +196,14 @@ def bootstrap_spearman(df: DataFrame, x: str, y: str, key_cols: Sequence[str], r
     if n == 0:
         return spark.createDataFrame([(0, replicates, 0, None, None)],
                                      "n bigint, replicates bigint, n_used bigint, lo double, hi double")
-    draws = (spark.range(replicates).select(F.col("id").alias("b"))
-             .select("b", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"))
+    draws = (spark.range(replicates * n).select(F.expr(f"id div {n}").alias("b"), (F.col("id") % n).alias("i"))
              .select("b", F.pmod(F.xxhash64(F.lit(seed), "b", "i"), F.lit(n)).alias("idx")))
     side = F.broadcast(indexed) if n <= broadcast_rows else indexed
     # Each draw is mapped to its pair where it is made, then draws are
     # counted per (replicate, pair) with a map-side partial aggregation.
-    # The weights feed both rankings and the join back: computed once.
     weighted = (draws.join(side, "idx").groupBy("b", "__x", "__y")
-                .agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint())
-
-    def ranks(col: str, out: str) -> DataFrame:
-        c = weighted.groupBy("b", col).agg(F.sum("w").alias("__w"))
-        cum = cumulative_counts(c, col, "__w", ["b"], buckets=0)
-        return cum.select("b", col, (F.col("before") + (F.col("__w") + 1.0) / 2.0).alias(out))
-
-    r = weighted.join(ranks("__x", "rx"), ["b", "__x"]).join(ranks("__y", "ry"), ["b", "__y"])
-    s = r.groupBy("b").agg(
-        F.sum("w").alias("W"), F.sum(F.col("w") * F.col("rx")).alias("Sx"), F.sum(F.col("w") * F.col("ry")).alias("Sy"),
-        F.sum(F.col("w") * F.col("rx") * F.col("rx")).alias("Sxx"),
-        F.sum(F.col("w") * F.col("ry") * F.col("ry")).alias("Syy"),
-        F.sum(F.col("w") * F.col("rx") * F.col("ry")).alias("Sxy"),
-        ((F.min("__x") < F.max("__x")) & (F.min("__y") < F.max("__y"))).alias("varies"))
-    num = F.col("W") * F.col("Sxy") - F.col("Sx") * F.col("Sy")
-    den = F.sqrt((F.col("W") * F.col("Sxx") - F.col("Sx") ** 2) * (F.col("W") * F.col("Syy") - F.col("Sy") ** 2))
-    rho = s.select(F.when(F.col("varies") & (den > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / den)))
-                   .alias("rho"))
+                .agg(F.count(F.lit(1)).alias("__w")).checkpoint())
+    rho = rank_correlation(weighted, ["b"], buckets=0)
     return rho.agg(
         F.lit(n).cast("bigint").alias("n"), F.lit(replicates).cast("bigint").alias("replicates"),
         F.count("rho").cast("bigint").alias("n_used"),
