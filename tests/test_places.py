@@ -7,7 +7,7 @@ import pytest
 
 from geomart.operators.components import components
 from geomart.operators.places import distinct_fires, match_incidents
-from geomart.operators.proximity import near_counts, with_groups
+from geomart.operators.proximity import REACH, in_blocks, near_counts, with_groups
 
 POINTS = "day date, latitude double, longitude double"
 CENTRES = [(0.0, 0.0), (89.999, 20.0), (-90.0, 0.0), (48.1, 179.999), (70.2, -180.0), (45.0, 30.0)]
@@ -85,6 +85,12 @@ def test_groups_match_all_pairs(spark):
     assert len(set(zip((found[i] for i in range(len(points))), expected))) == len(set(expected)) == len(set(found.values()))
 
 
+def test_cells_meet_their_neighbours_in_few_copies(spark):
+    cells = spark.range(64 * 64).selectExpr("CAST(id % 64 AS int) - 32 AS x", "CAST(id / 64 AS int) - 32 AS y", "5 AS z")
+    copies = in_blocks(cells, (REACH, 0), (REACH, REACH), (REACH, REACH))
+    assert cells.count() < copies.count() < 2 * cells.count()
+
+
 def test_components_of_random_graphs(spark):
     rng = random.Random(3)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(1000 + i, 1001 + i) for i in range(50)]
