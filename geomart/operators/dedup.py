@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geomart.functions.parsing import strict_date
 
@@ -20,15 +21,20 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order_col: str = "_ingested
     and load are copies can pass ``tie_break=False`` and sort on the load
     alone.  NULL key values compare equal.  The winning row is kept whole.
 
-    ``row_number() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so a key repeated in many rows of a task reaches the shuffle
-    once per task.
+    Rows are dealt by key before anything is sorted.  Left to itself, Spark
+    would also sort each input split to thin it out, and wide rows of a large
+    split don't fit in memory, while few of them are older versions.  With
+    floating-point keys it does so all the same: Spark normalises those for
+    the window and would deal the rows a second time.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_col] if tie_break else []
     order = [F.col(order_col).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__gm_rn", F.row_number().over(w)).where(F.col("__gm_rn") == 1).drop("__gm_rn")
+    if not any(isinstance(df.schema[k].dataType, T.FractionalType) for k in keys):
+        df = df.repartition(*keys)
+    ranked = df.withColumn("__gm_rn", F.row_number().over(w))
+    return ranked.where(F.col("__gm_rn") == 1).drop("__gm_rn")
 
 
 def key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -161,3 +161,9 @@ def test_sums_keep_small_values_and_do_not_depend_on_order(spark):
     for v in (values, values[::-1]):
         assert spark.createDataFrame([(x,) for x in v], "v double").coalesce(1).agg(steady_sum("v")).first()[0] == 0.6000004
     assert spark.createDataFrame([(1e300,), (2.0,)], "v double").agg(steady_sum("v")).first()[0] == 1e300
+
+
+def test_latest_versions_are_sorted_only_once_dealt_by_key(spark):
+    df = spark.range(10).selectExpr("id % 3 AS k", "id AS _ingested_at", "'a long text' AS notes")
+    plan = dedup_latest(df, ["k"], tie_break=False)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
